@@ -69,25 +69,38 @@ def price(x: str) -> str:
     return f"(CASE WHEN {x} IS NULL THEN 0::BIGINT ELSE {body} END)"
 
 
-TYPED_LISTINGS_SQL = f"""
-SELECT listing_code AS Property_ID, {clean_text('title')} AS Title, street AS Street_Name,
+def typed_sql(source: str = "listing_docs", keep: str = "") -> str:
+    """The 12 typed columns of raw records from ``source``, before any fill."""
+    return f"""
+SELECT {keep}listing_code AS Property_ID, {clean_text('title')} AS Title, street AS Street_Name,
        district AS District, city AS City, {area('area_text')} AS Area,
        {price('price_text')} AS Price, {legal('legal_text')} AS Legal_Status,
        {rooms('bedrooms_text')} AS Bedrooms, {rooms('bathrooms_text')} AS Bathrooms,
        {posted('posted_text')} AS Posted_Date, {clean_text('description')} AS Description
-FROM listing_docs
+FROM {source}
 """
 
-FILLED_LISTINGS_SQL = f"""
-SELECT Property_ID, Title, Street_Name, District, City,
-       CAST(coalesce(Area, (SELECT quantile_disc(Area, 0.5) FROM ({TYPED_LISTINGS_SQL}))) AS FLOAT) AS Area,
+
+def filled_sql(source: str = "listing_docs", keep: str = "") -> str:
+    """Typed records with Area (median over all of ``source``), rooms and legal filled."""
+    typed = typed_sql(source, keep)
+    return f"""
+SELECT {keep}Property_ID, Title, Street_Name, District, City,
+       CAST(coalesce(Area, (SELECT quantile_disc(Area, 0.5) FROM ({typed}))) AS FLOAT) AS Area,
        Price, coalesce(Legal_Status, 'Unknown') AS Legal_Status,
        coalesce(Bedrooms, 0) AS Bedrooms, coalesce(Bathrooms, 0) AS Bathrooms,
        Posted_Date, Description
-FROM ({TYPED_LISTINGS_SQL})
+FROM ({typed})
 """
 
-CLEAN_LISTINGS_SQL = f"SELECT * FROM ({FILLED_LISTINGS_SQL}) WHERE Price <> 0"
+
+def clean_sql(source: str = "listing_docs") -> str:
+    return f"SELECT * FROM ({filled_sql(source)}) WHERE Price <> 0"
+
+
+TYPED_LISTINGS_SQL = typed_sql()
+FILLED_LISTINGS_SQL = filled_sql()
+CLEAN_LISTINGS_SQL = clean_sql()
 
 PROPERTY_TABLE_SQL = f"""
 SELECT Property_ID, Area, Price, Bedrooms, Bathrooms, Legal_Status, Description, Posted_Date
