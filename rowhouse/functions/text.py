@@ -42,13 +42,43 @@ def vietnamese_letters() -> str:
     return "".join(c for c in both_cases if not c.isascii())
 
 
-def _class_escape(chars: str) -> str:
-    return "".join("\\" + c if c in "\\^-[]&" else c for c in chars)
+def code_point_ranges(chars: str) -> str:
+    """A regex class body for a set of characters, consecutive code points merged into
+    ranges."""
+    cps = sorted(set(map(ord, chars)))
+    spans = []
+    start = prev = cps[0]
+    for cp in cps[1:]:
+        if cp != prev + 1:
+            spans.append((start, prev))
+            start = cp
+        prev = cp
+    spans.append((start, prev))
+    return "".join(
+        f"\\x{{{a:x}}}" if a == b else f"\\x{{{a:x}}}-\\x{{{b:x}}}" for a, b in spans
+    )
+
+
+def fast_class_body(chars: str) -> str:
+    """A regex class body that Java's engine tests quickly.
+
+    Java compiles the single characters below U+0100 of a class into one bitmap lookup,
+    but tests every range and every other character as a separate predicate, one after
+    another. So the Latin-1 members are listed one by one and the rest as merged ranges.
+    """
+    low = sorted(c for c in set(chars) if ord(c) < 0x100)
+    high = "".join(c for c in set(chars) if ord(c) >= 0x100)
+    singles = "".join(f"\\x{{{ord(c):x}}}" for c in low)
+    return singles + (code_point_ranges(high) if high else "")
 
 
 # Characters kept by keep_allowed_chars: ASCII letters and digits, tab to carriage
 # return, space, '.', ',' and the Vietnamese letters.
-DISALLOWED_CLASS = "[^a-zA-Z0-9\\t-\\r .," + _class_escape(vietnamese_letters()) + "]"
+ALLOWED_CHARS = (
+    "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789\t\n\x0b\x0c\r .,"
+    + vietnamese_letters()
+)
+DISALLOWED_CLASS = "[^" + fast_class_body(ALLOWED_CHARS) + "]+"
 
 
 def strip_ws(c: Column) -> Column:
@@ -109,8 +139,12 @@ def keep_allowed_chars(c: Column) -> Column:
 
 
 def clean_text(c: Column) -> Column:
-    """Emoji removal followed by the allowed-character filter (titles, descriptions)."""
-    return keep_allowed_chars(strip_emoji(c))
+    """Emoji removal followed by the allowed-character filter (titles, descriptions).
+
+    No emoji is an allowed character, so the filter alone gives exactly the result of
+    both steps, in one pass over the text.
+    """
+    return keep_allowed_chars(c)
 
 
 def digits_only(c: Column) -> Column:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from rowhouse.functions import text, values
 from rowhouse.operators.medians import global_lower_median
+from rowhouse.operators.parallel import spread
 from rowhouse.schema import CLEAN_COLUMNS, ENGLISH_NAMES
 
 STORE_ONLY = ("doc_id", "detail_url", "run_id", "inserted_at")
@@ -38,11 +39,16 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str] = ENGLISH_NAMES) ->
     return df.select(*[F.col(c).alias(lower.get(c.lower(), c)) for c in df.columns])
 
 
-def typed_columns(raw: DataFrame) -> dict[str, Column]:
-    """The 12 published columns computed from the raw fields, before any fill."""
+def typed_columns(raw: DataFrame, clean_text: bool = True) -> dict[str, Column]:
+    """The 12 published columns computed from the raw fields, before any fill.
+
+    ``clean_text=False`` leaves Title and Description as stored; text cleaning maps null
+    to null and text to text, so profiles that only count nulls skip the regex pass.
+    """
+    tidy = text.clean_text if clean_text else (lambda c: c)
     return {
         "Property_ID": F.col("listing_code"),
-        "Title": text.clean_text(F.col("title")),
+        "Title": tidy(F.col("title")),
         "Street_Name": F.col("street"),
         "District": F.col("district"),
         "City": F.col("city"),
@@ -52,11 +58,11 @@ def typed_columns(raw: DataFrame) -> dict[str, Column]:
         "Bedrooms": values.rooms_from_digits(F.col("bedrooms_text")),
         "Bathrooms": values.rooms_from_digits(F.col("bathrooms_text")),
         "Posted_Date": values.parse_posted_date(F.col("posted_text")),
-        "Description": text.clean_text(F.col("description")),
+        "Description": tidy(F.col("description")),
     }
 
 
-def typed_listings(raw: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+def typed_listings(raw: DataFrame, keep: Iterable[str] = (), clean_text: bool = True) -> DataFrame:
     """Typed listing table (12 columns, after ``keep``), nothing filled or filtered.
 
     The store id, detail link and store bookkeeping are dropped first (unless named
@@ -64,7 +70,9 @@ def typed_listings(raw: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """
     keep = list(keep)
     base = drop_columns(raw, [c for c in STORE_ONLY if c not in keep])
-    cols = typed_columns(base)
+    if clean_text:
+        base = spread(base)
+    cols = typed_columns(base, clean_text)
     return base.select(*keep, *[expr.alias(name) for name, expr in cols.items()])
 
 

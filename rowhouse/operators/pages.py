@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 
 from rowhouse.functions import text
 from rowhouse.operators.html_tree import Node, parse
+from rowhouse.operators.parallel import spread
+from rowhouse.workers import ship_by_value
+
+ship_by_value("rowhouse.operators.html_tree", __name__)
 
 # URL of an index page of the crawled site: the listing section plus a page number.
 INDEX_URL_PATTERN = r"^https://nhaban\.example/ban-nha/p[0-9]+\z"
@@ -230,7 +234,7 @@ def _latest(parsed: DataFrame, payload: Sequence[str]) -> DataFrame:
 def parsed_index_pages(pages: DataFrame) -> DataFrame:
     """Chosen index pages with their raw card values: (run_id, url, page_id, cards)."""
     index = ok_pages(pages).where(F.col("kind") == "index")
-    parsed = index.select("page_id", "run_id", "url", "fetched_at", "html").mapInPandas(
+    parsed = spread(index.select("page_id", "run_id", "url", "fetched_at", "html")).mapInPandas(
         _parse_index_batches, INDEX_PARSE_SCHEMA
     )
     return _latest(parsed, ["cards"])
@@ -249,7 +253,7 @@ def parsed_detail_pages(
         + ", ".join(f"{k} string" for k in [*attribute_labels, *metadata_labels])
         + ", address string, description string"
     )
-    parsed = detail.select("page_id", "run_id", "url", "fetched_at", "html").mapInPandas(
+    parsed = spread(detail.select("page_id", "run_id", "url", "fetched_at", "html")).mapInPandas(
         _detail_parser(attribute_labels, metadata_labels), schema
     )
     keys = [*attribute_labels, *metadata_labels, "address", "description"]

@@ -1,0 +1,18 @@
+"""Parallelism for CPU-heavy row steps.
+
+Text clean-up and page parsing cost CPU per row but need no shuffle. A small table
+stored as one or two Parquet row groups is scanned by one or two tasks, leaving the
+other cores idle; ``spread`` then deals its rows round-robin over the session's default
+parallelism. Large inputs already have at least that many splits and are returned
+unchanged, so no shuffle is added at scale.
+"""
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` with at least ``min_partitions`` (default: default parallelism) partitions."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

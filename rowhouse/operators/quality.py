@@ -117,7 +117,9 @@ def quality_report(raw: DataFrame) -> DataFrame:
     )
     cleaned_metrics = cleaned_view.agg(*num_metrics(cleaned_view, "cleaned", F.col))
 
-    typed = cleaning.typed_listings(raw)
+    # Only null counts are taken from the typed and filled stages, and text cleaning
+    # never changes whether a value is null, so those stages skip it.
+    typed = cleaning.typed_listings(raw, clean_text=False)
     typed_metrics = typed.agg(
         *[F.count_if(F.col(c).isNull()).alias(f"typed|nulls|{c}") for c in CLEAN_COLUMNS],
         F.count(F.lit(1)).alias("typed|rows|"),

@@ -243,7 +243,8 @@ def non_numeric_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    typed = cleaning.typed_listings(_docs(spark, data_dir))
+    # Text cleaning maps null to null and text to text, so it is skipped for counting.
+    typed = cleaning.typed_listings(_docs(spark, data_dir), clean_text=False)
     before = quality.null_counts(typed).withColumn("stage", F.lit("before_fill"))
     after = quality.null_counts(cleaning.fill_missing(typed)).withColumn("stage", F.lit("after_fill"))
     return before.unionByName(after).select("stage", "column_name", "n_null")

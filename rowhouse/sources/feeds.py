@@ -15,6 +15,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from rowhouse.schema import FEED_KEYS, RAW_FIELDS, RAW_SCHEMA
+from rowhouse.workers import ship_by_value
+
+ship_by_value(__name__)
 
 # Never written by the feed writer; tells the reader that only unquoted empty fields
 # are null.
