@@ -2,17 +2,20 @@
 
 The exact lower median is the ceil(n/2)-th smallest non-null value (for even n the
 lower middle value, never an average). Spark's percentile functions either interpolate
-or buffer every value of a group in one task, so the exact median here is computed from
-a histogram instead:
+or buffer every value of a group in one task, so the exact median here is a two-level
+selection over a histogram:
 
 1. ``groupBy(keys, value).count()`` – partial aggregation collapses repeated values on
    the map side, and the shuffle is spread over (keys, value), so a hot group is split
    across tasks.
-2. A running count over each group's *distinct* values (a window ordered by value)
-   finds the value whose cumulative count first reaches ceil(n/2).
+2. Each distinct value gets a coarse, order-preserving range: the signed power of two
+   of its magnitude. Per group there are at most a few hundred ranges; a running count
+   over the range totals finds the range holding rank ceil(n/2) and the rank inside it.
+3. An equi-join on (keys, range) keeps only that range's distinct values, and a running
+   count over them picks the value.
 
-A group therefore costs one task only in proportion to its number of distinct values,
-not its rows; the window spills to disk when that is large.
+Every window therefore sees at most the ranges of one group, or the distinct values
+of one power-of-two range of one group, never all rows or all values of a hot group.
 """
 
 from collections.abc import Sequence
@@ -21,6 +24,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def magnitude_range(v: Column) -> Column:
+    """Order-preserving coarse range of a number: sign x (floor(log2(|v| + 1)) + 1).
+
+    Zero is range 0; larger magnitudes give larger (or, for negatives, smaller) ranges.
+    """
+    mag = F.least(F.floor(F.log2(F.abs(v.cast("double")) + F.lit(1.0))), F.lit(4096)) + 1
+    return (F.signum(v.cast("double")).cast("int") * mag).cast("int")
+
+
+def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], extra: list[str]) -> DataFrame:
+    """Inner join on ``keys`` (nulls equal) and ``extra`` (plain equality); the right
+    side's columns are renamed first, since both sides derive from the same plan."""
+    renamed = right.select(*[F.col(c).alias(f"_j{i}") for i, c in enumerate(right.columns)])
+    alias = {c: f"_j{i}" for i, c in enumerate(right.columns)}
+    cond = [F.col(k).eqNullSafe(F.col(alias[k])) for k in keys] + [F.col(c) == F.col(alias[c]) for c in extra]
+    joined = left.join(renamed, cond, "inner")
+    others = [F.col(alias[c]).alias(c) for c in right.columns if c not in keys + extra]
+    return joined.select(*left.columns, *others)
+
+
 def lower_median(
     df: DataFrame, value: str | Column, by: Sequence[str] = (), name: str = "median"
 ) -> DataFrame:
@@ -32,26 +55,34 @@ def lower_median(
     v = value if isinstance(value, Column) else F.col(value)
     keys = list(by)
     values = df.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull())
-    hist = values.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    ordered = Window.partitionBy(*keys).orderBy("_v")
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*keys)
-    ranked = hist.select(
+    hist = values.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")).withColumn(
+        "_k", magnitude_range(F.col("_v"))
+    )
+
+    per_range = hist.groupBy(*keys, "_k").agg(F.sum("_c").alias("_rc"))
+    upto = Window.partitionBy(*keys).orderBy("_k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = per_range.select(
         *keys,
-        "_v",
-        "_c",
-        F.sum("_c").over(running).alias("_cum"),
-        F.sum("_c").over(whole).alias("_n"),
+        "_k",
+        "_rc",
+        F.sum("_rc").over(upto).alias("_cum"),
+        F.sum("_rc").over(Window.partitionBy(*keys)).alias("_n"),
     )
     target = F.ceil(F.col("_n") / 2)
-    hit = (F.col("_cum") >= target) & (F.col("_cum") - F.col("_c") < target)
-    return ranked.where(hit).select(*keys, F.col("_v").alias(name))
+    hit = totals.where((F.col("_cum") >= target) & (F.col("_cum") - F.col("_rc") < target)).select(
+        *keys, "_k", (target - (F.col("_cum") - F.col("_rc"))).alias("_r")
+    )
+
+    inside = _null_safe_join(hist, hit, keys, ["_k"])
+    ordered = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = inside.select(*keys, "_v", "_c", "_r", F.sum("_c").over(ordered).alias("_cum"))
+    hit_value = (F.col("_cum") >= F.col("_r")) & (F.col("_cum") - F.col("_c") < F.col("_r"))
+    return ranked.where(hit_value).select(*keys, F.col("_v").alias(name))
 
 
 def global_lower_median(df: DataFrame, value: str | Column, name: str = "median") -> DataFrame:
     """One-row DataFrame with the exact lower median of ``value`` (null when no values)."""
-    med = lower_median(df, value, (), name)
-    return med.agg(F.max(name).alias(name))
+    return lower_median(df, value, (), name).agg(F.max(name).alias(name))
 
 
 def approx_median(
