@@ -19,3 +19,10 @@ def content_key(*cols: Column) -> Column:
     """Deterministic bigint key of the given values (nulls are distinct from '')."""
     encoded = F.concat_ws("|", *[_encode(c) for c in cols])
     return F.conv(F.substring(F.md5(encoded), 1, 15), 16, 10).cast("bigint")
+
+
+def fingerprint(*cols: Column) -> Column:
+    """SHA-256 of the same unambiguous encoding, as 32 bytes: a compact stand-in for the
+    values when grouping or joining on many long text columns (nulls distinct from '')."""
+    encoded = F.concat_ws("|", *[_encode(c) for c in cols])
+    return F.unhex(F.sha2(encoded, 256))

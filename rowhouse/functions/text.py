@@ -130,12 +130,16 @@ def contains_emoji(c: Column) -> Column:
     return F.coalesce(c.rlike(EMOJI_CLASS), F.lit(False))
 
 
-def keep_allowed_chars(c: Column) -> Column:
+def keep_allowed_chars(c: Column, extra_letters: str = "") -> Column:
     """Keep ASCII letters and digits, whitespace, '.', ',' and Vietnamese letters.
 
     No normalisation happens first, so decomposed accents are deleted; no trimming.
+    ``extra_letters`` widens the allowed set (for example the combining tone marks
+    U+0300, U+0301, U+0303, U+0309 and U+0323 to keep decomposed Vietnamese text).
     """
-    return F.regexp_replace(c, DISALLOWED_CLASS, "")
+    if not extra_letters:
+        return F.regexp_replace(c, DISALLOWED_CLASS, "")
+    return F.regexp_replace(c, "[^" + fast_class_body(ALLOWED_CHARS + extra_letters) + "]+", "")
 
 
 def clean_text(c: Column) -> Column:

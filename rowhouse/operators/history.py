@@ -11,6 +11,7 @@ per (listing, run) or per run.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowhouse.functions.keys import fingerprint
 from rowhouse.functions.values import parse_price
 from rowhouse.schema import RAW_FIELDS
 
@@ -19,10 +20,17 @@ def dedupe_store_records(docs: DataFrame) -> DataFrame:
     """One row per group of copies (same run and all 13 raw fields; nulls equal).
 
     Keeps the smallest doc_id of the group, its run_id and listing_code, and the group
-    size. Records of different runs are never copies.
+    size. Records of different runs are never copies. Records are grouped by run and a
+    SHA-256 fingerprint of the 13 fields, so the shuffle carries 32 bytes per record
+    instead of the listing text.
     """
-    return docs.groupBy("run_id", *RAW_FIELDS).agg(
-        F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("n_copies")
+    keyed = docs.select(
+        "run_id", "doc_id", "listing_code", fingerprint(*[F.col(c) for c in RAW_FIELDS]).alias("_fp")
+    )
+    return keyed.groupBy("run_id", "_fp").agg(
+        F.min("doc_id").alias("doc_id"),
+        F.any_value("listing_code").alias("listing_code"),
+        F.count(F.lit(1)).alias("n_copies"),
     ).select("doc_id", "run_id", "listing_code", "n_copies")
 
 

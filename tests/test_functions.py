@@ -97,6 +97,13 @@ def test_text_cleaning(spark):
     assert one_col(spark, items, text.contains_emoji) == [True, False, True, False]
 
 
+def test_wider_letters_keep_decomposed_accents(spark):
+    # "Hé" written with a combining acute accent (made up for the test).
+    marks = "\u0300\u0301\u0303\u0309\u0323"
+    got = one_col(spark, ["He\u0301!"], lambda c: text.keep_allowed_chars(c, extra_letters=marks))
+    assert got == ["He\u0301"]
+
+
 def test_vietnamese_letters():
     letters = text.vietnamese_letters()
     assert len(letters) == 134 == len(set(letters))
