@@ -178,3 +178,35 @@ def latest_records(docs: DataFrame) -> DataFrame:
         F.max_by(F.struct(*cols), F.struct("inserted_at", "doc_id")).alias("_r")
     )
     return kept.select("_r.*")
+
+
+def listing_lifetime(docs: DataFrame) -> DataFrame:
+    """Per listing code: first and last run, runs present, runs missed in between, whether
+    it is still listed in the latest stored run, and days between first and last insert.
+
+    Runs are numbered by their order among all stored runs (one row per run, so the
+    numbering window is small); each code is reduced to one row per run before that.
+    """
+    pairs = docs.where(F.col("listing_code").isNotNull()).groupBy("listing_code", "run_id").agg(
+        F.min("inserted_at").alias("_first"), F.max("inserted_at").alias("_last")
+    )
+    runs = docs.select("run_id").distinct()
+    numbered = runs.select("run_id", F.row_number().over(Window.orderBy("run_id")).alias("_pos"))
+    latest = runs.agg(F.max("run_id").alias("_latest"))
+    per_code = pairs.join(numbered, "run_id").groupBy("listing_code").agg(
+        F.min("run_id").alias("first_run_id"),
+        F.max("run_id").alias("last_run_id"),
+        F.count(F.lit(1)).alias("n_runs"),
+        (F.max("_pos") - F.min("_pos") + 1 - F.count(F.lit(1))).cast("bigint").alias("n_missed_runs"),
+        F.min("_first").alias("_first"),
+        F.max("_last").alias("_last"),
+    )
+    return per_code.select(
+        "listing_code",
+        "first_run_id",
+        "last_run_id",
+        "n_runs",
+        "n_missed_runs",
+        (F.col("last_run_id") == latest.select("_latest").scalar()).alias("still_listed"),
+        ((F.unix_micros("_last") - F.unix_micros("_first")) / 8.64e10).alias("days_listed"),
+    )

@@ -59,3 +59,32 @@ def approx_price_per_m2_by_city(clean: DataFrame, rank_error: float = 0.01) -> D
 
 
 __all__ = ["district_price_stats", "legal_status_mix", "approx_price_per_m2_by_city", "approx_median"]
+
+
+def price_trend_by_city(typed_with_run: DataFrame) -> DataFrame:
+    """Per (run_id, City): usable-price records, distinct listings, lower median price and
+    lower median price per m² over records with a stored area.
+
+    Takes typed listings with ``run_id`` kept and nothing filled, so imputed areas never
+    enter the price per m²; records without a usable price are left out.
+    """
+    priced = typed_with_run.where(F.col("Price") != 0)
+    keys = ["run_id", "City"]
+    counts = (
+        priced.groupBy(*keys, "Property_ID")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy(*keys)
+        .agg(F.sum("_n").cast("bigint").alias("n_records"), F.count("Property_ID").alias("n_listings"))
+    )
+    med_price = lower_median(priced, "Price", keys, "median_price")
+    ppm = priced.where(F.col("Area") > 0).select(
+        *keys, (F.col("Price").cast("double") / F.col("Area").cast("double")).alias("_ppm")
+    )
+    med_ppm = lower_median(ppm, "_ppm", keys, "median_price_per_m2")
+    out = counts
+    for med in (med_price, med_ppm):
+        cond = [out[k].eqNullSafe(med[k]) for k in keys]
+        out = out.join(med, cond, "left").select(*[out[c] for c in out.columns], *[med[c] for c in med.columns if c not in keys])
+    return out.select(
+        *keys, "n_records", "n_listings", F.col("median_price").cast("bigint"), "median_price_per_m2"
+    )

@@ -2,7 +2,7 @@
 
 import pytest
 
-from rowhouse.plans import crawl, crawl_sql, feeds, feeds_sql, landing, landing_sql, snapshot, store, store_sql
+from rowhouse.plans import crawl, crawl_sql, feeds, feeds_sql, landing, landing_sql, snapshot, store, store_sql, trends, trends_sql
 from tests.compare import assert_same
 from tests.conftest import duck
 
@@ -62,6 +62,8 @@ PAIRS = {
     "publish_relational_tables": (feeds.publish_relational_tables, feeds_sql.PUBLISH_RELATIONAL_TABLES_SQL),
     "wide_table": (feeds.wide_table, store_sql.WIDE_TABLE_SQL),
     "latest_listing_snapshot": (snapshot.latest_listing_snapshot, feeds_sql.LATEST_LISTING_SNAPSHOT_SQL),
+    "price_trend_by_city": (trends.price_trend_by_city, trends_sql.PRICE_TREND_BY_CITY_SQL),
+    "listing_lifetime": (trends.listing_lifetime, trends_sql.LISTING_LIFETIME_SQL),
 }
 
 
@@ -87,6 +89,8 @@ def test_matches_reference_sql(spark, small_dir, name):
         "store_landing_reconcile",
         "latest_listing_snapshot",
         "district_price_stats",
+        "price_trend_by_city",
+        "listing_lifetime",
     ],
 )
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
