@@ -11,6 +11,8 @@ Only what the extractors need is modelled: tag, attributes, children (elements a
 decoded text) and parent.
 """
 
+import re
+from html import unescape
 from html.parser import HTMLParser
 
 VOID = frozenset(
@@ -89,14 +91,26 @@ class _Builder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("#document", {}, None)
         self.stack = [self.root]
+        self.open_counts: dict[str, int] = {}
 
     def _open(self, tag: str) -> bool:
-        return any(n.tag == tag for n in self.stack[1:])
+        return self.open_counts.get(tag, 0) > 0
+
+    def _push(self, node: Node) -> None:
+        self.stack.append(node)
+        self.open_counts[node.tag] = self.open_counts.get(node.tag, 0) + 1
+
+    def _pop_to(self, i: int) -> None:
+        for node in self.stack[i:]:
+            self.open_counts[node.tag] -= 1
+        del self.stack[i:]
 
     def _close(self, tag: str) -> None:
+        if not self._open(tag):
+            return
         for i in range(len(self.stack) - 1, 0, -1):
             if self.stack[i].tag == tag:
-                del self.stack[i:]
+                self._pop_to(i)
                 return
 
     def handle_starttag(self, tag, attrs):
@@ -109,7 +123,7 @@ class _Builder(HTMLParser):
                 if self._open(t):
                     self._close(t)
         if tag in HEADINGS and self.stack[-1].tag in HEADINGS:
-            self.stack.pop()
+            self._pop_to(len(self.stack) - 1)
         if tag == "a" and self._open("a"):
             self._close("a")
         attr_map: dict[str, str] = {}
@@ -118,12 +132,12 @@ class _Builder(HTMLParser):
         node = Node(tag, attr_map, self.stack[-1])
         self.stack[-1].children.append(node)
         if tag not in VOID:
-            self.stack.append(node)
+            self._push(node)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
         if tag not in VOID:
-            self.stack.pop()
+            self._pop_to(len(self.stack) - 1)
 
     def handle_endtag(self, tag):
         if tag in VOID:
@@ -138,9 +152,64 @@ class _Builder(HTMLParser):
             parent.children.append(data)
 
 
-def parse(html: str) -> Node:
-    """Build the element tree of a page; never raises on malformed markup."""
+def parse_stdlib(html: str) -> Node:
+    """Build the element tree with the standard library's tokenizer."""
     builder = _Builder()
     builder.feed(html)
     builder.close()
     return builder.root
+
+
+# One pass of a compiled pattern over the page: comments, declarations, processing
+# instructions, tags (attribute values may hold '>' inside quotes), text, and a stray
+# '<' that starts no tag.
+_TOKEN = re.compile(
+    r"""<!--.*?(?:-->|\Z)
+      |<![^>]*>?
+      |<\?[^>]*>?
+      |<(/?)([a-zA-Z][^\t\n\f\r />]*)((?:[^>"']|"[^"]*"|'[^']*')*)>
+      |[^<]+
+      |<""",
+    re.S | re.X,
+)
+_ATTR = re.compile(r"""([^\s"'>/=][^\s"'>/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+_RAW_TEXT = ("script", "style")
+
+
+def parse(html: str) -> Node:
+    """Build the element tree of a page; never raises on malformed markup.
+
+    Tokenises with one compiled pattern and feeds the same tree-building rules as
+    ``parse_stdlib`` (several times faster on listing pages).
+    """
+    builder = _Builder()
+    pos, end = 0, len(html)
+    while pos < end:
+        m = _TOKEN.match(html, pos)
+        tok = m.group(0)
+        pos = m.end()
+        name = m.group(2)
+        if name is None:
+            if tok[0] != "<" or tok == "<":
+                builder.handle_data(unescape(tok) if "&" in tok else tok)
+            continue
+        tag = name.lower()
+        if m.group(1):
+            builder.handle_endtag(tag)
+            continue
+        body = m.group(3)
+        attrs = [
+            (a.group(1).lower(), unescape(next((g for g in a.group(2, 3, 4) if g is not None), "")) if a.group(0).find("=") >= 0 else None)
+            for a in _ATTR.finditer(body)
+        ]
+        if body.rstrip().endswith("/"):
+            builder.handle_startendtag(tag, attrs)
+        else:
+            builder.handle_starttag(tag, attrs)
+        if tag in _RAW_TEXT:
+            close = re.compile(r"</" + tag + r"\s*>", re.I).search(html, pos)
+            stop = close.start() if close else end
+            if stop > pos:
+                builder.handle_data(html[pos:stop])
+            pos = stop
+    return builder.root

@@ -106,8 +106,8 @@ def index_page_values(html: str, page_url: str) -> list[dict]:
     return [card_values(c, page_base) for c in cards]
 
 
-def _line_value(root: Node, label: str) -> str | None:
-    for node in root.iter():
+def _line_value(elements: list[Node], label: str) -> str | None:
+    for node in elements:
         if not (node.tag == "div" and node.class_is("line-label") and label in node.full_text()):
             continue
         anc = list(node.ancestors())
@@ -124,10 +124,8 @@ def _line_value(root: Node, label: str) -> str | None:
     return None
 
 
-def _block_value(root: Node, label: str) -> str | None:
-    for col in root.iter():
-        if not (col.tag == "div" and col.class_is("col")):
-            continue
+def _block_value(cols: list[Node], label: str) -> str | None:
+    for col in cols:
         kids = col.elements()
         if any(
             k.tag == "div" and k.class_is("label") and label in (k.first_text() or "") for k in kids
@@ -139,22 +137,24 @@ def _block_value(root: Node, label: str) -> str | None:
 
 def detail_page_values(html: str, attribute_labels: dict, metadata_labels: dict) -> dict:
     """Raw first-text values of a detail page: labelled lines, label/value blocks,
-    address line and description."""
-    root = parse(html)
-    out = {k: _line_value(root, label) for k, label in attribute_labels.items()}
-    out.update({k: _block_value(root, label) for k, label in metadata_labels.items()})
+    address line and description (one walk over the page's elements)."""
+    elements = list(parse(html).iter())
+    divs = [n for n in elements if n.tag == "div"]
+    labels = [n for n in divs if n.class_is("line-label")]
+    cols = [n for n in divs if n.class_is("col")]
+    out = {k: _line_value(labels, label) for k, label in attribute_labels.items()}
+    out.update({k: _block_value(cols, label) for k, label in metadata_labels.items()})
     holder = _first(
         n
-        for n in root.iter()
-        if n.tag == "div"
-        and n.has_class("footer")
+        for n in divs
+        if n.has_class("footer")
         and any(
             a.tag == "div" and a.has_class("slide-description") and a.has_class("col-md-12")
             for a in n.ancestors()
         )
     )
     out["address"] = _text_of(holder)
-    out["description"] = _text_of(_first(n for n in root.iter() if n.attrs.get("id") == "more1"))
+    out["description"] = _text_of(_first(n for n in elements if n.attrs.get("id") == "more1"))
     return out
 
 
