@@ -10,9 +10,23 @@ unchanged, so no shuffle is added at scale.
 from pyspark.sql import DataFrame
 
 
+def _default_parallelism(df: DataFrame) -> int | None:
+    try:
+        return df.sparkSession.sparkContext.defaultParallelism
+    except Exception:  # sessions without a local SparkContext (Spark Connect)
+        value = df.sparkSession.conf.get("spark.default.parallelism", None)
+        return int(value) if value else None
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """``df`` with at least ``min_partitions`` (default: default parallelism) partitions."""
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    target = min_partitions or _default_parallelism(df)
+    if not target:
+        return df
+    try:
+        current = df.rdd.getNumPartitions()
+    except Exception:  # partition counts are not exposed on Spark Connect
+        return df
+    if current >= target:
         return df
     return df.repartition(target)

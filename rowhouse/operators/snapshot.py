@@ -9,7 +9,6 @@ still current).
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rowhouse.operators import cleaning
 from rowhouse.operators.history import latest_records
@@ -33,5 +32,3 @@ def clean_snapshot(raw_snapshot: DataFrame) -> DataFrame:
     filled = cleaning.fill_missing(typed)
     return filled.select(*SNAPSHOT_COLUMNS)
 
-
-__all__ = ["merge_latest", "clean_snapshot", "SNAPSHOT_COLUMNS", "F"]

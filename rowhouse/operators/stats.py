@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowhouse.operators.medians import approx_median, lower_median
+from rowhouse.operators.medians import lower_median
 
 
 def district_price_stats(clean: DataFrame) -> DataFrame:
@@ -58,8 +58,6 @@ def approx_price_per_m2_by_city(clean: DataFrame, rank_error: float = 0.01) -> D
     return counts.select("City", "n_rows", F.col("median_ppm").cast("double"))
 
 
-__all__ = ["district_price_stats", "legal_status_mix", "approx_price_per_m2_by_city", "approx_median"]
-
 
 def price_trend_by_city(typed_with_run: DataFrame) -> DataFrame:
     """Per (run_id, City): usable-price records, distinct listings, lower median price and

@@ -2,7 +2,6 @@
 targets hold after the writes."""
 
 from rowhouse.plans.store_sql import (
-    CLEAN_LISTINGS_SQL,
     LISTING_TABLE_SQL,
     LOCATION_TABLE_SQL,
     PROPERTY_TABLE_SQL,
@@ -38,5 +37,3 @@ SELECT Property_ID, run_id, inserted_at, Title, Street_Name, District, City, Are
        Bedrooms, Bathrooms, Posted_Date, Description
 FROM ({filled_sql(_KEPT, keep="run_id, inserted_at, ")})
 """
-
-__all__ = ["CLEAN_LISTINGS_SQL"]

@@ -15,7 +15,13 @@ from pyspark.sql import SparkSession
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for this session, set up for local sessions if missing."""
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:  # Spark Connect: only the session configuration is visible
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write tables")
+        return configured.rstrip("/")
     configured = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowhouse.schema import FEED_KEYS, RAW_FIELDS
-from rowhouse.sources.feeds import NULL_SENTINEL
 
 
 def append_documents(df: DataFrame, path: str, fmt: str = "parquet") -> None:
@@ -56,5 +55,3 @@ def write_json_feed(df: DataFrame, path: str, keys=()) -> None:
         "encoding", "UTF-8"
     ).json(path)
 
-
-__all__ = ["append_documents", "write_table", "write_csv_feed", "write_json_feed", "NULL_SENTINEL"]

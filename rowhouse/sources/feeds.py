@@ -87,5 +87,3 @@ def read_json_feed(spark: SparkSession, path: str, schema=None) -> DataFrame:
     df = spark.read.schema(T.StructType(fields)).json(path)
     return df.select(*[F.col(f"`{raw_to_key.get(f.name, f.name)}`").alias(f.name) for f in schema.fields])
 
-
-__all__ = ["FEED_KEYS", "parse_feed_files", "read_feed", "parse_csv_body"]
