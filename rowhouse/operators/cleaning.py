@@ -76,11 +76,23 @@ def typed_listings(raw: DataFrame, keep: Iterable[str] = (), clean_text: bool =
     return base.select(*keep, *[expr.alias(name) for name, expr in cols.items()])
 
 
+def fill_values(typed: DataFrame, median_area: DataFrame | None = None, label: str = "Unknown") -> dict[str, Column]:
+    """The filled value of each column (Area from the median, rooms 0, legal label), as
+    expressions over ``typed``; columns that are never filled map to themselves."""
+    if median_area is None:
+        median_area = global_lower_median(typed, "Area", "median_area")
+    median = median_area.select(F.col(median_area.columns[0]).cast("float")).scalar()
+    out = {c: F.col(c) for c in typed.columns}
+    out["Area"] = F.coalesce(F.col("Area"), median)
+    for c in ("Bedrooms", "Bathrooms"):
+        out[c] = F.coalesce(F.col(c), F.lit(0))
+    out["Legal_Status"] = F.coalesce(F.col("Legal_Status"), F.lit(label))
+    return out
+
+
 def fill_missing(
     typed: DataFrame,
     median_area: DataFrame | None = None,
-    zero_cols: Iterable[str] = ("Bedrooms", "Bathrooms"),
-    unknown_cols: Iterable[str] = ("Legal_Status",),
     label: str = "Unknown",
 ) -> DataFrame:
     """Fill null Area with the median (a one-row DataFrame), rooms with 0, legal with a label.
@@ -88,15 +100,8 @@ def fill_missing(
     ``median_area`` defaults to the exact lower median of ``typed.Area``. An empty
     string legal status is kept as it is.
     """
-    if median_area is None:
-        median_area = global_lower_median(typed, "Area", "median_area")
-    median = median_area.select(F.col(median_area.columns[0]).cast("float")).scalar()
-    fills = {"Area": F.coalesce(F.col("Area"), median)}
-    for c in zero_cols:
-        fills[c] = F.coalesce(F.col(c), F.lit(0))
-    for c in unknown_cols:
-        fills[c] = F.coalesce(F.col(c), F.lit(label))
-    return typed.withColumns(fills)
+    filled = fill_values(typed, median_area, label)
+    return typed.select(*[filled[c].alias(c) for c in typed.columns])
 
 
 def filter_priced(df: DataFrame, col: str = "Price") -> DataFrame:

@@ -43,17 +43,21 @@ def location_table(clean: DataFrame) -> DataFrame:
     return distinct.select(location_id().alias("Location_ID"), *LOCATION_KEY)
 
 
-def listing_table(clean: DataFrame) -> DataFrame:
-    """One row per clean listing: Listing_ID, Property_ID, Location_ID, Title.
+LISTING_GROUP = ["Property_ID", *LOCATION_KEY, "Title"]
 
-    Rows equal on (Property_ID, location, Title) are counted, and the group is expanded
-    back to that many rows numbered 1..n; Listing_ID is the key of
-    (Property_ID, Location_ID, Title, n). The output therefore depends only on the rows'
-    content, never on partitioning or order, and a heavily repeated listing is counted
-    with partial aggregation and expanded in parallel chunks.
+
+def listing_groups(clean: DataFrame) -> DataFrame:
+    """Clean listings counted per (Property_ID, District, City, Street_Name, Title).
+
+    Partial aggregation collapses repeated listings on the map side; both the listing
+    table and the location table can be derived from these counts.
     """
-    group = ["Property_ID", *LOCATION_KEY, "Title"]
-    counted = clean.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    return clean.groupBy(*LISTING_GROUP).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def listing_table_from_groups(counted: DataFrame) -> DataFrame:
+    """Expand listing groups back to one row per listing with its Listing_ID."""
+    group = LISTING_GROUP
     chunks = counted.select(
         *group,
         "_n",
@@ -73,6 +77,23 @@ def listing_table(clean: DataFrame) -> DataFrame:
     ).select(*LISTING_COLUMNS)
 
 
+def location_table_from_groups(counted: DataFrame) -> DataFrame:
+    """The location table from listing groups (each location once, nulls equal)."""
+    return location_table(counted)
+
+
+def listing_table(clean: DataFrame) -> DataFrame:
+    """One row per clean listing: Listing_ID, Property_ID, Location_ID, Title.
+
+    Rows equal on (Property_ID, location, Title) are counted, and the group is expanded
+    back to that many rows numbered 1..n; Listing_ID is the key of
+    (Property_ID, Location_ID, Title, n). The output therefore depends only on the rows'
+    content, never on partitioning or order, and a heavily repeated listing is counted
+    with partial aggregation and expanded in parallel chunks.
+    """
+    return listing_table_from_groups(listing_groups(clean))
+
+
 def key_checks(location: DataFrame, listing: DataFrame) -> DataFrame:
     """Key checks before publishing: (check_name, passed, violations).
 

@@ -89,63 +89,63 @@ def preview_rows(df: DataFrame, n: int = 20, order_by: Sequence[str] | None = No
     return top.select(F.row_number().over(w).alias("rank"), *df.columns)
 
 
+def null_profile(typed: DataFrame, cols: Sequence[str] = CLEAN_COLUMNS) -> DataFrame:
+    """(stage, column_name, n_null) before and after the fills, in one pass over the
+    typed rows: the filled value of a column is a ``coalesce`` with a scalar, so both
+    counts are expressions over the same row."""
+    filled = cleaning.fill_values(typed)
+    exprs = {}
+    for c in cols:
+        exprs[f"before_fill|{c}"] = F.col(c).isNull()
+        exprs[f"after_fill|{c}"] = filled[c].isNull()
+    counts = _count_rows(exprs, "_label", "n_null", typed)
+    label = F.split(F.col("_label"), r"\|")
+    return counts.select(F.get(label, 0).alias("stage"), F.get(label, 1).alias("column_name"), "n_null")
+
+
 def quality_report(raw: DataFrame) -> DataFrame:
     """(stage, metric, column_name, value) profile at each cleaning stage.
 
     raw/cleaned: emoji rows and non-numeric counts of the text columns, before and after
     text clean-up and digit keeping. typed: nulls per column, rows, columns, zero prices.
     filled: nulls per column after the fills. final: rows and columns after the price
-    filter. Each stage is one aggregation.
+    filter. All of it is one aggregation over the store (plus the Area median).
     """
-    def num_metrics(df: DataFrame, stage: str, text_of) -> list[Column]:
-        out = [
-            F.count_if(any_emoji()).alias(f"{stage}|emoji_rows|"),
-        ]
-        for raw_col, name in NUMERIC_TEXT.items():
-            out.append(
-                F.count_if(F.coalesce(text.has_non_digit(text_of(raw_col)), F.lit(False))).alias(
-                    f"{stage}|non_numeric|{name}"
-                )
-            )
-        return out
-
-    raw_metrics = raw.agg(*num_metrics(raw, "raw", F.col))
-    cleaned_view = raw.select(
-        text.clean_text(F.col("title")).alias("title"),
-        text.clean_text(F.col("description")).alias("description"),
-        *[text.digits_only(F.col(c)).alias(c) for c in NUMERIC_TEXT],
-    )
-    cleaned_metrics = cleaned_view.agg(*num_metrics(cleaned_view, "cleaned", F.col))
-
-    # Only null counts are taken from the typed and filled stages, and text cleaning
-    # never changes whether a value is null, so those stages skip it.
-    typed = cleaning.typed_listings(raw, clean_text=False)
-    typed_metrics = typed.agg(
-        *[F.count_if(F.col(c).isNull()).alias(f"typed|nulls|{c}") for c in CLEAN_COLUMNS],
-        F.count(F.lit(1)).alias("typed|rows|"),
-        F.lit(len(CLEAN_COLUMNS)).cast("bigint").alias("typed|columns|"),
-        F.count_if(F.col("Price") == 0).alias("typed|zero_price|"),
-    )
-    filled = cleaning.fill_missing(typed)
-    filled_metrics = filled.agg(
-        *[F.count_if(F.col(c).isNull()).alias(f"filled|nulls|{c}") for c in CLEAN_COLUMNS]
-    )
-    final = cleaning.filter_priced(filled)
-    final_metrics = final.agg(
-        F.count(F.lit(1)).alias("final|rows|"),
-        F.lit(len(CLEAN_COLUMNS)).cast("bigint").alias("final|columns|"),
+    typed = cleaning.typed_listings(
+        raw.withColumn("_emoji", any_emoji())
+        .withColumn(
+            "_emoji_cleaned",
+            text.contains_emoji(text.clean_text(F.col("title")))
+            | text.contains_emoji(text.clean_text(F.col("description"))),
+        )
+        .withColumns({f"_raw_{c}": F.col(c) for c in NUMERIC_TEXT}),
+        keep=["_emoji", "_emoji_cleaned", *[f"_raw_{c}" for c in NUMERIC_TEXT]],
+        clean_text=False,
     )
-
-    parts = []
-    for m in (raw_metrics, cleaned_metrics, typed_metrics, filled_metrics, final_metrics):
-        cols = m.columns
-        long = m.select(*[F.col(f"`{c}`").cast("bigint").alias(c) for c in cols]).unpivot(
-            [], cols, "_label", "value"
+    filled = cleaning.fill_values(typed)
+    metrics: dict[str, Column] = {"raw|emoji_rows|": F.col("_emoji")}
+    for raw_col, name in NUMERIC_TEXT.items():
+        metrics[f"raw|non_numeric|{name}"] = F.coalesce(text.has_non_digit(F.col(f"_raw_{raw_col}")), F.lit(False))
+    metrics["cleaned|emoji_rows|"] = F.col("_emoji_cleaned")
+    for raw_col, name in NUMERIC_TEXT.items():
+        metrics[f"cleaned|non_numeric|{name}"] = F.coalesce(
+            text.has_non_digit(text.digits_only(F.col(f"_raw_{raw_col}"))), F.lit(False)
         )
-        parts.append(long)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    for c in CLEAN_COLUMNS:
+        metrics[f"typed|nulls|{c}"] = F.col(c).isNull()
+    metrics["typed|rows|"] = F.lit(True)
+    metrics["typed|zero_price|"] = F.col("Price") == 0
+    for c in CLEAN_COLUMNS:
+        metrics[f"filled|nulls|{c}"] = filled[c].isNull()
+    metrics["final|rows|"] = F.col("Price") != 0
+    width = F.lit(len(CLEAN_COLUMNS)).cast("bigint")
+    counts = typed.agg(
+        *[F.count_if(e).cast("bigint").alias(k) for k, e in metrics.items()],
+        width.alias("typed|columns|"),
+        width.alias("final|columns|"),
+    )
+    names = [*metrics, "typed|columns|", "final|columns|"]
+    out = counts.select(*[F.col(f"`{n}`") for n in names]).unpivot([], names, "_label", "value")
     label = F.split(F.col("_label"), r"\|")
     return out.select(
         F.get(label, 0).alias("stage"),

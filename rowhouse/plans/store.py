@@ -39,8 +39,8 @@ def listing_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uniqueness and consistency checks of the generated keys."""
-    clean = clean_listings(spark, data_dir)
-    return model.key_checks(model.location_table(clean), model.listing_table(clean))
+    groups = model.listing_groups(clean_listings(spark, data_dir))
+    return model.key_checks(model.location_table_from_groups(groups), model.listing_table_from_groups(groups))
 
 
 def drop_and_rename(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,9 +245,7 @@ def non_numeric_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     # Text cleaning maps null to null and text to text, so it is skipped for counting.
     typed = cleaning.typed_listings(_docs(spark, data_dir), clean_text=False)
-    before = quality.null_counts(typed).withColumn("stage", F.lit("before_fill"))
-    after = quality.null_counts(cleaning.fill_missing(typed)).withColumn("stage", F.lit("after_fill"))
-    return before.unionByName(after).select("stage", "column_name", "n_null")
+    return quality.null_profile(typed)
 
 
 def zero_price_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -268,9 +266,16 @@ def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and columns of the store and of the clean table, in one pass: the clean
+    table keeps exactly the records whose parsed price is neither 0 nor null."""
     docs = _docs(spark, data_dir)
-    clean = cleaning.clean_listings(docs)
-    return quality.table_shape(docs, "raw").unionByName(quality.table_shape(clean, "clean"))
+    counts = docs.agg(
+        F.count(F.lit(1)).alias("raw"),
+        F.count_if(values.parse_price(F.col("price_text")) != 0).alias("clean"),
+    )
+    shapes = counts.unpivot([], ["raw", "clean"], "table_name", "n_rows")
+    widths = F.when(F.col("table_name") == "raw", F.lit(len(docs.columns))).otherwise(F.lit(len(CLEAN_COLUMNS)))
+    return shapes.select("table_name", F.col("n_rows").cast("bigint"), widths.cast("int").alias("n_columns"))
 
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
