@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rowhouse.functions import text
 from rowhouse.operators import cleaning
+from rowhouse.operators.parallel import spread
 from rowhouse.schema import CLEAN_COLUMNS
 
 NUMERIC_TEXT = {"area_text": "Area", "bedrooms_text": "Bedrooms", "bathrooms_text": "Bathrooms"}
@@ -112,7 +113,8 @@ def quality_report(raw: DataFrame) -> DataFrame:
     filter. All of it is one aggregation over the store (plus the Area median).
     """
     typed = cleaning.typed_listings(
-        raw.withColumn("_emoji", any_emoji())
+        spread(raw)
+        .withColumn("_emoji", any_emoji())
         .withColumn(
             "_emoji_cleaned",
             text.contains_emoji(text.clean_text(F.col("title")))

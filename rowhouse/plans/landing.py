@@ -7,24 +7,30 @@ from pyspark.sql import functions as F
 from rowhouse.operators import cleaning
 from rowhouse.schema import RAW_FIELDS
 from rowhouse.session import job_dir
-from rowhouse.sinks.files import append_documents
 from rowhouse.sources import landing
 from rowhouse.sources.tables import crawl_runs, landing_records, listing_docs, stream_glob, table_path
 from rowhouse.streaming import counts, ingest
 
 
 def route_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route every landing line: rejects are written with their reason to a quarantine
-    folder, accepted lines are appended to a raw store; returns the routing of each line."""
+    """Route every landing line and write it once, partitioned by outcome: the
+    ``accepted=false`` folder is the quarantine (with reason and payload), the
+    ``accepted=true`` folder continues to the raw store (with the 13 raw fields).
+    Returns the routing of each line, read back from what was written."""
     routed = landing.route(landing_records(spark, data_dir))
-    root = job_dir(spark, "route-rejects")
-    rejects = routed.where(~F.col("accepted")).select("file_name", "line_no", "arrived_at", "reason", "payload")
-    rejects.write.mode("overwrite").parquet(f"{root}/quarantine")
-    accepted = routed.where(F.col("accepted")).select(
-        "file_name", "line_no", "arrived_at", *landing.raw_fields(F.col("payload"))
-    )
-    append_documents(accepted, f"{root}/store")
-    return routed.select("file_name", "line_no", "arrived_at", "accepted", "reason")
+    out = f"{job_dir(spark, 'route-rejects')}/routed"
+    routed.select(
+        "file_name",
+        "line_no",
+        "arrived_at",
+        "run_id",
+        "reason",
+        "payload",
+        *landing.raw_fields(F.col("payload")),
+        "accepted",
+    ).write.mode("overwrite").partitionBy("accepted").parquet(out)
+    back = spark.read.parquet(out)
+    return back.select("file_name", "line_no", "arrived_at", F.col("accepted").cast("boolean"), "reason")
 
 
 def _landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
