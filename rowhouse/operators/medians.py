@@ -8,14 +8,16 @@ selection over a histogram:
 1. ``groupBy(keys, value).count()`` – partial aggregation collapses repeated values on
    the map side, and the shuffle is spread over (keys, value), so a hot group is split
    across tasks.
-2. Each distinct value gets a coarse, order-preserving range: the signed power of two
-   of its magnitude. Per group there are at most a few hundred ranges; a running count
-   over the range totals finds the range holding rank ceil(n/2) and the rank inside it.
-3. An equi-join on (keys, range) keeps only that range's distinct values, and a running
-   count over them picks the value.
-
-Every window therefore sees at most the ranges of one group, or the distinct values
-of one power-of-two range of one group, never all rows or all values of a hot group.
+2. Each distinct value gets a coarse, order-preserving range (the signed power of two
+   of its magnitude, at most a few hundred per group) and a sub-range (one of 1,024
+   equal parts of that range). A running count over a group's range totals finds the
+   range holding rank ceil(n/2) and the rank inside it; an equi-join on (keys, range)
+   keeps that range's values, and the same step over sub-ranges narrows them again.
+3. A running count over the distinct values of the chosen sub-range picks the value.
+
+Every window therefore sees at most the ranges or sub-ranges of one group, or the
+distinct values of 1/1,024 of one power-of-two range, never all rows or all values of a
+hot group.
 """
 
 from collections.abc import Sequence
@@ -24,6 +26,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+SUB_RANGES = 1024
+
+
 def magnitude_range(v: Column) -> Column:
     """Order-preserving coarse range of a number: sign x (floor(log2(|v| + 1)) + 1).
 
@@ -33,6 +38,15 @@ def magnitude_range(v: Column) -> Column:
     return (F.signum(v.cast("double")).cast("int") * mag).cast("int")
 
 
+def sub_range(v: Column, rng: Column) -> Column:
+    """Position of a number inside its magnitude range, split into ``SUB_RANGES`` equal
+    parts (order-preserving within the range; reversed sign for negatives)."""
+    low = F.pow(F.lit(2.0), F.abs(rng) - 1)
+    pos = F.floor((F.abs(v.cast("double")) + F.lit(1.0)) / low * SUB_RANGES - SUB_RANGES)
+    clamped = F.greatest(F.lit(0), F.least(pos, F.lit(SUB_RANGES - 1)))
+    return (F.signum(v.cast("double")).cast("int") * clamped).cast("int")
+
+
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], extra: list[str]) -> DataFrame:
     """Inner join on ``keys`` (nulls equal) and ``extra`` (plain equality); the right
     side's columns are renamed first, since both sides derive from the same plan."""
@@ -40,8 +54,23 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], extra: l
     alias = {c: f"_j{i}" for i, c in enumerate(right.columns)}
     cond = [F.col(k).eqNullSafe(F.col(alias[k])) for k in keys] + [F.col(c) == F.col(alias[c]) for c in extra]
     joined = left.join(renamed, cond, "inner")
-    others = [F.col(alias[c]).alias(c) for c in right.columns if c not in keys + extra]
-    return joined.select(*left.columns, *others)
+    carried = [c for c in right.columns if c not in keys + extra]
+    kept = [c for c in left.columns if c not in carried]
+    return joined.select(*kept, *[F.col(alias[c]).alias(c) for c in carried])
+
+
+def _pick(rows: DataFrame, keys: list[str], level: str) -> DataFrame:
+    """The bucket of ``level`` holding rank ``_r`` of each group, and the rank inside it.
+
+    ``rows`` has one row per distinct value with its count ``_c`` and the wanted rank
+    ``_r`` (the same on every row of a group); the running count runs over the group's
+    buckets only.
+    """
+    per = rows.groupBy(*keys, level).agg(F.sum("_c").alias("_bc"), F.max("_r").alias("_r"))
+    upto = Window.partitionBy(*keys).orderBy(level).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = per.select(*keys, level, "_bc", "_r", F.sum("_bc").over(upto).alias("_cum"))
+    hit = (F.col("_cum") >= F.col("_r")) & (F.col("_cum") - F.col("_bc") < F.col("_r"))
+    return ranked.where(hit).select(*keys, level, (F.col("_r") - (F.col("_cum") - F.col("_bc"))).alias("_r"))
 
 
 def lower_median(
@@ -55,27 +84,23 @@ def lower_median(
     v = value if isinstance(value, Column) else F.col(value)
     keys = list(by)
     values = df.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull())
-    hist = values.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")).withColumn(
-        "_k", magnitude_range(F.col("_v"))
+    hist = values.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    hist = hist.withColumn("_k1", magnitude_range(F.col("_v"))).withColumn(
+        "_k2", sub_range(F.col("_v"), F.col("_k1"))
     )
 
-    per_range = hist.groupBy(*keys, "_k").agg(F.sum("_c").alias("_rc"))
-    upto = Window.partitionBy(*keys).orderBy("_k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = per_range.select(
-        *keys,
-        "_k",
-        "_rc",
-        F.sum("_rc").over(upto).alias("_cum"),
-        F.sum("_rc").over(Window.partitionBy(*keys)).alias("_n"),
-    )
-    target = F.ceil(F.col("_n") / 2)
-    hit = totals.where((F.col("_cum") >= target) & (F.col("_cum") - F.col("_rc") < target)).select(
-        *keys, "_k", (target - (F.col("_cum") - F.col("_rc"))).alias("_r")
-    )
+    # Rank wanted in each group: ceil(n/2), with n summed over the group's ranges.
+    per_range = hist.groupBy(*keys, "_k1").agg(F.sum("_c").alias("_c"))
+    totals = per_range.select(*keys, "_k1", "_c", F.sum("_c").over(Window.partitionBy(*keys)).alias("_n"))
+    wanted = totals.select(*keys, "_k1", "_c", F.ceil(F.col("_n") / 2).alias("_r"))
+
+    level1 = _pick(wanted, keys, "_k1")
+    in_range = _null_safe_join(hist, level1, keys, ["_k1"])
+    level2 = _pick(in_range, keys, "_k2")
+    in_sub = _null_safe_join(in_range, level2, keys, ["_k2"])
 
-    inside = _null_safe_join(hist, hit, keys, ["_k"])
     ordered = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = inside.select(*keys, "_v", "_c", "_r", F.sum("_c").over(ordered).alias("_cum"))
+    ranked = in_sub.select(*keys, "_v", "_c", "_r", F.sum("_c").over(ordered).alias("_cum"))
     hit_value = (F.col("_cum") >= F.col("_r")) & (F.col("_cum") - F.col("_c") < F.col("_r"))
     return ranked.where(hit_value).select(*keys, F.col("_v").alias(name))
 

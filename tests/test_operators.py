@@ -127,3 +127,23 @@ def test_history_operators_against_brute_force(spark):
     assert (1, "A", 2) in copies and len(copies) == len(rows) - 1
     latest = {r["listing_code"]: r["price_text"] for r in history.latest_records(docs).collect()}
     assert latest == {"A": None, "B": "x", "C": "5 tỷ"}
+
+
+def test_lower_median_on_boundaries_and_doubles(spark):
+    rng = random.Random(11)
+    edges = []
+    for k in range(0, 62, 3):
+        edges += [2**k - 2, 2**k - 1, 2**k, 2**k + 1]
+    edges += [-e for e in edges] + [0, 0, 0]
+    rows = [("edges", float(e)) for e in edges]
+    rows += [("hot", rng.uniform(-1e6, 1e9)) for _ in range(5000)]
+    rows += [("hot", 123456.5)] * 3000
+    rows += [("tiny", 1e-300), ("tiny", -1e-300), ("tiny", 0.0), ("tiny", 5e-324)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: r["median"] for r in medians.lower_median(df, "v", ["g"]).collect()}
+    groups = {}
+    for g, v in rows:
+        groups.setdefault(g, []).append(v)
+    assert got == {g: brute_lower_median(vs) for g, vs in groups.items()}
+    whole = medians.global_lower_median(df, "v").first()["median"]
+    assert whole == brute_lower_median([v for _, v in rows])
