@@ -8,16 +8,17 @@ selection over a histogram:
 1. ``groupBy(keys, value).count()`` – partial aggregation collapses repeated values on
    the map side, and the shuffle is spread over (keys, value), so a hot group is split
    across tasks.
-2. Each distinct value gets a coarse, order-preserving range (the signed power of two
-   of its magnitude, at most a few hundred per group) and a sub-range (one of 1,024
-   equal parts of that range). A running count over a group's range totals finds the
-   range holding rank ceil(n/2) and the rank inside it; an equi-join on (keys, range)
-   keeps that range's values, and the same step over sub-ranges narrows them again.
-3. A running count over the distinct values of the chosen sub-range picks the value.
-
-Every window therefore sees at most the ranges or sub-ranges of one group, or the
-distinct values of 1/1,024 of one power-of-two range, never all rows or all values of a
-hot group.
+2. Each distinct value gets an order-preserving bucket: its range (the signed power of
+   two of its magnitude, at most a few hundred) and sub-range (one of 1,024 equal parts
+   of that range). A running count over a group's bucket totals (bounded by ranges x
+   sub-ranges, whatever the data) finds the bucket holding rank ceil(n/2) and the rank
+   inside it.
+3. An equi-join on (keys, bucket) keeps that bucket's distinct values, and a running
+   count over them picks the value.
+
+Every window therefore sees at most one group's bucket totals or the distinct values of
+one bucket (1/1,024 of a power-of-two range), never all rows or all values of a hot
+group.
 """
 
 from collections.abc import Sequence
@@ -59,20 +60,6 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], extra: l
     return joined.select(*kept, *[F.col(alias[c]).alias(c) for c in carried])
 
 
-def _pick(rows: DataFrame, keys: list[str], level: str) -> DataFrame:
-    """The bucket of ``level`` holding rank ``_r`` of each group, and the rank inside it.
-
-    ``rows`` has one row per distinct value with its count ``_c`` and the wanted rank
-    ``_r`` (the same on every row of a group); the running count runs over the group's
-    buckets only.
-    """
-    per = rows.groupBy(*keys, level).agg(F.sum("_c").alias("_bc"), F.max("_r").alias("_r"))
-    upto = Window.partitionBy(*keys).orderBy(level).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = per.select(*keys, level, "_bc", "_r", F.sum("_bc").over(upto).alias("_cum"))
-    hit = (F.col("_cum") >= F.col("_r")) & (F.col("_cum") - F.col("_bc") < F.col("_r"))
-    return ranked.where(hit).select(*keys, level, (F.col("_r") - (F.col("_cum") - F.col("_bc"))).alias("_r"))
-
-
 def lower_median(
     df: DataFrame, value: str | Column, by: Sequence[str] = (), name: str = "median"
 ) -> DataFrame:
@@ -89,20 +76,31 @@ def lower_median(
         "_k2", sub_range(F.col("_v"), F.col("_k1"))
     )
 
-    # Rank wanted in each group: ceil(n/2), with n summed over the group's ranges.
-    per_range = hist.groupBy(*keys, "_k1").agg(F.sum("_c").alias("_c"))
-    totals = per_range.select(*keys, "_k1", "_c", F.sum("_c").over(Window.partitionBy(*keys)).alias("_n"))
-    wanted = totals.select(*keys, "_k1", "_c", F.ceil(F.col("_n") / 2).alias("_r"))
-
-    level1 = _pick(wanted, keys, "_k1")
-    in_range = _null_safe_join(hist, level1, keys, ["_k1"])
-    level2 = _pick(in_range, keys, "_k2")
-    in_sub = _null_safe_join(in_range, level2, keys, ["_k2"])
+    # Bucket totals: at most a few hundred ranges x 1,024 sub-ranges per group.
+    buckets = hist.groupBy(*keys, "_k1", "_k2").agg(F.sum("_c").alias("_bc"))
+    upto = (
+        Window.partitionBy(*keys)
+        .orderBy("_k1", "_k2")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    ranked = buckets.select(
+        *keys,
+        "_k1",
+        "_k2",
+        "_bc",
+        F.sum("_bc").over(upto).alias("_cum"),
+        F.sum("_bc").over(Window.partitionBy(*keys)).alias("_n"),
+    )
+    target = F.ceil(F.col("_n") / 2)
+    hit = ranked.where((F.col("_cum") >= target) & (F.col("_cum") - F.col("_bc") < target)).select(
+        *keys, "_k1", "_k2", (target - (F.col("_cum") - F.col("_bc"))).alias("_r")
+    )
 
+    inside = _null_safe_join(hist, hit, keys, ["_k1", "_k2"])
     ordered = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = in_sub.select(*keys, "_v", "_c", "_r", F.sum("_c").over(ordered).alias("_cum"))
+    within = inside.select(*keys, "_v", "_c", "_r", F.sum("_c").over(ordered).alias("_cum"))
     hit_value = (F.col("_cum") >= F.col("_r")) & (F.col("_cum") - F.col("_c") < F.col("_r"))
-    return ranked.where(hit_value).select(*keys, F.col("_v").alias(name))
+    return within.where(hit_value).select(*keys, F.col("_v").alias(name))
 
 
 def global_lower_median(df: DataFrame, value: str | Column, name: str = "median") -> DataFrame:
