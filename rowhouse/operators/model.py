@@ -5,7 +5,7 @@ listing table compute the same ``Location_ID`` independently, without a join or
 global sort, and every run gives the same keys.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowhouse.functions.keys import content_key
@@ -18,7 +18,7 @@ LOCATION_KEY = ("District", "City", "Street_Name")
 EXPAND_CHUNK = 100_000
 
 
-def location_id(df: DataFrame | None = None):
+def location_id() -> Column:
     """Location_ID expression of (District, City, Street_Name)."""
     return content_key(*[F.col(c) for c in LOCATION_KEY])
 

@@ -39,9 +39,6 @@ CARD_SCHEMA = (
 INDEX_PARSE_SCHEMA = (
     f"page_id bigint, run_id bigint, url string, fetched_at timestamp, cards {CARD_SCHEMA}"
 )
-DETAIL_PARSE_SCHEMA = (
-    "page_id bigint, run_id bigint, url string, fetched_at timestamp, "
-    + ", ".join(f"{k} string" for k in [*ATTRIBUTE_LABELS, *METADATA_LABELS])
     + ", address string, description string"
 )
 
