@@ -39,8 +39,6 @@ CARD_SCHEMA = (
 INDEX_PARSE_SCHEMA = (
     f"page_id bigint, run_id bigint, url string, fetched_at timestamp, cards {CARD_SCHEMA}"
 )
-    + ", address string, description string"
-)
 
 # --- per-page helpers (run inside the Python workers) ----------------------------------
 
