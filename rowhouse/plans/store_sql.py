@@ -399,3 +399,33 @@ SELECT {content_key('Property_ID', _LOC, 'Title', 'r')} AS Listing_ID, Property_
 FROM (SELECT Property_ID, District, City, Street_Name, Title, count(*) AS n
       FROM ({CLEAN_LISTINGS_SQL}) GROUP BY ALL) g, range(1, g.n + 1) AS t(r)
 """
+
+
+def decimal_price(x: str) -> str:
+    """SQL form of the decimal-comma price rule: each term's digits are shifted by the
+    unit's power of ten (nine fractional digits kept), truncating toward zero."""
+    norm = f"regexp_replace({strip(x)}, '{WS}+', ' ', 'g')"
+    digits_of_unit = "(CASE toks[i + 1] WHEN 'tỷ' THEN 9 WHEN 'triệu' THEN 6 WHEN 'nghìn' THEN 3 ELSE 0 END)"
+    nano = (
+        "(regexp_extract(tok, '^[+-]?([0-9]+)', 1) || "
+        "rpad(substr(regexp_extract(tok, ',([0-9]+)$', 1), 1, 9), 9, '0'))"
+    )
+    kept = f"substr({nano}, 1, length({nano}) - (9 - {digits_of_unit}))"
+    term = (
+        "CASE WHEN regexp_full_match(tok, '[+-]?[0-9]+(,[0-9]+)?') "
+        "AND (i = len(toks) OR toks[i + 1] IN ('tỷ', 'triệu', 'nghìn')) "
+        f"THEN TRY_CAST(regexp_extract(tok, '^([+-]?)', 1) || {kept} AS BIGINT)::HUGEINT ELSE 0 END"
+    )
+    terms = f"list_transform(toks, lambda tok, i: {term})"
+    total = (
+        "CASE WHEN list_bool_or(list_transform(terms, lambda t: t IS NULL)) THEN NULL "
+        "ELSE TRY_CAST(list_sum(terms) AS BIGINT) END"
+    )
+    body = (
+        f"list_transform([list_transform([string_split({norm}, ' ')], lambda toks: {terms})[1]], "
+        f"lambda terms: {total})[1]"
+    )
+    return f"(CASE WHEN {x} IS NULL THEN 0::BIGINT ELSE {body} END)"
+
+
+DECIMAL_PRICE_PARSE_SQL = f"SELECT doc_id, price_text, {decimal_price('price_text')} AS price FROM listing_docs"

@@ -14,6 +14,7 @@ PAIRS = {
     "surrogate_keys": (store.surrogate_keys, store_sql.SURROGATE_KEYS_SQL),
     "drop_and_rename": (store.drop_and_rename, store_sql.DROP_AND_RENAME_SQL),
     "parse_price": (store.parse_price, store_sql.PARSE_PRICE_SQL),
+    "decimal_price_parse": (store.decimal_price_parse, store_sql.DECIMAL_PRICE_PARSE_SQL),
     "decimal_area_parse": (store.decimal_area_parse, store_sql.DECIMAL_AREA_PARSE_SQL),
     "legal_status_prefix": (store.legal_status_prefix, store_sql.LEGAL_STATUS_PREFIX_SQL),
     "trimmed_legal_status": (store.trimmed_legal_status, store_sql.TRIMMED_LEGAL_STATUS_SQL),
