@@ -164,3 +164,34 @@ def test_seed_urls_and_fetch_health(spark, archive):
     assert health[(7, "index")]["n_refetched"] == 1 and health[(7, "index")]["n_urls"] == 2
     assert health[(7, "detail")]["n_unavailable"] == 1 and health[(7, "detail")]["n_not_found"] == 1
     assert health[(7, "other")]["n_fetches"] == 1
+
+
+def _shape(node):
+    out = []
+    stack = [(node, 0)]
+    while stack:
+        n, depth = stack.pop()
+        if isinstance(n, str):
+            out.append((depth, "#text", n))
+            continue
+        out.append((depth, n.tag, tuple(sorted(n.attrs.items()))))
+        stack.extend((c, depth + 1) for c in reversed(n.children))
+    return out
+
+
+@pytest.mark.parametrize("sample", ["sf0.01", "odd"])
+def test_tokenizers_agree_on_stored_pages(sample):
+    import os
+
+    import duckdb
+
+    from rowhouse.operators.html_tree import parse_stdlib
+    from tests.conftest import data_root
+
+    path = os.path.join(data_root(), sample, "crawl_pages.parquet")
+    if not os.path.exists(path):
+        pytest.skip(f"no {sample} pages")
+    pages = duckdb.execute(f"SELECT html FROM read_parquet('{path}') WHERE html IS NOT NULL").fetchall()
+    assert pages
+    for (html,) in pages:
+        assert _shape(parse(html)) == _shape(parse_stdlib(html))
