@@ -26,14 +26,21 @@ def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def property_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Property table: one row per clean listing (no deduplication, so Property_ID may be
+    null or repeated) with area, price, rooms, legal status, description and posting
+    date."""
     return model.property_table(clean_listings(spark, data_dir))
 
 
 def location_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Location dimension: one row per distinct (District, City, Street_Name) of the clean
+    listings, with a content-derived 64-bit Location_ID."""
     return model.location_table(clean_listings(spark, data_dir))
 
 
 def listing_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing fact table: one row per clean listing linking its Property_ID to its
+    Location_ID, with the title and a content-derived Listing_ID."""
     return model.listing_table(clean_listings(spark, data_dir))
 
 
@@ -53,24 +60,32 @@ def drop_and_rename(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Worded price of every stored record in whole đồng ('3 tỷ 500 triệu' is
+    3,500,000,000); 0 when missing or unreadable, null on 64-bit overflow."""
     return _docs(spark, data_dir).select(
         "doc_id", "price_text", values.parse_price(F.col("price_text")).alias("price")
     )
 
 
 def decimal_price_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opt-in price reading that accepts a decimal comma ('2,5 tỷ' is 2,500,000,000)
+    instead of discarding such prices."""
     return _docs(spark, data_dir).select(
         "doc_id", "price_text", values.parse_price_decimal(F.col("price_text")).alias("price")
     )
 
 
 def decimal_area_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opt-in area reading: the first number with an optional decimal comma ('52,5 m²' is
+    52.5) instead of all digits run together."""
     return _docs(spark, data_dir).select(
         "doc_id", "area_text", values.area_decimal(F.col("area_text")).alias("area")
     )
 
 
 def legal_status_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Legal status reduced to its first alternative (text before the first '/',
+    untrimmed), 'Unknown' when missing."""
     return _docs(spark, data_dir).select(
         "doc_id",
         "legal_text",
@@ -81,6 +96,8 @@ def legal_status_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trimmed_legal_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opt-in legal status: the first alternative with surrounding whitespace removed, so
+    variants that differ only by spaces merge."""
     return _docs(spark, data_dir).select(
         "doc_id",
         F.coalesce(text.legal_status_prefix(F.col("legal_text"), trim=True), F.lit("Unknown")).alias(
@@ -90,6 +107,8 @@ def trimmed_legal_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_unknown(spark: SparkSession, data_dir: str, label: str = "Unknown") -> DataFrame:
+    """Legal status prefix with missing values labelled (default 'Unknown'); empty text
+    stays empty."""
     typed = _docs(spark, data_dir).select(
         "doc_id", text.legal_status_prefix(F.col("legal_text")).alias("legal_status")
     )
@@ -97,6 +116,7 @@ def fill_unknown(spark: SparkSession, data_dir: str, label: str = "Unknown") ->
 
 
 def strip_emoji(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles and descriptions with the emoji blocks removed and nothing else changed."""
     return _docs(spark, data_dir).select(
         "doc_id",
         text.strip_emoji(F.col("title")).alias("title"),
@@ -105,6 +125,8 @@ def strip_emoji(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_allowed_chars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles and descriptions reduced to Vietnamese and ASCII letters, digits, whitespace,
+    '.' and ','."""
     return _docs(spark, data_dir).select(
         "doc_id",
         text.keep_allowed_chars(F.col("title")).alias("title"),
@@ -113,6 +135,8 @@ def keep_allowed_chars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contains_emoji(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per record, whether the raw title and description contain an emoji (false for
+    missing text)."""
     return _docs(spark, data_dir).select(
         "doc_id",
         text.contains_emoji(F.col("title")).alias("title_emoji"),
@@ -121,6 +145,8 @@ def contains_emoji(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def digits_only(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ASCII digits of the area and room-count text of every record (decimal separators
+    dropped)."""
     return _docs(spark, data_dir).select(
         "doc_id",
         text.digits_only(F.col("area_text")).alias("area_digits"),
@@ -130,18 +156,23 @@ def digits_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_posted_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posting date of every record when the text is exactly dd/MM/yyyy and a real date;
+    null otherwise."""
     return _docs(spark, data_dir).select(
         "doc_id", "posted_text", values.parse_posted_date(F.col("posted_text")).alias("posted_date")
     )
 
 
 def collapse_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Street text with each whitespace run turned into one space; empty text becomes null."""
     return _docs(spark, data_dir).select(
         "doc_id", "street", text.collapse_whitespace(F.col("street")).alias("street_collapsed")
     )
 
 
 def cast_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area (float), price (bigint) and room counts (int) typed from the cleaned text, null
+    when empty or out of range; nothing filled."""
     return _docs(spark, data_dir).select(
         "doc_id",
         values.area_from_digits(F.col("area_text")).alias("area"),
@@ -152,6 +183,7 @@ def cast_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_zero(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Room counts with missing values set to 0."""
     typed = _docs(spark, data_dir).select(
         "doc_id",
         values.rooms_from_digits(F.col("bedrooms_text")).alias("bedrooms"),
@@ -161,12 +193,15 @@ def fill_zero(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_median_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact lower median of the stored areas (the value used to fill missing areas),
+    over all records."""
     areas = _docs(spark, data_dir).select(values.area_from_digits(F.col("area_text")).alias("area"))
     med = medians.global_lower_median(areas, "area", "median_area")
     return med.select(F.col("median_area").cast("double"))
 
 
 def approx_median_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median area for large stores, within 1% of the rank."""
     areas = _docs(spark, data_dir).select(values.area_from_digits(F.col("area_text")).alias("area"))
     med = medians.approx_median(areas, "area", rank_error=0.01, name="median_area")
     return med.select(F.col("median_area").cast("double"))
@@ -182,6 +217,8 @@ def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_priced(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records whose parsed price is neither 0 nor null (negative prices stay), with the
+    price."""
     priced = _docs(spark, data_dir).select(
         "doc_id", values.parse_price(F.col("price_text")).alias("price")
     )
@@ -211,10 +248,13 @@ def record_validation_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_emoji_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw records whose title or description contains an emoji."""
     return quality.filter_emoji_rows(_docs(spark, data_dir)).select("doc_id", "title", "description")
 
 
 def emoji_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records with an emoji in title or description, before and after text cleaning
+    (expected 0 after)."""
     docs = _docs(spark, data_dir)
     cleaned = F.col("title"), F.col("description")
     counts = docs.agg(
@@ -230,10 +270,13 @@ def emoji_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_non_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per record and column whose area or room-count text holds a non-digit."""
     return quality.filter_non_numeric(_docs(spark, data_dir))
 
 
 def non_numeric_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per column, records whose area or room-count text holds a non-digit, raw and after
+    digit keeping (expected 0 after)."""
     docs = _docs(spark, data_dir)
     cols = list(quality.NUMERIC_TEXT)
     raw = quality.non_numeric_counts(docs, cols).withColumn("stage", F.lit("raw"))
@@ -244,11 +287,15 @@ def non_numeric_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     # Text cleaning maps null to null and text to text, so it is skipped for counting.
+    """Nulls per column of the typed listing table before and after the fills (one
+    aggregation pass)."""
     typed = cleaning.typed_listings(_docs(spark, data_dir), clean_text=False)
     return quality.null_profile(typed)
 
 
 def zero_price_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records whose parsed price is 0 or null (the rows the price filter removes) and the
+    rows that remain."""
     price = values.parse_price(F.col("price_text"))
     return _docs(spark, data_dir).agg(
         F.count_if(price == 0).alias("n_zero"),
@@ -258,6 +305,8 @@ def zero_price_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct legal statuses with their record counts, raw and after reducing to the
+    first alternative."""
     docs = _docs(spark, data_dir)
     raw = quality.distinct_values(docs, "legal_text").withColumn("stage", F.lit("raw"))
     prefix_view = docs.select(text.legal_status_prefix(F.col("legal_text")).alias("legal_text"))
@@ -279,14 +328,18 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """A repeatable preview: the first n clean listings in a stated order, with their rank."""
     return quality.preview_rows(clean_listings(spark, data_dir), n, CLEAN_COLUMNS)
 
 
 def describe_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column names and types of the clean listing table, to check the published contract."""
     return quality.describe_schema(clean_listings(spark, data_dir))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data-quality profile of the store at each cleaning stage (emoji rows, non-numeric
+    values, nulls, zero prices, shape)."""
     return quality.quality_report(_docs(spark, data_dir))
 
 
@@ -294,14 +347,19 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def district_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city and district: listings, min/max/mean price, mean area and exact lower
+    median price."""
     return stats.district_price_stats(clean_listings(spark, data_dir))
 
 
 def legal_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city, how clean listings split across legal statuses (counts and shares)."""
     return stats.legal_status_mix(clean_listings(spark, data_dir))
 
 
 def approx_price_per_m2_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city, the approximate median price per square metre of clean listings with a
+    positive area."""
     return stats.approx_price_per_m2_by_city(clean_listings(spark, data_dir))
 
 
@@ -309,26 +367,36 @@ def approx_price_per_m2_by_city(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approx_distinct_codes_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per crawl run, an approximate count (within 5%) of distinct listing codes, for large
+    stores."""
     return history.approx_distinct_codes_per_run(_docs(spark, data_dir))
 
 
 def dedupe_store_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records stored twice within a run collapsed to the earliest stored copy, with the
+    number of copies."""
     return history.dedupe_store_records(_docs(spark, data_dir))
 
 
 def listing_presence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listing code: first and last run, runs present, records and first/last insert
+    time."""
     return history.listing_presence(_docs(spark, data_dir))
 
 
 def price_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listing, the runs whose price differs from the previous stored run's price."""
     return history.price_change_history(_docs(spark, data_dir))
 
 
 def new_and_delisted_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per stored run: listings present, listings seen for the first time, listings gone
+    since the previous run."""
     return history.new_and_delisted_per_run(_docs(spark, data_dir))
 
 
 def crawl_run_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per crawl run: stored records and codes, page fetches, successes and failures."""
     return history.crawl_run_yield(
         crawl_runs(spark, data_dir), _docs(spark, data_dir), crawl_pages(spark, data_dir)
     )
