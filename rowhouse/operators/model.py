@@ -134,11 +134,17 @@ def key_checks(location: DataFrame, listing: DataFrame) -> DataFrame:
 def merge_locations(published: DataFrame, clean_batch: DataFrame) -> DataFrame:
     """Merge a batch's locations into a published location table.
 
-    Locations already published keep their Location_ID; new ones get their content key.
-    Re-merging the same batch changes nothing. Matching is null-safe on the three text
-    columns.
+    Locations already published keep their Location_ID; new ones get their content key,
+    or, if that key is already taken by a different published location (a 60-bit hash
+    collision), a key salted with the attempt number. Re-merging the same batch changes
+    nothing. Matching is null-safe on the three text columns.
     """
     incoming = location_table(clean_batch)
     cond = [published[c].eqNullSafe(incoming[c]) for c in LOCATION_KEY]
     new = incoming.join(published, cond, "left_anti")
-    return published.select(*LOCATION_COLUMNS).unionByName(new.select(*LOCATION_COLUMNS))
+    taken = published.select(F.col("Location_ID").alias("_taken"))
+    clash = F.col("Location_ID") == F.col("_taken")
+    free = new.join(taken, clash, "left_anti").select(*LOCATION_COLUMNS)
+    salted = content_key(*[F.col(c) for c in LOCATION_KEY], F.lit("1"))
+    rekeyed = new.join(taken, clash, "left_semi").select(salted.alias("Location_ID"), *LOCATION_KEY)
+    return published.select(*LOCATION_COLUMNS).unionByName(free).unionByName(rekeyed)

@@ -95,6 +95,17 @@ def test_merge_locations_keeps_keys_and_is_idempotent(spark):
     assert len(ids) == 3
 
 
+def test_merge_locations_rekeys_a_colliding_new_location(spark):
+    later = clean_rows(spark, [("r", "t", "S9", "D9", "C9")])
+    key = model.location_table(later).first()["Location_ID"]
+    # A published location that happens to hold the new location's key.
+    published = spark.createDataFrame([(key, "other", None, None)], "Location_ID bigint, District string, City string, Street_Name string")
+    merged = model.merge_locations(published, later).collect()
+    assert len(merged) == 2
+    assert len({r["Location_ID"] for r in merged}) == 2
+    assert [r["Location_ID"] for r in merged if r["District"] == "other"] == [key]
+
+
 def store_rows(spark, rows):
     base = datetime.datetime(2024, 1, 1)
     out = []
