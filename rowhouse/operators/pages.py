@@ -221,7 +221,7 @@ def scan_pages(pages: DataFrame) -> DataFrame:
 
 def _latest(parsed: DataFrame, payload: Sequence[str]) -> DataFrame:
     chosen = parsed.groupBy("run_id", "url").agg(
-        F.max_by(F.struct("page_id", *payload), F.struct("fetched_at", "page_id")).alias("_p")
+        F.max_by(F.struct("page_id", "fetched_at", *payload), F.struct("fetched_at", "page_id")).alias("_p")
     )
     return chosen.select("run_id", "url", "_p.*")
 
@@ -359,6 +359,7 @@ def detail_fields(details: DataFrame) -> DataFrame:
         "run_id",
         "url",
         "page_id",
+        "fetched_at",
         *[text.strip_layout(F.col(k), tabs=False).alias(k) for k in ATTRIBUTE_LABELS],
         *[text.strip_layout(F.col(k)).alias(k) for k in METADATA_LABELS],
         text.street_name(address).alias("street"),
@@ -366,13 +367,14 @@ def detail_fields(details: DataFrame) -> DataFrame:
     )
 
 
-def join_card_detail(deduped: DataFrame, details: DataFrame) -> DataFrame:
+def join_card_detail(deduped: DataFrame, details: DataFrame, with_fetch_time: bool = False) -> DataFrame:
     """Raw listing records: each deduplicated card with its detail page's fields.
 
     ``deduped`` carries the card fields (see ``dedupe_links(carry=...)``). Both sides
     are unique on (run_id, canonical_url) before the join, so the join is one-to-one
     and free of skew; a card whose detail page was never fetched with status 200 gives
     no row. When several chosen pages share a canonical URL, the greatest page_id wins.
+    ``with_fetch_time`` keeps the detail page's fetch time after run_id.
     """
     keyed = details.withColumn("canonical_url", canonical_url(F.col("url")))
     payload = [c for c in keyed.columns if c not in ("run_id", "canonical_url")]
@@ -382,6 +384,7 @@ def join_card_detail(deduped: DataFrame, details: DataFrame) -> DataFrame:
     joined = deduped.join(one, ["run_id", "canonical_url"])
     return joined.select(
         "run_id",
+        *(["fetched_at"] if with_fetch_time else []),
         "listing_code",
         "title",
         "street",

@@ -2,8 +2,12 @@
 extraction, link handling and the card/detail join that yields raw listing records."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowhouse.operators import pages as P
+from rowhouse.schema import RAW_FIELDS, STORE_COLUMNS
+from rowhouse.session import job_dir
+from rowhouse.sinks.files import append_documents
 from rowhouse.sources.tables import crawl_pages, crawl_runs
 
 CARD_FIELDS = ["title", "district", "city", "area_text", "price_text"]
@@ -101,3 +105,28 @@ def seed_urls(spark: SparkSession, data_dir: str, first: int = 1, last: int = 44
 def page_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and page kind: fetches, distinct URLs, outcomes and re-fetched URLs."""
     return P.page_fetch_health(_pages(spark, data_dir))
+
+
+def store_ids(records: DataFrame) -> DataFrame:
+    """Store bookkeeping for rebuilt records: inserted_at is the detail page's fetch time,
+    and doc_id is 24 hex digits like a document-store id, the insert second followed by
+    16 hex digits of a hash of (run, detail URL), so re-storing a run gives the same ids.
+    """
+    second = F.lpad(F.lower(F.hex(F.unix_seconds("fetched_at"))), 8, "0")
+    suffix = F.substring(F.md5(F.concat_ws("|", F.col("run_id").cast("string"), F.col("detail_url"))), 1, 16)
+    return records.select(
+        F.concat(second, suffix).alias("doc_id"),
+        "run_id",
+        F.col("fetched_at").alias("inserted_at"),
+        *RAW_FIELDS,
+    )
+
+
+def store_crawled_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the raw records of the archived crawl runs from their pages and append them
+    to a document store (no key, as the crawler stores them); returns what the store holds."""
+    deduped = P.dedupe_links(P.kept_cards(_cards(spark, data_dir)), carry=CARD_FIELDS)
+    records = P.join_card_detail(deduped, _details(spark, data_dir), with_fetch_time=True)
+    store = f"{job_dir(spark, 'crawled-records')}/store"
+    append_documents(store_ids(records), store)
+    return spark.read.parquet(store).select(*STORE_COLUMNS)

@@ -86,3 +86,17 @@ def test_join_card_detail_keys_unique(spark, small_dir):
     assert df.count() == df.select("run_id", "detail_url").distinct().count()
     dedup = crawl.dedupe_links(spark, small_dir)
     assert dedup.count() == dedup.select("run_id", "canonical_url").distinct().count()
+
+
+def test_store_crawled_records_round_trip(spark, small_dir):
+    stored = crawl.store_crawled_records(spark, small_dir)
+    records = crawl.join_card_detail(spark, small_dir)
+    from rowhouse.schema import RAW_FIELDS, STORE_SCHEMA
+
+    assert stored.schema == STORE_SCHEMA
+    assert sorted(stored.select("run_id", *RAW_FIELDS).collect()) == sorted(records.select("run_id", *RAW_FIELDS).collect())
+    rows = stored.collect()
+    assert len({r["doc_id"] for r in rows}) == len(rows)
+    for r in rows:
+        assert len(r["doc_id"]) == 24 and int(r["doc_id"], 16) >= 0
+        assert int(r["doc_id"][:8], 16) == int(r["inserted_at"].replace(tzinfo=__import__("datetime").timezone.utc).timestamp())
