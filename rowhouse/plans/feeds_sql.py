@@ -22,7 +22,7 @@ UNION ALL SELECT 'listing', true, CAST(count(*) AS BIGINT), NULL FROM ({LISTING_
 """
 
 SCAN_DOCUMENTS_SQL = """
-SELECT doc_id, run_id, inserted_at, listing_code, title, street, district, city, area_text, price_text,
+SELECT doc_id, run_id, timezone('UTC', inserted_at) AS inserted_at, listing_code, title, street, district, city, area_text, price_text,
        legal_text, bedrooms_text, bathrooms_text, posted_text, description, detail_url
 FROM listing_docs
 """
@@ -33,7 +33,7 @@ _KEPT = """(SELECT * FROM listing_docs WHERE listing_code IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY listing_code ORDER BY inserted_at DESC, doc_id DESC) = 1)"""
 
 LATEST_LISTING_SNAPSHOT_SQL = f"""
-SELECT Property_ID, run_id, inserted_at, Title, Street_Name, District, City, Area, Price, Legal_Status,
+SELECT Property_ID, run_id, timezone('UTC', inserted_at) AS inserted_at, Title, Street_Name, District, City, Area, Price, Legal_Status,
        Bedrooms, Bathrooms, Posted_Date, Description
 FROM ({filled_sql(_KEPT, keep="run_id, inserted_at, ")})
 """

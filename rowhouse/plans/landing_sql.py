@@ -10,7 +10,7 @@ _CODE = f"(CASE WHEN {_VALID} THEN json_extract_string(payload, '$.\"Mã_tin\"')
 _CODE_TYPE = f"(CASE WHEN {_VALID} THEN json_type(payload, '$.\"Mã_tin\"') END)"
 
 ROUTE_REJECTS_SQL = f"""
-SELECT file_name, line_no, arrived_at, reason IS NULL AS accepted, reason FROM (
+SELECT file_name, line_no, timezone('UTC', arrived_at) AS arrived_at, reason IS NULL AS accepted, reason FROM (
   SELECT file_name, line_no, arrived_at,
     CASE WHEN payload IS NULL OR regexp_full_match(payload, '{WS}*') THEN 'empty'
          WHEN NOT coalesce({_OBJECT}, false) THEN 'not_json_object'
@@ -19,7 +19,7 @@ SELECT file_name, line_no, arrived_at, reason IS NULL AS accepted, reason FROM (
 """
 
 LANDING_LATE_FILES_SQL = f"""
-SELECT f.file_name, f.run_id, r.ended_at, f.first_arrived_at,
+SELECT f.file_name, f.run_id, timezone('UTC', r.ended_at) AS ended_at, timezone('UTC', f.first_arrived_at) AS first_arrived_at,
        (epoch_us(f.first_arrived_at) - epoch_us(r.ended_at)) / 3600000000.0 AS hours_late
 FROM (SELECT file_name, min(arrived_at) AS first_arrived_at, {_RUN} AS run_id FROM landing_records GROUP BY file_name) f
 JOIN crawl_runs r ON r.run_id = f.run_id
@@ -49,7 +49,7 @@ def _field(key: str) -> str:
 
 
 STREAM_INGEST_LISTINGS_SQL = f"""
-SELECT file_name, line_no, first_arrived_at,
+SELECT file_name, line_no, timezone('UTC', first_arrived_at) AS first_arrived_at,
        {", ".join(f"{_field(k)} AS {raw}" for k, raw in zip(FEED_KEYS, RAW_FIELDS))}
 FROM (SELECT file_name, line_no, min(arrived_at) AS first_arrived_at, arg_min(payload, arrived_at) AS payload
       FROM landing_records
@@ -69,5 +69,5 @@ counts AS (
          CAST(count(*) FILTER (WHERE reason IS NOT NULL) AS BIGINT) AS n_rejected
   FROM first GROUP BY ALL),
 arrivals AS (SELECT {_RUN} AS run_id, max(arrived_at) AS last_arrived_at FROM landing_records GROUP BY ALL)
-SELECT c.run_id, n_lines, n_accepted, n_rejected, last_arrived_at FROM counts c JOIN arrivals a USING (run_id)
+SELECT c.run_id, n_lines, n_accepted, n_rejected, timezone('UTC', last_arrived_at) AS last_arrived_at FROM counts c JOIN arrivals a USING (run_id)
 """

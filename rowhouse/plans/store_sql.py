@@ -336,7 +336,7 @@ GROUP BY run_id, listing_code, title, street, district, city, area_text, price_t
 LISTING_PRESENCE_SQL = """
 SELECT listing_code, min(run_id) AS first_run_id, max(run_id) AS last_run_id,
        CAST(count(DISTINCT run_id) AS BIGINT) AS n_runs, CAST(count(*) AS BIGINT) AS n_records,
-       min(inserted_at) AS first_inserted_at, max(inserted_at) AS last_inserted_at
+       timezone('UTC', min(inserted_at)) AS first_inserted_at, timezone('UTC', max(inserted_at)) AS last_inserted_at
 FROM listing_docs WHERE listing_code IS NOT NULL GROUP BY listing_code
 """
 
