@@ -56,6 +56,8 @@ def parse_feed_files(files: DataFrame) -> DataFrame:
 
 
 def csv_read_options() -> dict[str, str]:
+    """Reader options matching ``write_csv_feed``: header, RFC 4180 quotes, records that
+    span lines, spaces kept, and only unquoted empty fields read as null."""
     return {
         "header": "true",
         "multiLine": "true",
@@ -65,7 +67,8 @@ def csv_read_options() -> dict[str, str]:
         "nullValue": NULL_SENTINEL,
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
-        "enforceSchema": "false",
+        # Columns are taken by position from the given schema, whatever the header says.
+        "enforceSchema": "true",
     }
 
 
@@ -73,7 +76,7 @@ def read_feed(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read a CSV feed folder; columns are mapped to ``schema`` (default: the 13 raw
     fields) by position, so the feed's own header names do not matter."""
     schema = schema or RAW_SCHEMA
-    return spark.read.options(**csv_read_options()).option("enforceSchema", "true").schema(schema).csv(path)
+    return spark.read.options(**csv_read_options()).schema(schema).csv(path)
 
 
 def read_json_feed(spark: SparkSession, path: str, schema=None) -> DataFrame:
