@@ -4,8 +4,6 @@ All of them are built from ``pyspark.sql.functions`` so they stay inside whole-s
 code generation; null input gives null output unless stated otherwise.
 """
 
-import unicodedata
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,24 +20,29 @@ WS_CLASS = (
 # symbols and dingbats U+2600-27BF.
 EMOJI_CLASS = r"[\x{1F1E0}-\x{1F1FF}\x{1F300}-\x{1F64F}\x{1F680}-\x{1F6FF}\x{2600}-\x{27BF}]"
 
-# Base vowels of Vietnamese and the five tone marks (grave, acute, hook above, tilde,
-# dot below). Together with the unmarked form they give the six tones of each vowel.
-VI_VOWELS = "a ă â e ê i o ô ơ u ư y".split()
-VI_TONE_MARKS = ["", "\u0300", "\u0301", "\u0309", "\u0303", "\u0323"]
+# The precomposed (NFC) Vietnamese letters that are not plain ASCII, lower case: each
+# vowel a ă â e ê i o ô ơ u ư y under the tones level, grave, acute, hook above, tilde and
+# dot below (the unmarked a e i o u y are ASCII and left out), then đ.
+VIETNAMESE_LOWER = (
+    "à á ả ã ạ "
+    "ă ằ ắ ẳ ẵ ặ "
+    "â ầ ấ ẩ ẫ ậ "
+    "è é ẻ ẽ ẹ "
+    "ê ề ế ể ễ ệ "
+    "ì í ỉ ĩ ị "
+    "ò ó ỏ õ ọ "
+    "ô ồ ố ổ ỗ ộ "
+    "ơ ờ ớ ở ỡ ợ "
+    "ù ú ủ ũ ụ "
+    "ư ừ ứ ử ữ ự "
+    "ỳ ý ỷ ỹ ỵ "
+    "đ"
+).replace(" ", "")
 
 
 def vietnamese_letters() -> str:
-    """The 134 precomposed (NFC) Vietnamese letters that are not plain ASCII.
-
-    Each vowel under each tone, plus đ, in lower and upper case.
-    """
-    letters = []
-    for vowel in VI_VOWELS:
-        for mark in VI_TONE_MARKS:
-            letters.append(unicodedata.normalize("NFC", vowel + mark))
-    letters.append("đ")
-    both_cases = letters + [c.upper() for c in letters]
-    return "".join(c for c in both_cases if not c.isascii())
+    """The 134 precomposed Vietnamese letters that are not plain ASCII, both cases."""
+    return VIETNAMESE_LOWER + VIETNAMESE_LOWER.upper()
 
 
 def code_point_ranges(chars: str) -> str:

@@ -105,11 +105,17 @@ def test_wider_letters_keep_decomposed_accents(spark):
 
 
 def test_vietnamese_letters():
+    import unicodedata
+
+    # Each vowel under the six tones (level, grave, acute, hook above, tilde, dot below),
+    # plus đ, in both cases, composed; the plain ASCII vowels are not part of the set.
+    tones = ["", "\u0300", "\u0301", "\u0309", "\u0303", "\u0323"]
+    lower = [unicodedata.normalize("NFC", v + t) for v in "a ă â e ê i o ô ơ u ư y".split() for t in tones] + ["đ"]
+    rule = {c for c in lower + [c.upper() for c in lower] if not c.isascii()}
     letters = text.vietnamese_letters()
     assert len(letters) == 134 == len(set(letters))
-    assert all(not c.isascii() for c in letters)
-    for c in "ăâđêôơưĂÂĐÊÔƠƯáàảãạấầẩẫậÝỲỶỸỴ":
-        assert c in letters
+    assert set(letters) == rule
+    assert all(len(unicodedata.normalize("NFC", c)) == 1 for c in letters)
 
 
 def test_whitespace_helpers(spark):
