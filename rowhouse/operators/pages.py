@@ -11,6 +11,7 @@ Selectors and labels are parameters with the site's defaults.
 """
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from urllib.parse import urljoin
 
 import pandas as pd
@@ -32,6 +33,35 @@ SITE_DOMAINS = ("nhaban.example",)
 ATTRIBUTE_LABELS = {"legal_text": "Pháp lý", "bedrooms_text": "Số phòng ngủ", "bathrooms_text": "Số toilet"}
 METADATA_LABELS = {"posted_text": "Ngày đăng", "listing_code": "Mã tin"}
 
+
+@dataclass(frozen=True)
+class PageLayout:
+    """Where the site puts each value: element classes and ids of its pages."""
+
+    # Index pages: card element class, and inside a card the title holder (an h3 within
+    # it), location, area list and first area item, and price.
+    card: str = "card-cm"
+    card_content: str = "card-content"
+    location: str = "description"
+    area_list: str = "description-tag"
+    area_item: str = "description-item"
+    price: str = "price"
+    # Detail pages: labelled lines (col > line > line-label / line-text), label/value
+    # blocks (col > label / value), the address line (footer inside an element with
+    # both address classes) and the description element's id.
+    column: str = "col"
+    line: str = "line"
+    line_label: str = "line-label"
+    line_text: str = "line-text"
+    block_label: str = "label"
+    block_value: str = "value"
+    address_classes: tuple = ("slide-description", "col-md-12")
+    address_line: str = "footer"
+    description_id: str = "more1"
+
+
+SITE_LAYOUT = PageLayout()
+
 CARD_SCHEMA = (
     "array<struct<href:string,detail_url:string,title:string,location:string,"
     "area:string,price:string>>"
@@ -51,27 +81,27 @@ def _text_of(node: Node | None) -> str | None:
     return None if node is None else node.first_text()
 
 
-def card_values(card: Node, page_base: str | None) -> dict:
+def card_values(card: Node, page_base: str | None, layout: PageLayout = SITE_LAYOUT) -> dict:
     """Raw first-text values of one card and its resolved link."""
     inside = list(card.iter())
     title = _first(
         n
         for n in inside
         if n.tag == "h3"
-        and any(a.tag == "div" and a.has_class("card-content") for a in _ancestors_within(n, card))
+        and any(a.tag == "div" and a.has_class(layout.card_content) for a in _ancestors_within(n, card))
     )
-    location = _first(n for n in inside if n.tag == "div" and n.has_class("description"))
+    location = _first(n for n in inside if n.tag == "div" and n.has_class(layout.location))
     area = _first(
         n
         for n in inside
         if n.tag == "div"
-        and n.has_class("description-item")
+        and n.has_class(layout.area_item)
         and n.parent is not None
         and n.parent.tag == "div"
-        and n.parent.has_class("description-tag")
+        and n.parent.has_class(layout.area_list)
         and _first(s for s in n.parent.elements() if s.tag == "div") is n
     )
-    price = _first(n for n in inside if n.tag == "div" and n.has_class("price"))
+    price = _first(n for n in inside if n.tag == "div" and n.has_class(layout.price))
     href = card.attrs.get("href")
     detail_url = urljoin(page_base, href) if href and page_base else None
     return {
@@ -91,91 +121,93 @@ def _ancestors_within(node: Node, top: Node):
             return
 
 
-def index_page_values(html: str, page_url: str) -> list[dict]:
+def index_page_values(html: str, page_url: str, layout: PageLayout = SITE_LAYOUT) -> list[dict]:
     """Cards of an index page in document order, links resolved against the page
     (or its ``<base href>``)."""
     root = parse(html)
     base = _first(n for n in root.iter() if n.tag == "base" and "href" in n.attrs)
     page_base = urljoin(page_url, base.attrs["href"]) if base is not None else page_url
-    cards = [n for n in root.iter() if n.tag == "a" and n.has_class("card-cm")]
-    return [card_values(c, page_base) for c in cards]
+    cards = [n for n in root.iter() if n.tag == "a" and n.has_class(layout.card)]
+    return [card_values(c, page_base, layout) for c in cards]
 
 
-def _line_value(elements: list[Node], label: str) -> str | None:
+def _line_value(elements: list[Node], label: str, layout: PageLayout) -> str | None:
     for node in elements:
-        if not (node.tag == "div" and node.class_is("line-label") and label in node.full_text()):
+        if not (node.tag == "div" and node.class_is(layout.line_label) and label in node.full_text()):
             continue
         anc = list(node.ancestors())
-        line_idx = next((i for i, a in enumerate(anc) if a.tag == "div" and a.class_is("line")), None)
+        line_idx = next((i for i, a in enumerate(anc) if a.tag == "div" and a.class_is(layout.line)), None)
         if line_idx is None:
             continue
-        if not any(a.tag == "div" and a.class_is("col") for a in anc[line_idx + 1 :]):
+        if not any(a.tag == "div" and a.class_is(layout.column) for a in anc[line_idx + 1 :]):
             continue
         siblings = node.parent.elements()
         after = siblings[siblings.index(node) + 1 :]
-        target = _first(s for s in after if s.tag == "div" and s.class_is("line-text"))
+        target = _first(s for s in after if s.tag == "div" and s.class_is(layout.line_text))
         if target is not None:
             return target.first_text()
     return None
 
 
-def _block_value(cols: list[Node], label: str) -> str | None:
+def _block_value(cols: list[Node], label: str, layout: PageLayout) -> str | None:
     for col in cols:
         kids = col.elements()
         if any(
-            k.tag == "div" and k.class_is("label") and label in (k.first_text() or "") for k in kids
+            k.tag == "div" and k.class_is(layout.block_label) and label in (k.first_text() or "")
+            for k in kids
         ):
-            value = _first(k for k in kids if k.tag == "div" and k.class_is("value"))
+            value = _first(k for k in kids if k.tag == "div" and k.class_is(layout.block_value))
             return _text_of(value)
     return None
 
 
-def detail_page_values(html: str, attribute_labels: dict, metadata_labels: dict) -> dict:
+def detail_page_values(
+    html: str, attribute_labels: dict, metadata_labels: dict, layout: PageLayout = SITE_LAYOUT
+) -> dict:
     """Raw first-text values of a detail page: labelled lines, label/value blocks,
     address line and description (one walk over the page's elements)."""
     elements = list(parse(html).iter())
     divs = [n for n in elements if n.tag == "div"]
-    labels = [n for n in divs if n.class_is("line-label")]
-    cols = [n for n in divs if n.class_is("col")]
-    out = {k: _line_value(labels, label) for k, label in attribute_labels.items()}
-    out.update({k: _block_value(cols, label) for k, label in metadata_labels.items()})
+    labels = [n for n in divs if n.class_is(layout.line_label)]
+    cols = [n for n in divs if n.class_is(layout.column)]
+    out = {k: _line_value(labels, label, layout) for k, label in attribute_labels.items()}
+    out.update({k: _block_value(cols, label, layout) for k, label in metadata_labels.items()})
     holder = _first(
         n
         for n in divs
-        if n.has_class("footer")
-        and any(
-            a.tag == "div" and a.has_class("slide-description") and a.has_class("col-md-12")
-            for a in n.ancestors()
-        )
+        if n.has_class(layout.address_line)
+        and any(a.tag == "div" and all(a.has_class(c) for c in layout.address_classes) for a in n.ancestors())
     )
     out["address"] = _text_of(holder)
-    out["description"] = _text_of(_first(n for n in elements if n.attrs.get("id") == "more1"))
+    out["description"] = _text_of(_first(n for n in elements if n.attrs.get("id") == layout.description_id))
     return out
 
 
-def _parse_index_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        keep = pdf["html"].notna()
-        pdf = pdf[keep]
-        cards = [index_page_values(h, u) for h, u in zip(pdf["html"], pdf["url"])]
-        yield pd.DataFrame(
-            {
-                "page_id": pdf["page_id"].values,
-                "run_id": pdf["run_id"].values,
-                "url": pdf["url"].values,
-                "fetched_at": pdf["fetched_at"].values,
-                "cards": cards,
-            }
-        )
+def _index_parser(layout: PageLayout):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            pdf = pdf[pdf["html"].notna()]
+            cards = [index_page_values(h, u, layout) for h, u in zip(pdf["html"], pdf["url"])]
+            yield pd.DataFrame(
+                {
+                    "page_id": pdf["page_id"].values,
+                    "run_id": pdf["run_id"].values,
+                    "url": pdf["url"].values,
+                    "fetched_at": pdf["fetched_at"].values,
+                    "cards": cards,
+                }
+            )
+
+    return run
 
 
-def _detail_parser(attribute_labels: dict, metadata_labels: dict):
+def _detail_parser(attribute_labels: dict, metadata_labels: dict, layout: PageLayout):
     keys = [*attribute_labels, *metadata_labels, "address", "description"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             pdf = pdf[pdf["html"].notna()]
-            vals = [detail_page_values(h, attribute_labels, metadata_labels) for h in pdf["html"]]
+            vals = [detail_page_values(h, attribute_labels, metadata_labels, layout) for h in pdf["html"]]
             out = pd.DataFrame(
                 {
                     "page_id": pdf["page_id"].values,
@@ -226,11 +258,11 @@ def _latest(parsed: DataFrame, payload: Sequence[str]) -> DataFrame:
     return chosen.select("run_id", "url", "_p.*")
 
 
-def parsed_index_pages(pages: DataFrame) -> DataFrame:
+def parsed_index_pages(pages: DataFrame, layout: PageLayout = SITE_LAYOUT) -> DataFrame:
     """Chosen index pages with their raw card values: (run_id, url, page_id, cards)."""
     index = ok_pages(pages).where(F.col("kind") == "index")
     parsed = spread(index.select("page_id", "run_id", "url", "fetched_at", "html")).mapInPandas(
-        _parse_index_batches, INDEX_PARSE_SCHEMA
+        _index_parser(layout), INDEX_PARSE_SCHEMA
     )
     return _latest(parsed, ["cards"])
 
@@ -239,6 +271,7 @@ def parsed_detail_pages(
     pages: DataFrame,
     attribute_labels: dict = ATTRIBUTE_LABELS,
     metadata_labels: dict = METADATA_LABELS,
+    layout: PageLayout = SITE_LAYOUT,
 ) -> DataFrame:
     """Chosen detail pages with raw values: (run_id, url, page_id, <labels>, address,
     description)."""
@@ -249,7 +282,7 @@ def parsed_detail_pages(
         + ", address string, description string"
     )
     parsed = spread(detail.select("page_id", "run_id", "url", "fetched_at", "html")).mapInPandas(
-        _detail_parser(attribute_labels, metadata_labels), schema
+        _detail_parser(attribute_labels, metadata_labels, layout), schema
     )
     keys = [*attribute_labels, *metadata_labels, "address", "description"]
     return _latest(parsed, keys)
