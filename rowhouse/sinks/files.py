@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from rowhouse.schema import FEED_KEYS, RAW_FIELDS
 
 
-def append_documents(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Append records to a document store folder. No key, merge or overwrite: loading the
-    same records twice stores them twice."""
-    df.write.mode("append").format(fmt).save(path)
+def append_documents(df: DataFrame, path: str | None, fmt: str = "parquet", options: dict | None = None) -> None:
+    """Append records to a document store. No key, merge or overwrite: loading the same
+    records twice stores them twice. ``fmt`` and ``options`` select any Spark data source
+    (a folder format, or a document database connector configured by the caller)."""
+    writer = df.write.mode("append").format(fmt).options(**(options or {}))
+    writer.save(path) if path else writer.save()
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=()) -> None:

@@ -47,6 +47,17 @@ def test_feed_files_parse_like_the_writer(spark, tmp_path):
     assert sorted(parsed.select(*RAW_FIELDS).collect(), key=repr) == sorted(df.collect(), key=repr)
 
 
+def test_collection_reader_and_json_store(spark, tmp_path):
+    from rowhouse.sources.documents import read_collection
+
+    df = spark.createDataFrame([("d1", 1, None) + (None,) * 13], "doc_id string, run_id bigint, inserted_at timestamp, " + ", ".join(f"{c} string" for c in RAW_FIELDS))
+    store = str(tmp_path / "json_store")
+    files.append_documents(df, store, fmt="json", options={"ignoreNullFields": "false"})
+    files.append_documents(df, store, fmt="json", options={"ignoreNullFields": "false"})
+    back = read_collection(spark, "json", path=store)
+    assert back.columns == STORE_COLUMNS and back.count() == 2
+
+
 def test_append_duplicates_records(spark, tmp_path):
     df = spark.createDataFrame([("d1", 1, None) + (None,) * 13], "doc_id string, run_id bigint, inserted_at timestamp, " + ", ".join(f"{c} string" for c in RAW_FIELDS))
     store = str(tmp_path / "store")
