@@ -15,7 +15,10 @@ def append_documents(df: DataFrame, path: str | None, fmt: str = "parquet", opti
     records twice stores them twice. ``fmt`` and ``options`` select any Spark data source
     (a folder format, or a document database connector configured by the caller)."""
     writer = df.write.mode("append").format(fmt).options(**(options or {}))
-    writer.save(path) if path else writer.save()
+    if path:
+        writer.save(path)
+    else:
+        writer.save()
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=()) -> None:
