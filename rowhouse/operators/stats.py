@@ -86,3 +86,47 @@ def price_trend_by_city(typed_with_run: DataFrame) -> DataFrame:
     return out.select(
         *keys, "n_records", "n_listings", F.col("median_price").cast("bigint"), "median_price_per_m2"
     )
+
+
+def price_per_m2_outliers(typed_with_run: DataFrame, k: float = 5.0) -> DataFrame:
+    """Listings whose price per m² is far from their run and city: more than ``k``
+    median absolute deviations from the median.
+
+    Uses priced records with a stored area (no imputed areas). Per (run_id, City) the
+    exact lower median m of price per m² and the lower median of |value - m| (MAD) are
+    computed with the histogram median; groups whose MAD is 0 flag nothing. The group
+    statistics are one row per group, so joining them back needs no shuffle of the
+    listings when the planner broadcasts them.
+    """
+    keys = ["run_id", "City"]
+    priced = typed_with_run.where((F.col("Price") != 0) & (F.col("Area") > 0)).select(
+        *keys,
+        "Property_ID",
+        "Price",
+        "Area",
+        (F.col("Price").cast("double") / F.col("Area").cast("double")).alias("price_per_m2"),
+    )
+    med = lower_median(priced, "price_per_m2", keys, "median_price_per_m2")
+    with_med = _join_on_groups(priced, med, keys)
+    dev = with_med.select(*keys, F.abs(F.col("price_per_m2") - F.col("median_price_per_m2")).alias("_dev"))
+    mad = lower_median(dev, "_dev", keys, "mad")
+    scored = _join_on_groups(with_med, mad, keys)
+    distance = F.abs(F.col("price_per_m2") - F.col("median_price_per_m2"))
+    flagged = scored.where((F.col("mad") > 0) & (distance > F.lit(k) * F.col("mad")))
+    return flagged.select(
+        *keys,
+        "Property_ID",
+        "Price",
+        "Area",
+        "price_per_m2",
+        "median_price_per_m2",
+        "mad",
+        (distance / F.col("mad")).alias("score"),
+    )
+
+
+def _join_on_groups(rows: DataFrame, stats: DataFrame, keys: list[str]) -> DataFrame:
+    renamed = stats.select(*[F.col(k).alias(f"_g_{k}") for k in keys], *[c for c in stats.columns if c not in keys])
+    cond = [F.col(k).eqNullSafe(F.col(f"_g_{k}")) for k in keys]
+    joined = rows.join(renamed, cond, "inner")
+    return joined.drop(*[f"_g_{k}" for k in keys])

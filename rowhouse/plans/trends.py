@@ -16,3 +16,10 @@ def price_trend_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listing code: how long and how continuously it has been listed."""
     return history.listing_lifetime(listing_docs(spark, data_dir))
+
+
+def price_per_m2_outliers(spark: SparkSession, data_dir: str, k: float = 5.0) -> DataFrame:
+    """Listings whose price per m² lies more than ``k`` median absolute deviations from
+    the median of their run and city, for review before publishing."""
+    typed = cleaning.typed_listings(listing_docs(spark, data_dir), keep=["run_id"], clean_text=False)
+    return stats.price_per_m2_outliers(typed, k)

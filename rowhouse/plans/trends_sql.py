@@ -21,3 +21,16 @@ SELECT listing_code, min(p.run_id) AS first_run_id, max(p.run_id) AS last_run_id
        (epoch_us(max(l)) - epoch_us(min(f))) / 86400000000.0 AS days_listed
 FROM pairs p JOIN runs USING (run_id) GROUP BY listing_code
 """
+
+PRICE_PER_M2_OUTLIERS_SQL = f"""
+WITH p AS (
+  SELECT run_id, City, Property_ID, Price, Area, CAST(Price AS DOUBLE) / CAST(Area AS DOUBLE) AS price_per_m2
+  FROM ({typed_sql(keep="run_id, ")}) WHERE Price <> 0 AND Area > 0),
+m AS (SELECT run_id, City, quantile_disc(price_per_m2, 0.5) AS median_price_per_m2 FROM p GROUP BY ALL),
+d AS (SELECT p.*, m.median_price_per_m2 FROM p JOIN m ON p.run_id = m.run_id AND p.City IS NOT DISTINCT FROM m.City),
+mad AS (SELECT run_id, City, quantile_disc(abs(price_per_m2 - median_price_per_m2), 0.5) AS mad FROM d GROUP BY ALL)
+SELECT d.run_id, d.City, Property_ID, Price, Area, price_per_m2, median_price_per_m2, mad,
+       abs(price_per_m2 - median_price_per_m2) / mad AS score
+FROM d JOIN mad ON d.run_id = mad.run_id AND d.City IS NOT DISTINCT FROM mad.City
+WHERE mad > 0 AND abs(price_per_m2 - median_price_per_m2) > 5.0 * mad
+"""

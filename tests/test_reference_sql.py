@@ -65,6 +65,7 @@ PAIRS = {
     "latest_listing_snapshot": (snapshot.latest_listing_snapshot, feeds_sql.LATEST_LISTING_SNAPSHOT_SQL),
     "price_trend_by_city": (trends.price_trend_by_city, trends_sql.PRICE_TREND_BY_CITY_SQL),
     "listing_lifetime": (trends.listing_lifetime, trends_sql.LISTING_LIFETIME_SQL),
+    "price_per_m2_outliers": (trends.price_per_m2_outliers, trends_sql.PRICE_PER_M2_OUTLIERS_SQL),
 }
 
 
@@ -92,6 +93,7 @@ def test_matches_reference_sql(spark, small_dir, name):
         "district_price_stats",
         "price_trend_by_city",
         "listing_lifetime",
+        "price_per_m2_outliers",
     ],
 )
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
