@@ -210,3 +210,24 @@ def listing_lifetime(docs: DataFrame) -> DataFrame:
         (F.col("last_run_id") == latest.select("_latest").scalar()).alias("still_listed"),
         ((F.unix_micros("_last") - F.unix_micros("_first")) / 8.64e10).alias("days_listed"),
     )
+
+
+POSTING_KEY = ["Title", "Street_Name", "District", "City", "Area"]
+
+
+def reposted_listings(typed_with_run: DataFrame) -> DataFrame:
+    """Postings stored under more than one listing code in the same run.
+
+    A posting is (run_id, cleaned Title, Street_Name, District, City, stored Area), nulls
+    equal. Returns one row per (posting, listing code) with the posting's number of
+    distinct codes, never pairs of codes. Codes are counted per posting with partial
+    aggregation, and the per-posting counts (one row per posting) are joined back.
+    """
+    keys = ["run_id", *POSTING_KEY]
+    coded = typed_with_run.where(F.col("Property_ID").isNotNull())
+    per_code = coded.groupBy(*keys, "Property_ID").agg(F.count(F.lit(1)).alias("n_records"))
+    per_posting = per_code.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_codes")).where(F.col("n_codes") > 1)
+    renamed = per_posting.select(*[F.col(k).alias(f"_p_{k}") for k in keys], "n_codes")
+    cond = [F.col(k).eqNullSafe(F.col(f"_p_{k}")) for k in keys]
+    joined = per_code.join(renamed, cond, "inner")
+    return joined.select(*keys, "Property_ID", "n_records", "n_codes")

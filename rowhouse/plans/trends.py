@@ -23,3 +23,10 @@ def price_per_m2_outliers(spark: SparkSession, data_dir: str, k: float = 5.0) ->
     the median of their run and city, for review before publishing."""
     typed = cleaning.typed_listings(listing_docs(spark, data_dir), keep=["run_id"], clean_text=False)
     return stats.price_per_m2_outliers(typed, k)
+
+
+def reposted_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Postings (same cleaned title, street, district, city and stored area in one run)
+    that appear under more than one listing code, one row per posting and code."""
+    typed = cleaning.typed_listings(listing_docs(spark, data_dir), keep=["run_id"])
+    return history.reposted_listings(typed)

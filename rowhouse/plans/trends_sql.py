@@ -34,3 +34,15 @@ SELECT d.run_id, d.City, Property_ID, Price, Area, price_per_m2, median_price_pe
 FROM d JOIN mad ON d.run_id = mad.run_id AND d.City IS NOT DISTINCT FROM mad.City
 WHERE mad > 0 AND abs(price_per_m2 - median_price_per_m2) > 5.0 * mad
 """
+
+REPOSTED_LISTINGS_SQL = f"""
+WITH t AS (SELECT * FROM ({typed_sql(keep="run_id, ")}) WHERE Property_ID IS NOT NULL),
+c AS (SELECT run_id, Title, Street_Name, District, City, Area, Property_ID, CAST(count(*) AS BIGINT) AS n_records
+      FROM t GROUP BY ALL),
+g AS (SELECT run_id, Title, Street_Name, District, City, Area, CAST(count(*) AS BIGINT) AS n_codes
+      FROM c GROUP BY ALL HAVING count(*) > 1)
+SELECT c.run_id, c.Title, c.Street_Name, c.District, c.City, c.Area, c.Property_ID, c.n_records, g.n_codes
+FROM c JOIN g ON c.run_id = g.run_id AND c.Title IS NOT DISTINCT FROM g.Title
+  AND c.Street_Name IS NOT DISTINCT FROM g.Street_Name AND c.District IS NOT DISTINCT FROM g.District
+  AND c.City IS NOT DISTINCT FROM g.City AND c.Area IS NOT DISTINCT FROM g.Area
+"""

@@ -158,3 +158,20 @@ def test_lower_median_on_boundaries_and_doubles(spark):
     assert got == {g: brute_lower_median(vs) for g, vs in groups.items()}
     whole = medians.global_lower_median(df, "v").first()["median"]
     assert whole == brute_lower_median([v for _, v in rows])
+
+
+def test_reposted_listings_on_built_rows(spark):
+    schema = "run_id bigint, Property_ID string, Title string, Street_Name string, District string, City string, Area float"
+    rows = [
+        (1, "a", "Nhà", "S", None, "C", 50.0),
+        (1, "a", "Nhà", "S", None, "C", 50.0),
+        (1, "b", "Nhà", "S", None, "C", 50.0),
+        (1, "c", "Nhà", "S", None, "C", 51.0),
+        (2, "d", "Nhà", "S", None, "C", 50.0),
+        (1, None, "Nhà", "S", None, "C", 50.0),
+    ]
+    got = sorted(
+        (r["run_id"], r["Property_ID"], r["n_records"], r["n_codes"])
+        for r in history.reposted_listings(spark.createDataFrame(rows, schema)).collect()
+    )
+    assert got == [(1, "a", 2, 2), (1, "b", 1, 2)]

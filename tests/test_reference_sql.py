@@ -66,6 +66,7 @@ PAIRS = {
     "price_trend_by_city": (trends.price_trend_by_city, trends_sql.PRICE_TREND_BY_CITY_SQL),
     "listing_lifetime": (trends.listing_lifetime, trends_sql.LISTING_LIFETIME_SQL),
     "price_per_m2_outliers": (trends.price_per_m2_outliers, trends_sql.PRICE_PER_M2_OUTLIERS_SQL),
+    "reposted_listings": (trends.reposted_listings, trends_sql.REPOSTED_LISTINGS_SQL),
 }
 
 
