@@ -333,7 +333,7 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
 
 
 def describe_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Column names and types of the clean listing table, to check the published contract."""
+    """Column names and types of the clean listing table, to check the published schema."""
     return quality.describe_schema(clean_listings(spark, data_dir))
 
 
