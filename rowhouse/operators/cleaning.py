@@ -76,7 +76,9 @@ def typed_listings(raw: DataFrame, keep: Iterable[str] = (), clean_text: bool =
     return base.select(*keep, *[expr.alias(name) for name, expr in cols.items()])
 
 
-def fill_values(typed: DataFrame, median_area: DataFrame | None = None, label: str = "Unknown") -> dict[str, Column]:
+def fill_values(
+    typed: DataFrame, median_area: DataFrame | None = None, label: str = "Unknown"
+) -> dict[str, Column]:
     """The filled value of each column (Area from the median, rooms 0, legal label), as
     expressions over ``typed``; columns that are never filled map to themselves."""
     if median_area is None:

@@ -176,6 +176,14 @@ _ATTR = re.compile(r"""([^\s"'>/=][^\s"'>/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(
 _RAW_TEXT = ("script", "style")
 
 
+def _attr_value(match: re.Match) -> str | None:
+    """Decoded value of an attribute match; None for an attribute written without '='."""
+    if "=" not in match.group(0):
+        return None
+    raw = next((g for g in match.group(2, 3, 4) if g is not None), "")
+    return unescape(raw)
+
+
 def parse(html: str) -> Node:
     """Build the element tree of a page; never raises on malformed markup.
 
@@ -198,10 +206,7 @@ def parse(html: str) -> Node:
             builder.handle_endtag(tag)
             continue
         body = m.group(3)
-        attrs = [
-            (a.group(1).lower(), unescape(next((g for g in a.group(2, 3, 4) if g is not None), "")) if a.group(0).find("=") >= 0 else None)
-            for a in _ATTR.finditer(body)
-        ]
+        attrs = [(a.group(1).lower(), _attr_value(a)) for a in _ATTR.finditer(body)]
         if body.rstrip().endswith("/"):
             builder.handle_startendtag(tag, attrs)
         else:

@@ -30,7 +30,11 @@ INDEX_URL_PATTERN = r"^https://nhaban\.example/ban-nha/p[0-9]+\z"
 SITE_DOMAINS = ("nhaban.example",)
 
 # Labels of the detail page, as shown on the site.
-ATTRIBUTE_LABELS = {"legal_text": "Pháp lý", "bedrooms_text": "Số phòng ngủ", "bathrooms_text": "Số toilet"}
+ATTRIBUTE_LABELS = {
+    "legal_text": "Pháp lý",
+    "bedrooms_text": "Số phòng ngủ",
+    "bathrooms_text": "Số toilet",
+}
 METADATA_LABELS = {"posted_text": "Ngày đăng", "listing_code": "Mã tin"}
 
 

@@ -127,7 +127,8 @@ def quality_report(raw: DataFrame) -> DataFrame:
     filled = cleaning.fill_values(typed)
     metrics: dict[str, Column] = {"raw|emoji_rows|": F.col("_emoji")}
     for raw_col, name in NUMERIC_TEXT.items():
-        metrics[f"raw|non_numeric|{name}"] = F.coalesce(text.has_non_digit(F.col(f"_raw_{raw_col}")), F.lit(False))
+        raw_value = F.col(f"_raw_{raw_col}")
+        metrics[f"raw|non_numeric|{name}"] = F.coalesce(text.has_non_digit(raw_value), F.lit(False))
     metrics["cleaned|emoji_rows|"] = F.col("_emoji_cleaned")
     for raw_col, name in NUMERIC_TEXT.items():
         metrics[f"cleaned|non_numeric|{name}"] = F.coalesce(

@@ -82,7 +82,8 @@ def price_trend_by_city(typed_with_run: DataFrame) -> DataFrame:
     out = counts
     for med in (med_price, med_ppm):
         cond = [out[k].eqNullSafe(med[k]) for k in keys]
-        out = out.join(med, cond, "left").select(*[out[c] for c in out.columns], *[med[c] for c in med.columns if c not in keys])
+        extra = [med[c] for c in med.columns if c not in keys]
+        out = out.join(med, cond, "left").select(*[out[c] for c in out.columns], *extra)
     return out.select(
         *keys, "n_records", "n_listings", F.col("median_price").cast("bigint"), "median_price_per_m2"
     )
@@ -126,7 +127,8 @@ def price_per_m2_outliers(typed_with_run: DataFrame, k: float = 5.0) -> DataFram
 
 
 def _join_on_groups(rows: DataFrame, stats: DataFrame, keys: list[str]) -> DataFrame:
-    renamed = stats.select(*[F.col(k).alias(f"_g_{k}") for k in keys], *[c for c in stats.columns if c not in keys])
+    values = [c for c in stats.columns if c not in keys]
+    renamed = stats.select(*[F.col(k).alias(f"_g_{k}") for k in keys], *values)
     cond = [F.col(k).eqNullSafe(F.col(f"_g_{k}")) for k in keys]
     joined = rows.join(renamed, cond, "inner")
     return joined.drop(*[f"_g_{k}" for k in keys])
