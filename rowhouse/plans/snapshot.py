@@ -14,12 +14,34 @@ from rowhouse.sources.tables import listing_docs
 
 
 class VersionedTable:
-    """A table published as ``root/v00001``, ``root/v00002``, ... (latest wins)."""
+    """A table published as ``root/v00001``, ``root/v00002``, ... (latest wins).
+
+    Opening a root that already holds versions continues from the latest complete one
+    (a version folder counts once its ``_SUCCESS`` marker is written).
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.version = 0
+        self.version = self._latest_version()
+
+    def _latest_version(self) -> int:
+        try:
+            jvm = self.spark.sparkContext._jvm
+            conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        except Exception:  # no JVM gateway (Spark Connect): start a new series
+            return 0
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            return 0
+        versions = [0]
+        for status in fs.listStatus(path):
+            name = status.getPath().getName()
+            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if name.startswith("v") and name[1:].isdigit() and fs.exists(done):
+                versions.append(int(name[1:]))
+        return max(versions)
 
     def current(self) -> DataFrame | None:
         if self.version == 0:

@@ -175,3 +175,18 @@ def test_reposted_listings_on_built_rows(spark):
         for r in history.reposted_listings(spark.createDataFrame(rows, schema)).collect()
     )
     assert got == [(1, "a", 2, 2), (1, "b", 1, 2)]
+
+
+def test_versioned_table_continues_from_published_versions(spark, tmp_path):
+    from rowhouse.plans.snapshot import VersionedTable
+
+    root = str(tmp_path / "table")
+    first = VersionedTable(spark, root)
+    assert first.current() is None
+    first.publish(spark.range(3))
+    first.publish(spark.range(5))
+    reopened = VersionedTable(spark, root)
+    assert reopened.version == 2
+    assert reopened.current().count() == 5
+    reopened.publish(spark.range(7))
+    assert VersionedTable(spark, root).current().count() == 7
