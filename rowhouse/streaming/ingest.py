@@ -57,8 +57,12 @@ def _stored_keys(spark: SparkSession, store: str, runs: list, batch_id: int) ->
         stored = spark.read.parquet(store)
     except AnalysisException:
         return None
-    return stored.where(F.col("run_id").isin(runs) & (F.col("batch_id") != batch_id)).select(
-        "run_id", "file_name", "line_no"
+    known_runs = [r for r in runs if r is not None]
+    in_runs = F.col("run_id").isin(known_runs) if known_runs else F.lit(False)
+    if len(known_runs) < len(runs):
+        in_runs = in_runs | F.col("run_id").isNull()
+    return stored.where(in_runs & (F.col("batch_id") != batch_id)).select(
+        F.col("run_id").alias("_run"), F.col("file_name").alias("_file"), F.col("line_no").alias("_line")
     )
 
 
@@ -87,7 +91,12 @@ def ingest_batch(
         runs = [r[0] for r in first.select("run_id").distinct().collect()]
         known = _stored_keys(spark, paths.store, runs, batch_id)
         if known is not None:
-            first = first.join(known, ["run_id", "file_name", "line_no"], "left_anti")
+            same = (
+                F.col("run_id").eqNullSafe(F.col("_run"))
+                & (F.col("file_name") == F.col("_file"))
+                & (F.col("line_no") == F.col("_line"))
+            )
+            first = first.join(known, same, "left_anti")
         new = first.select(
             "file_name",
             "line_no",

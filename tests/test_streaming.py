@@ -127,3 +127,14 @@ def test_run_counts_survive_restart(spark, tmp_path):
     got = {r["run_id"]: tuple(r)[1:] for r in counts.run_counts(spark, root).collect()}
     # run 11: lines A1 A2 A3 A4 B1 B2 B3; accepted A1 A2; run 12: one line, accepted.
     assert got == {11: (7, 2, 5, at(40)), 12: (1, 1, 0, at(30))}
+
+
+def test_lines_without_run_id_are_stored_once(spark, tmp_path):
+    paths = ingest.IngestPaths.under(str(tmp_path / "pipeline"))
+    # A made-up landing file whose name carries no run id, delivered twice.
+    rows = [("landing/misc/part-000.jsonl", 1, at(0), payload("9"))]
+    again = [("landing/misc/part-000.jsonl", 1, at(5), payload("9"))]
+    ingest.ingest_batch(spark.createDataFrame(rows, LANDING_SCHEMA), 0, paths)
+    ingest.ingest_batch(spark.createDataFrame(again, LANDING_SCHEMA), 1, paths)
+    stored = ingest.read_store(spark, paths).collect()
+    assert len(stored) == 1 and stored[0]["first_arrived_at"] == at(0)
