@@ -77,18 +77,26 @@ def typed_listings(raw: DataFrame, keep: Iterable[str] = (), clean_text: bool =
 
 
 def fill_values(
-    typed: DataFrame, median_area: DataFrame | None = None, label: str = "Unknown"
+    typed: DataFrame,
+    median_area: DataFrame | None = None,
+    label: str = "Unknown",
+    zero_cols: Iterable[str] = ("Bedrooms", "Bathrooms"),
+    unknown_cols: Iterable[str] = ("Legal_Status",),
 ) -> dict[str, Column]:
-    """The filled value of each column (Area from the median, rooms 0, legal label), as
-    expressions over ``typed``; columns that are never filled map to themselves."""
+    """The filled value of each column as expressions over ``typed``: Area from the
+    median (a one-row DataFrame, default the exact lower median of ``typed.Area``),
+    ``zero_cols`` with 0 and ``unknown_cols`` with ``label``; other columns map to
+    themselves. Empty text is not missing and stays as it is."""
     if median_area is None:
         median_area = global_lower_median(typed, "Area", "median_area")
     median = median_area.select(F.col(median_area.columns[0]).cast("float")).scalar()
     out = {c: F.col(c) for c in typed.columns}
-    out["Area"] = F.coalesce(F.col("Area"), median)
-    for c in ("Bedrooms", "Bathrooms"):
+    if "Area" in out:
+        out["Area"] = F.coalesce(F.col("Area"), median)
+    for c in zero_cols:
         out[c] = F.coalesce(F.col(c), F.lit(0))
-    out["Legal_Status"] = F.coalesce(F.col("Legal_Status"), F.lit(label))
+    for c in unknown_cols:
+        out[c] = F.coalesce(F.col(c), F.lit(label))
     return out
 
 
@@ -96,13 +104,12 @@ def fill_missing(
     typed: DataFrame,
     median_area: DataFrame | None = None,
     label: str = "Unknown",
+    zero_cols: Iterable[str] = ("Bedrooms", "Bathrooms"),
+    unknown_cols: Iterable[str] = ("Legal_Status",),
 ) -> DataFrame:
-    """Fill null Area with the median (a one-row DataFrame), rooms with 0, legal with a label.
-
-    ``median_area`` defaults to the exact lower median of ``typed.Area``. An empty
-    string legal status is kept as it is.
-    """
-    filled = fill_values(typed, median_area, label)
+    """Fill null Area with the median, ``zero_cols`` with 0 and ``unknown_cols`` with
+    ``label`` (see ``fill_values``)."""
+    filled = fill_values(typed, median_area, label, zero_cols, unknown_cols)
     return typed.select(*[filled[c].alias(c) for c in typed.columns])
 
 

@@ -106,13 +106,15 @@ def trimmed_legal_status(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fill_unknown(spark: SparkSession, data_dir: str, label: str = "Unknown") -> DataFrame:
+def fill_unknown(
+    spark: SparkSession, data_dir: str, columns=("legal_status",), label: str = "Unknown"
+) -> DataFrame:
     """Legal status prefix with missing values labelled (default 'Unknown'); empty text
-    stays empty."""
+    stays empty. ``columns`` names the columns to fill."""
     typed = _docs(spark, data_dir).select(
         "doc_id", text.legal_status_prefix(F.col("legal_text")).alias("legal_status")
     )
-    return typed.fillna(label, ["legal_status"])
+    return typed.fillna(label, list(columns))
 
 
 def strip_emoji(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,14 +184,14 @@ def cast_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fill_zero(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Room counts with missing values set to 0."""
+def fill_zero(spark: SparkSession, data_dir: str, columns=("bedrooms", "bathrooms")) -> DataFrame:
+    """Room counts with missing values set to 0 (``columns`` names the columns to fill)."""
     typed = _docs(spark, data_dir).select(
         "doc_id",
         values.rooms_from_digits(F.col("bedrooms_text")).alias("bedrooms"),
         values.rooms_from_digits(F.col("bathrooms_text")).alias("bathrooms"),
     )
-    return typed.fillna(0, ["bedrooms", "bathrooms"])
+    return typed.fillna(0, list(columns))
 
 
 def exact_median_area(spark: SparkSession, data_dir: str) -> DataFrame:
