@@ -190,3 +190,15 @@ def test_versioned_table_continues_from_published_versions(spark, tmp_path):
     assert reopened.current().count() == 5
     reopened.publish(spark.range(7))
     assert VersionedTable(spark, root).current().count() == 7
+
+
+def test_fill_missing_parameters(spark):
+    from rowhouse.operators import cleaning
+
+    typed = spark.createDataFrame(
+        [(None, None, None, ""), (None, 2, None, None)],
+        "Area float, Bedrooms int, Bathrooms int, Legal_Status string",
+    )
+    out = cleaning.fill_missing(typed, label="n/a", zero_cols=["Bedrooms"], unknown_cols=["Legal_Status"]).collect()
+    # Every area is null, so there is no median and Area stays null.
+    assert [tuple(r) for r in out] == [(None, 0, None, ""), (None, 2, None, "n/a")]
