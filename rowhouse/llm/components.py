@@ -27,6 +27,7 @@ def components(edges: DataFrame) -> DataFrame:
             found = found.join(then, "component", "left").select(
                 "node", F.coalesce("next", "component").alias("component")
             )
+            found = staged(found, "components")
         a, b = (step.select(F.col("node").alias(x), F.col("next").alias(f"next_{x}")) for x in "ab")
         shorter = linked.join(a, "a").join(b, "b").filter("next_a <> next_b")
         linked = staged(shorter.select(F.col("next_a").alias("a"), F.col("next_b").alias("b")).distinct(), "edges")

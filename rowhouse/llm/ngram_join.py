@@ -5,15 +5,17 @@ similarity of their sets reaches a threshold. Sets are treated by size:
 
 * small (light) sets list all subsets of the size that a link needs in common, so two linked
   sets share a listed subset;
-* large (heavy) sets scan inverted lists, though only those of their rarest n-grams: linked
-  sets share one of these, and lists of common phrases are never read.
+* large (heavy) sets scan inverted lists, though only those of their rarest n-grams and of
+  sets of about their size: linked sets share one of these, and lists of common phrases are
+  never read.
 
 The boundary is the size at which the expected cost is lowest. Rarity comes from counts of all
 n-grams of the corpus in a table of fixed size; a collision there only costs time.
 
-Sets that meet in a list form a cluster. Each cluster's sets are compared exactly, in blocks of
-bounded size, and of the links only a spanning forest leaves a block, so a large group of
-near copies never becomes a table of its pairs. Equal sets are compared once.
+Of sets that meet in a list, most pairs are ruled out by an upper bound of what they share. The
+rest form clusters, whose sets are then compared exactly. Both steps work in blocks of bounded
+size and return only a spanning forest of what they find, so a large group of near copies never
+becomes a table of its pairs. Equal sets are compared once.
 
 Defined results: a text with fewer words than an n-gram has is one n-gram; null texts and texts
 without words have empty sets and no links, not even with each other; rows with equal id are one
@@ -22,7 +24,7 @@ document; a document with a null id has no component; only id and text are read.
 
 from collections.abc import Iterator
 from itertools import combinations
-from math import comb
+from math import comb, log
 
 import numpy as np
 import pandas as pd
@@ -32,6 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowhouse.llm.components import components
+from rowhouse.llm.membership import possible_members
 from rowhouse.llm.staging import staged
 from rowhouse.workers import ship_by_value
 
@@ -42,6 +45,8 @@ PARTS = 16
 LIST_COST = 20
 #: Largest size that can be light.
 LARGEST_LIGHT = 40
+#: Ranges of the hashes that ``spread`` counts.
+SLOTS = 128
 #: Sets that are compared at once.
 BLOCK = 1024
 REMEMBERED_WORDS = 300_000
@@ -123,11 +128,20 @@ def join_keys(grams: np.ndarray, counts: np.ndarray, boundary: int, percent: int
             ]
     keys = np.array(keys, dtype=np.uint64)
     if size >= least_heavy(boundary, percent):
-        rarest = np.argsort(counts[grams % np.uint64(CELLS)], kind="stable")
-        keys = np.concatenate([keys, grams[rarest[: prefix_length(size, percent)]]])
+        rarest = grams[np.argsort(counts[grams % np.uint64(CELLS)], kind="stable")]
+        # linked sets are of the same size class or the next; the smaller one needs fewer lists
+        own = size_class(size, percent)
+        longer = size - least_shared(size, size, percent) + 1
+        lists = (rarest[: prefix_length(size, percent)], own), (rarest[:longer], own + 1)
+        keys = np.concatenate([keys, *((g ^ np.uint64(c)) * np.uint64(FACTORS[0]) for g, c in lists)])
     return keys.view(np.int64)
 
 
+def size_class(size: int, percent: int) -> int:
+    """Number of the size class; a class ends before a set could be linked with two further ones."""
+    return int(log(size) / (log(100 / percent) * (1 + 1e-9))) if percent < 100 else size
+
+
 def texts_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
 
@@ -185,69 +199,140 @@ def summed(parts: DataFrame) -> np.ndarray:
 
 
 def listed(docs: DataFrame, n: int, counts: np.ndarray, boundary: int, percent: int) -> DataFrame:
-    """``id``, ``set_hash`` and ``keys`` of every row with a set."""
+    """``id``, ``set_hash``, ``keys`` and ``spread`` of every row with a set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            digests, keys = [], []
+            digests, keys, spreads = [], [], []
             for text in batch.column("text").to_pylist():
                 grams = ngram_set(text, n, hashes)
                 digests.append(xxhash.xxh128_digest(grams.tobytes()))
                 keys.append(join_keys(grams, counts, boundary, percent))
+                spreads.append(spread(grams).tobytes())
+            columns = [pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64())), pa.array(spreads, pa.binary())]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
-                names=["id", "set_hash", "keys"],
+                [batch.column("id"), *columns], names=["id", "set_hash", "keys", "spread"]
             )
 
-    return docs.mapInArrow(run, "id long, set_hash binary, keys array<long>")
+    return docs.mapInArrow(run, "id long, set_hash binary, keys array<long>, spread binary")
+
+
+def spread(grams: np.ndarray) -> np.ndarray:
+    """How many of a set's hashes fall in each of ``SLOTS`` equal ranges.
+
+    Two sets share no more than the sum of the smaller counts, which rules most pairs out.
+    """
+    return np.bincount((grams >> np.uint64(57)).astype(np.int64), minlength=SLOTS).astype("<u4")
+
+
+def runs_of(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """The groups of rows with equal ``keys``, from batches in which these rows are adjacent."""
+    kept: list[pd.DataFrame] = []
+    for batch in batches:
+        if batch.empty:
+            continue
+        new = (batch[keys] != batch[keys].shift()).any(axis=1).to_numpy()
+        new[0] = bool(kept) and (batch[keys].iloc[0] != kept[-1][keys].iloc[-1]).any()
+        cuts = [0, *np.flatnonzero(new).tolist(), len(batch)]
+        for start, end in zip(cuts, cuts[1:]):
+            if new[start] and kept:
+                yield pd.concat(kept)
+                kept = []
+            if end > start:
+                kept.append(batch.iloc[start:end])
+    if kept:
+        yield pd.concat(kept)
+
+
+def compared(rows: DataFrame, sizes: DataFrame, key: str, compare) -> DataFrame:
+    """Edges ``a``, ``b`` that ``compare`` finds among the rows (id, ...) of each ``key``.
+
+    ``sizes`` has the number of rows of each key. Large groups are compared in blocks.
+    """
+    parts = sizes.select(key, F.ceil(F.col("n") / BLOCK).cast("int").alias("parts"))
+    own = F.pmod(F.xxhash64("id"), "parts").cast("int")
+    names = [key, "low", "high"]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for block in runs_of(batches, names):
+            block = block.drop_duplicates("id")
+            if len(block) > 1:
+                yield forest(block["id"].to_numpy(), compare(block))
+
+    blocks = (
+        rows.join(parts, key)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .withColumn("low", F.least(own, "other"))
+        .withColumn("high", F.greatest(own, "other"))
+        .drop("parts", "other")
+    )
+    return blocks.repartition(*names).sortWithinPartitions(*names).mapInPandas(run, "a long, b long")
+
+
+def forest(ids: np.ndarray, linked: np.ndarray) -> pd.DataFrame:
+    """Some of the links (a square table of booleans) that connect whatever all of them connect."""
+    place = label = np.arange(len(ids))
+    edges = []
+    while True:
+        nearest = np.where(linked, label, len(ids))
+        source = nearest.argmin(axis=1)
+        lower = nearest[place, source]
+        moved = lower < label
+        edges.append(pd.DataFrame({"a": ids[moved], "b": ids[source[moved]]}))
+        if not moved.any():
+            return pd.concat(edges)
+        label = np.minimum(label, lower)
+
+
+def enough(shared: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets of these sizes are similar enough, given what each pair shares."""
+    return (100 + percent) * shared >= percent * (sizes[:, None] + sizes)
+
+
+def may_link(block: pd.DataFrame, percent: int) -> np.ndarray:
+    """Pairs of the block that their spreads don't rule out."""
+    counts = np.frombuffer(b"".join(block["spread"]), dtype="<u4").reshape(len(block), SLOTS).astype(np.int64)
+    shared = np.stack([np.minimum(counts, row).sum(axis=1) for row in counts])
+    return enough(shared, counts.sum(axis=1), percent)
 
 
 def with_grams(docs: DataFrame, n: int) -> DataFrame:
-    """``id``, ``cluster``, ``set_hash`` and the set itself, where the text has that set."""
+    """``id``, ``cluster`` and the set itself, as 48-bit hashes, where the text has that set."""
     names = ["id", "cluster", "grams"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            grams = [ngram_set(text, n, hashes).tobytes() for text in batch.column("text").to_pylist()]
-            same = [xxhash.xxh128_digest(g) == h for g, h in zip(grams, batch.column("set_hash").to_pylist())]
+            sets = [ngram_set(text, n, hashes) for text in batch.column("text").to_pylist()]
+            same = [xxhash.xxh128_digest(g.tobytes()) == h for g, h in zip(sets, batch.column("set_hash").to_pylist())]
+            grams = [g.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes() for g in sets]
             columns = [batch.column("id"), batch.column("cluster"), pa.array(grams, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=names).filter(pa.array(same, pa.bool_()))
 
     return docs.mapInArrow(run, "id long, cluster long, grams binary")
 
 
-def links_within(block: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """Exact comparison of the block's sets; a spanning forest of their links as ``a``, ``b``."""
-    ids = block["id"].to_numpy()
-    sets = [np.frombuffer(x, dtype=np.uint64) for x in block["grams"]]
-    sizes = np.array([len(x) for x in sets])
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    _, gram, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+def are_linked(block: pd.DataFrame, percent: int) -> np.ndarray:
+    """Exact comparison of all sets of the block."""
+    sizes = np.array([len(x) // 6 for x in block["grams"]])
+    packed = np.frombuffer(b"".join(block["grams"]), dtype=np.uint8).reshape(-1, 6)
+    grams = np.pad(packed, ((0, 0), (0, 2))).view("<u8").ravel()
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    _, gram, times = np.unique(grams, return_inverse=True, return_counts=True)
     number = np.cumsum(times > 1) - 1
-    owner, gram = owner[times[gram] > 1], number[gram[times[gram] > 1]]
-    shared = np.zeros((len(sets), len(sets)), dtype=np.float32)
+    common = times[gram] > 1
+    owner, gram = owner[common], number[gram[common]]
     order = np.argsort(gram, kind="stable")
     owner, gram = owner[order], gram[order]
-    for start in range(0, int(number[-1]) + 1, 4096):
-        of = slice(*np.searchsorted(gram, [start, start + 4096]))
-        held = np.zeros((len(sets), 4096), dtype=np.float32)
+    shared = np.zeros((len(sizes), len(sizes)), dtype=np.float32)
+    width = min(4096, int(number[-1]) + 1)
+    for start in range(0, int(number[-1]) + 1, max(1, width)):
+        of = slice(*np.searchsorted(gram, [start, start + width]))
+        held = np.zeros((len(sizes), width), dtype=np.float32)
         held[owner[of], gram[of] - start] = 1
         shared += held @ held.T
-    linked = (100 + percent) * shared.astype(np.int64) >= percent * (sizes[:, None] + sizes)
-    label = np.arange(len(sets))
-    edges = []
-    while True:
-        nearest = np.where(linked, label, len(sets))
-        source = nearest.argmin(axis=1)
-        lower = nearest[np.arange(len(sets)), source]
-        moved = lower < label
-        if not moved.any():
-            break
-        edges.append(pd.DataFrame({"a": ids[moved], "b": ids[source[moved]]}))
-        label = np.minimum(label, lower)
-    return pd.concat(edges) if edges else pd.DataFrame({"a": [], "b": []}, dtype="int64")
+    return enough(shared.astype(np.int64), sizes, percent)
 
 
 def near_duplicates(
@@ -271,24 +356,24 @@ def near_duplicates(
     keys = staged(
         keys.join(groups, ["set_hash", "first"], "left_semi").dropDuplicates(["set_hash", "first"]), "ngram-keys"
     )
-    entries = keys.select("first", F.explode("keys").alias("key"))
-    lists = entries.groupBy("key").agg(F.min("first").alias("hub"), F.max("first").alias("last"))
-    meetings = entries.join(lists.filter("hub < last"), "key").filter("first <> hub")
-    clusters = staged(
-        components(meetings.select(F.col("first").alias("a"), F.col("hub").alias("b")).distinct()), "ngram-clusters"
-    )
-
-    members = clusters.select(F.col("node").alias("id"), F.col("component").alias("cluster"))
-    members = members.join(keys.select(F.col("first").alias("id"), "set_hash"), "id")
-    compared = staged(with_grams(texts.join(members, "id"), n).dropDuplicates(["id", "grams"]), "ngram-sets")
-    blocks = compared.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
-    own = F.pmod(F.xxhash64("id"), "parts").cast("int")
-    links = (
-        compared.join(blocks, "cluster")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .groupBy("cluster", F.least(own, "other").alias("low"), F.greatest(own, "other").alias("high"))
-        .applyInPandas(lambda block: links_within(block, percent), "a long, b long")
+    # dealt once, for both counting the lists and finding who meets in them
+    entries = keys.select(F.col("first").alias("id"), F.explode("keys").alias("key")).repartition("key")
+    lists = entries.groupBy("key").agg(
+        F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("all")
     )
+    # near copies meet in many lists with the same members, of which one is enough
+    lists = lists.filter("low < high").groupBy("low", "high", "n", "all").agg(F.min("key").alias("key"))
+    lists = staged(lists.select("key", "n"), "ngram-lists")
+    spreads = keys.select(F.col("first").alias("id"), "spread")
+    meetings = entries.join(lists.select("key"), "key").join(spreads, "id")
+    plausible = compared(meetings, lists, "key", lambda block: may_link(block, percent))
+    clusters = components(plausible).select(F.col("node").alias("id"), F.col("component").alias("cluster"))
+    clusters = staged(clusters, "ngram-clusters")
+
+    members = clusters.join(keys.select(F.col("first").alias("id"), "set_hash"), "id")
+    sets_of = with_grams(possible_members(texts, clusters.select("id"), "id").join(members, "id"), n)
+    sizes = clusters.groupBy("cluster").agg(F.count("*").alias("n"))
+    links = compared(sets_of, sizes, "cluster", lambda block: are_linked(block, percent))
     found = components(links)
 
     component = groups.join(found, groups["first"] == found["node"], "left").select(
