@@ -32,7 +32,7 @@ RECURSION_BYTES = 48
 #: Pieces and ids handled by one query, and encoded pieces remembered by one task.
 PIECES_PER_QUERY = 50_000
 IDS_PER_QUERY = 500_000
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 250_000
 
 ENCODE_SQL = """
 WITH RECURSIVE state(piece, pos, token, done) AS (

@@ -49,7 +49,7 @@ LARGEST_LIGHT = 40
 SLOTS = 128
 #: Sets that are compared at once.
 BLOCK = 1024
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 100_000
 FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 
 

@@ -74,8 +74,10 @@ def train(
     random = np.random.default_rng(seed)
     vectors = (random.random((1 << bits, size)) - 0.5) / size
     layer, bias = np.zeros((size, 2)), np.zeros(2)
-    rows = [np.unique(buckets_of(text, bits), return_counts=True) for text in texts]
-    rows = [(buckets, counts / max(1, counts.sum())) for buckets, counts in rows]
+    rows = (np.unique(buckets_of(text, bits), return_counts=True) for text in texts)
+    rows = [
+        (buckets.astype(np.int32), (counts / max(1, counts.sum())).astype(np.float32)) for buckets, counts in rows
+    ]
     step, steps = 0, epochs * len(rows)
     for _ in range(epochs):
         for k in random.permutation(len(rows)):
@@ -95,7 +97,7 @@ def train(
 def fit_quality_model(
     docs: DataFrame,
     labels: DataFrame,
-    max_rows: int = 6000,
+    max_rows: int = 4000,
     bits: int = 18,
     size: int = 8,
     epochs: int = 5,

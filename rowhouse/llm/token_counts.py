@@ -24,7 +24,7 @@ from rowhouse.workers import ship_by_value
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 #: Words remembered by a task, and the longest of them.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 250_000
 REMEMBERED_LENGTH = 64
 
 
