@@ -30,8 +30,8 @@ SPLIT_PATTERN = (
 #: Longer pieces are merged with a heap: the recursion takes one step for each merge.
 RECURSION_BYTES = 48
 #: Pieces and ids handled by one query, and encoded pieces remembered by one task.
-PIECES_PER_QUERY = 50_000
-IDS_PER_QUERY = 500_000
+PIECES_PER_QUERY = 30_000
+IDS_PER_QUERY = 250_000
 REMEMBERED_PIECES = 250_000
 
 ENCODE_SQL = """

@@ -13,7 +13,8 @@ def components(edges: DataFrame) -> DataFrame:
     those; at least half of the nodes go each time. Edges to oneself or to null don't count.
     """
     linked = edges.filter("a <> b").select("a", "b")
-    linked = staged(linked.union(linked.select("b", "a")).distinct(), "edges")
+    ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    linked = staged(linked.select(F.inline(ways)).distinct(), "edges")
     found = None
     while found is None or not linked.isEmpty():
         step = staged(

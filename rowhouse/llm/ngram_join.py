@@ -48,7 +48,7 @@ LARGEST_LIGHT = 40
 #: Ranges of the hashes that ``spread`` counts.
 SLOTS = 128
 #: Sets that are compared at once.
-BLOCK = 1024
+BLOCK = 512
 REMEMBERED_WORDS = 100_000
 FACTORS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 
@@ -195,7 +195,7 @@ def summed(parts: DataFrame) -> np.ndarray:
     total = np.zeros((PARTS, CELLS // PARTS), dtype=np.int64)
     for row in rows:
         total[row["part"]] += np.frombuffer(row["counts"], dtype=np.int64)
-    return total.ravel()
+    return np.minimum(total.ravel(), 2**31 - 1).astype(np.int32)
 
 
 def listed(docs: DataFrame, n: int, counts: np.ndarray, boundary: int, percent: int) -> DataFrame:
