@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from rowhouse.functions import text, values
 from rowhouse.operators.medians import global_lower_median
-from rowhouse.operators.parallel import spread
 from rowhouse.schema import CLEAN_COLUMNS, ENGLISH_NAMES
 
 STORE_ONLY = ("doc_id", "detail_url", "run_id", "inserted_at")
@@ -70,8 +69,6 @@ def typed_listings(raw: DataFrame, keep: Iterable[str] = (), clean_text: bool =
     """
     keep = list(keep)
     base = drop_columns(raw, [c for c in STORE_ONLY if c not in keep])
-    if clean_text:
-        base = spread(base)
     cols = typed_columns(base, clean_text)
     return base.select(*keep, *[expr.alias(name) for name, expr in cols.items()])
 

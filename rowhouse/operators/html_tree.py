@@ -92,6 +92,7 @@ class _Builder(HTMLParser):
         self.root = Node("#document", {}, None)
         self.stack = [self.root]
         self.open_counts: dict[str, int] = {}
+        self.text_ended = False
 
     def _open(self, tag: str) -> bool:
         return self.open_counts.get(tag, 0) > 0
@@ -135,9 +136,11 @@ class _Builder(HTMLParser):
             self._push(node)
 
     def handle_startendtag(self, tag, attrs):
+        # HTML ignores the slash: only void elements have no content.
         self.handle_starttag(tag, attrs)
-        if tag not in VOID:
-            self._pop_to(len(self.stack) - 1)
+
+    def handle_comment(self, data):
+        self.text_ended = True
 
     def handle_endtag(self, tag):
         if tag in VOID:
@@ -146,10 +149,11 @@ class _Builder(HTMLParser):
 
     def handle_data(self, data):
         parent = self.stack[-1]
-        if parent.children and isinstance(parent.children[-1], str):
+        if parent.children and isinstance(parent.children[-1], str) and not self.text_ended:
             parent.children[-1] += data
         else:
             parent.children.append(data)
+        self.text_ended = False
 
 
 def parse_stdlib(html: str) -> Node:
@@ -200,6 +204,8 @@ def parse(html: str) -> Node:
         if name is None:
             if tok[0] != "<" or tok == "<":
                 builder.handle_data(unescape(tok) if "&" in tok else tok)
+            elif tok.startswith("<!--"):
+                builder.handle_comment(tok)
             continue
         tag = name.lower()
         if m.group(1):
@@ -207,10 +213,7 @@ def parse(html: str) -> Node:
             continue
         body = m.group(3)
         attrs = [(a.group(1).lower(), _attr_value(a)) for a in _ATTR.finditer(body)]
-        if body.rstrip().endswith("/"):
-            builder.handle_startendtag(tag, attrs)
-        else:
-            builder.handle_starttag(tag, attrs)
+        builder.handle_starttag(tag, attrs)
         if tag in _RAW_TEXT:
             close = re.compile(r"</" + tag + r"\s*>", re.I).search(html, pos)
             stop = close.start() if close else end

@@ -135,7 +135,7 @@ def merge_locations(published: DataFrame, clean_batch: DataFrame) -> DataFrame:
     """Merge a batch's locations into a published location table.
 
     Locations already published keep their Location_ID; new ones get their content key,
-    or, if that key is already taken by a different published location (a 60-bit hash
+    or, if that key is already taken by a different published location (a hash
     collision), a key salted with the attempt number. Re-merging the same batch changes
     nothing. Matching is null-safe on the three text columns.
     """

@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from rowhouse.functions import text
 from rowhouse.operators.html_tree import Node, parse
-from rowhouse.operators.parallel import spread
 from rowhouse.workers import ship_by_value
 
 ship_by_value("rowhouse.operators.html_tree", __name__)
@@ -245,14 +244,18 @@ def ok_pages(pages: DataFrame) -> DataFrame:
 def scan_pages(pages: DataFrame) -> DataFrame:
     """One stored body per (run_id, url): the latest 200 fetch with a body.
 
-    Ties on fetched_at go to the greatest page_id. ``max_by`` keeps one candidate per
-    task before the shuffle.
+    Ties on fetched_at go to the greatest page_id. The few superseded fetches are found
+    without their bodies and then taken out by page_id.
     """
     ok = ok_pages(pages).where(F.col("html").isNotNull())
-    chosen = ok.groupBy("run_id", "url").agg(
-        F.max_by(F.struct("page_id", "kind", "html"), F.struct("fetched_at", "page_id")).alias("_p")
+    fetches = ok.select("run_id", "url", "page_id", "fetched_at")
+    repeated = (
+        fetches.groupBy("run_id", "url")
+        .agg(F.max_by("page_id", F.struct("fetched_at", "page_id")).alias("_latest"), F.count("*").alias("_n"))
+        .where("_n > 1")
     )
-    return chosen.select("run_id", "url", "_p.page_id", "_p.kind", "_p.html")
+    superseded = fetches.join(repeated, ["run_id", "url"]).where("page_id <> _latest").select("page_id")
+    return ok.join(superseded, "page_id", "left_anti").select("run_id", "url", "page_id", "kind", "html")
 
 
 def _latest(parsed: DataFrame, payload: Sequence[str]) -> DataFrame:
@@ -265,7 +268,7 @@ def _latest(parsed: DataFrame, payload: Sequence[str]) -> DataFrame:
 def parsed_index_pages(pages: DataFrame, layout: PageLayout = SITE_LAYOUT) -> DataFrame:
     """Chosen index pages with their raw card values: (run_id, url, page_id, cards)."""
     index = ok_pages(pages).where(F.col("kind") == "index")
-    parsed = spread(index.select("page_id", "run_id", "url", "fetched_at", "html")).mapInPandas(
+    parsed = index.select("page_id", "run_id", "url", "fetched_at", "html").mapInPandas(
         _index_parser(layout), INDEX_PARSE_SCHEMA
     )
     return _latest(parsed, ["cards"])
@@ -285,7 +288,7 @@ def parsed_detail_pages(
         + ", ".join(f"{k} string" for k in [*attribute_labels, *metadata_labels])
         + ", address string, description string"
     )
-    parsed = spread(detail.select("page_id", "run_id", "url", "fetched_at", "html")).mapInPandas(
+    parsed = detail.select("page_id", "run_id", "url", "fetched_at", "html").mapInPandas(
         _detail_parser(attribute_labels, metadata_labels, layout), schema
     )
     keys = [*attribute_labels, *metadata_labels, "address", "description"]
@@ -438,19 +441,21 @@ def join_card_detail(deduped: DataFrame, details: DataFrame, with_fetch_time: bo
     )
 
 
-def unmatched_cards(deduped: DataFrame, details: DataFrame, pages: DataFrame) -> DataFrame:
-    """Deduplicated cards without a fetched detail page, with the reason."""
-    matched = details.select("run_id", canonical_url(F.col("url")).alias("canonical_url")).distinct()
-    missing = deduped.join(matched, ["run_id", "canonical_url"], "left_anti")
-    seen = pages.select("run_id", canonical_url(F.col("url")).alias("canonical_url")).distinct().withColumn(
-        "_seen", F.lit(True)
-    )
+def unmatched_cards(deduped: DataFrame, pages: DataFrame) -> DataFrame:
+    """Deduplicated cards without a fetched detail page, with the reason.
+
+    'error_status' means that the URL was requested and never answered with status 200.
+    """
+    url = canonical_url(F.col("url")).alias("canonical_url")
+    details = ok_pages(pages).where(F.col("kind") == "detail")
+    missing = deduped.join(details.select("run_id", url).distinct(), ["run_id", "canonical_url"], "left_anti")
+    seen = pages.groupBy("run_id", url).agg((F.count_if(F.col("http_status") == 200) == 0).alias("_failed"))
     return missing.join(seen, ["run_id", "canonical_url"], "left").select(
         "run_id",
         "canonical_url",
         "page_url",
         "card_pos",
-        F.when(F.col("_seen"), F.lit("error_status")).otherwise(F.lit("not_fetched")).alias("reason"),
+        F.when(F.col("_failed"), F.lit("error_status")).otherwise(F.lit("not_fetched")).alias("reason"),
     )
 
 

@@ -94,7 +94,7 @@ def unmatched_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     fetched."""
     pages = _pages(spark, data_dir)
     deduped = P.dedupe_links(P.kept_cards(P.card_fields(P.card_rows(P.parsed_index_pages(pages)))))
-    return P.unmatched_cards(deduped, P.parsed_detail_pages(pages), pages)
+    return P.unmatched_cards(deduped, pages)
 
 
 def seed_urls(spark: SparkSession, data_dir: str, first: int = 1, last: int = 44) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 from rowhouse.operators import cleaning, model
 from rowhouse.schema import RAW_FIELDS, STORE_COLUMNS
-from rowhouse.session import job_dir
+from rowhouse.session import job_dir, lasting_dir
 from rowhouse.sinks.files import append_documents, write_csv_feed, write_json_feed, write_table
 from rowhouse.sinks.publish import publish_tables
 from rowhouse.sources.feeds import parse_feed_files, read_feed, read_json_feed
@@ -52,11 +52,11 @@ def sink_feed_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def export_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the CSV and JSON feeds with the store's raw fields; report the records
+def export_feeds(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Replace the CSV and JSON feeds in the folder ``target`` with the store's raw fields; report the records
     each feed holds afterwards."""
     docs = listing_docs(spark, data_dir).select(*RAW_FIELDS)
-    root = job_dir(spark, "feeds")
+    root = target or lasting_dir(spark, "feeds", data_dir)
     write_csv_feed(docs, f"{root}/csv")
     write_json_feed(docs, f"{root}/json")
     csv_rows = read_feed(spark, f"{root}/csv").select(F.lit("csv").alias("feed"))
@@ -82,10 +82,11 @@ def _staged_clean(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/_clean")
 
 
-def publish_relational_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write property, location and listing tables (replace mode); report each outcome."""
-    root = job_dir(spark, "publish")
-    clean = _staged_clean(spark, data_dir, root)
+def publish_relational_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Replace the property, location and listing tables in the folder ``target``; report each
+    outcome."""
+    root = target or lasting_dir(spark, "tables", data_dir)
+    clean = _staged_clean(spark, data_dir, job_dir(spark, "clean"))
     tables = {
         "property": model.property_table(clean),
         "location": model.location_table(clean),
@@ -99,9 +100,9 @@ def publish_relational_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The denormalised table, written as ``table_test`` in replace mode and read back."""
-    root = job_dir(spark, "wide")
+def wide_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The denormalised table: replaces ``table_test`` in the folder ``target`` and is read back."""
+    root = target or lasting_dir(spark, "tables", data_dir)
     clean = cleaning.clean_listings(listing_docs(spark, data_dir))
     write_table(model.wide_table(clean), f"{root}/table_test")
     return spark.read.parquet(f"{root}/table_test")

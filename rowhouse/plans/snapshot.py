@@ -8,7 +8,7 @@ and a failed merge leaves the current version intact.
 from pyspark.sql import DataFrame, SparkSession
 
 from rowhouse.operators import cleaning, model, snapshot
-from rowhouse.session import job_dir
+from rowhouse.session import job_dir, lasting_dir, list_folder
 from rowhouse.sinks.files import write_table
 from rowhouse.sources.tables import listing_docs
 
@@ -26,22 +26,13 @@ class VersionedTable:
         self.version = self._latest_version()
 
     def _latest_version(self) -> int:
-        try:
-            jvm = self.spark.sparkContext._jvm
-            conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        except Exception:  # no JVM gateway (Spark Connect): start a new series
-            return 0
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = path.getFileSystem(conf)
-        if not fs.exists(path):
-            return 0
-        versions = [0]
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if name.startswith("v") and name[1:].isdigit() and fs.exists(done):
-                versions.append(int(name[1:]))
-        return max(versions)
+        versions = [
+            int(name[1:])
+            for name in list_folder(self.spark, self.root) or []
+            if name.startswith("v") and name[1:].isdigit()
+            and "_SUCCESS" in (list_folder(self.spark, f"{self.root}/{name}") or [])
+        ]
+        return max(versions, default=0)
 
     def current(self) -> DataFrame | None:
         if self.version == 0:
@@ -67,14 +58,11 @@ def merge_location_dimension(table: VersionedTable, clean_batch: DataFrame) -> D
     return table.publish(merged)
 
 
-def latest_listing_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the store into an empty snapshot, merge it again (a no-op), and return the
-    cleaned snapshot: one row per listing code."""
-    table = VersionedTable(spark, job_dir(spark, "snapshot"))
-    docs = listing_docs(spark, data_dir)
-    merge_snapshot(table, docs)
-    raw = merge_snapshot(table, docs)
-    return snapshot.clean_snapshot(raw)
+def latest_listing_snapshot(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Merge the store into the snapshot kept at ``target`` and return the cleaned snapshot:
+    one row per listing code. Merging the same records again changes nothing."""
+    table = VersionedTable(spark, target or lasting_dir(spark, "snapshot", data_dir))
+    return snapshot.clean_snapshot(merge_snapshot(table, listing_docs(spark, data_dir)))
 
 
 def location_dimension_upsert(

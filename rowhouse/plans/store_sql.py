@@ -384,7 +384,8 @@ SELECT * FROM (VALUES ('location_id_unique', true, 0::BIGINT), ('listing_id_uniq
 def content_key(*exprs: str) -> str:
     """SQL form of ``rowhouse.functions.keys.content_key``."""
     enc = [f"coalesce(CAST(strlen(CAST({e} AS VARCHAR)) AS VARCHAR) || ':' || CAST({e} AS VARCHAR), '~')" for e in exprs]
-    return f"('0x' || substr(md5(concat_ws('|', {', '.join(enc)})), 1, 15))::BIGINT"
+    unsigned = f"('0x' || substr(md5(concat_ws('|', {', '.join(enc)})), 1, 16))::UBIGINT::HUGEINT"
+    return f"(({unsigned} + 9223372036854775808) % 18446744073709551616 - 9223372036854775808)::BIGINT"
 
 
 LOCATION_TABLE_SQL = f"""

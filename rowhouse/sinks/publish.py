@@ -27,7 +27,7 @@ def _publish_one(name: str, df: DataFrame, write, count_target) -> tuple:
         write(name, df)
         return (name, True, int(count_target(name)), None)
     except Exception as exc:  # one failed table must not stop the others
-        return (name, False, None, f"{type(exc).__name__}: {exc}"[:2000])
+        return (name, False, None, f"{type(exc).__name__}: {exc}")
 
 
 def publish_tables(

@@ -9,6 +9,7 @@ folder written by ``rowhouse.sinks.files.write_csv_feed``.
 
 import csv
 import io
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
@@ -27,9 +28,13 @@ FEED_ROWS_SCHEMA = "file_name string, record_no int, " + ", ".join(f"{c} string"
 
 
 def parse_csv_body(body: str) -> list[list[str | None]]:
-    """Data records of one CSV file (header skipped); unquoted empty fields are None."""
+    """Data records of one CSV file; unquoted empty fields are None.
+
+    The header and blank lines are skipped. Fields may have any length.
+    """
+    csv.field_size_limit(sys.maxsize)
     reader = csv.reader(io.StringIO(body, newline=""), quoting=csv.QUOTE_NOTNULL, strict=False)
-    rows = list(reader)
+    rows = [row for row in reader if row]
     return rows[1:] if rows else []
 
 
@@ -41,7 +46,8 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             out[c] = []
         for name, body in zip(pdf["file_name"], pdf["body"]):
             for i, rec in enumerate(parse_csv_body(body or ""), start=1):
-                rec = (list(rec) + [None] * width)[:width]
+                if len(rec) != width:
+                    raise ValueError(f"{name}: record {i} has {len(rec)} fields instead of {width}")
                 out["file_name"].append(name)
                 out["record_no"].append(i)
                 for c, v in zip(RAW_FIELDS, rec):

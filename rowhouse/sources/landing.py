@@ -6,6 +6,9 @@ accepted payload to the raw listing columns. Both are column expressions, so the
 the same way in batch jobs and in Structured Streaming.
 """
 
+import json
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +27,18 @@ def run_id_of(file_name: Column) -> Column:
 
 
 def is_json_object(payload: Column) -> Column:
-    """True when the payload parses as a JSON object."""
-    return F.json_object_keys(payload).isNotNull()
+    """True when the payload is exactly one JSON object, with nothing before or after it."""
+    single = F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1
+    as_value = F.json_object_keys(F.concat(F.lit('{"p":'), payload, F.lit("}"))).isNotNull()
+    # Spark also reads single quotes as string delimiters; JSON has none outside strings.
+    outside = F.regexp_replace(payload, r'"[^"\\]*+(?:\\.[^"\\]*+)*+"', "")
+    return F.json_object_keys(payload).isNotNull() & single & as_value & ~outside.contains("'")
+
+
+def quoted_numbers(payload: Column) -> Column:
+    """The payload with the numbers of feed keys as strings, so that they keep their text."""
+    names = "|".join(re.escape(name) for key in FEED_KEYS for name in {key, json.dumps(key)[1:-1]})
+    return F.regexp_replace(payload, rf'("(?:{names})"\s*:\s*)(-?[0-9][0-9.eE+-]*)(?=\s*[,}}])', '$1"$2"')
 
 
 def reject_reason(payload: Column) -> Column:
@@ -49,7 +62,7 @@ def route(lines: DataFrame) -> DataFrame:
 
 def raw_fields(payload: Column) -> list[Column]:
     """The 13 raw listing columns from a payload (missing key or JSON null gives null)."""
-    parsed = F.from_json(payload, PAYLOAD_SCHEMA)
+    parsed = F.from_json(quoted_numbers(payload), PAYLOAD_SCHEMA)
     return [parsed[k].alias(raw) for k, raw in zip(FEED_KEYS, RAW_FIELDS)]
 
 

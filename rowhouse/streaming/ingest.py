@@ -10,6 +10,8 @@ schema. Each micro-batch, in ``foreachBatch``:
    arrival of the batch;
 3. drops lines already in the store (an anti-join against the store's keys, pruned to
    the runs present in the batch, since the store is partitioned by run);
+   a known line that turns out to have arrived earlier is noted beside the store, and
+   ``read_store`` gives the earliest arrival;
 4. writes the new lines as the batch's own partition (``batch_id=N``) with dynamic
    partition overwrite.
 
@@ -23,9 +25,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from rowhouse.schema import LANDING_SCHEMA, RAW_FIELDS
+from rowhouse.session import list_folder
 from rowhouse.sources import landing
 
 STORE_COLUMNS = ["file_name", "line_no", "first_arrived_at", *RAW_FIELDS]
@@ -39,6 +41,11 @@ class IngestPaths:
     quarantine: str
     checkpoint: str
 
+    @property
+    def arrivals(self) -> str:
+        """Arrivals found later that are earlier than the stored ones."""
+        return f"{self.store}-arrivals"
+
     @classmethod
     def under(cls, root: str) -> "IngestPaths":
         return cls(f"{root}/store", f"{root}/quarantine", f"{root}/checkpoint")
@@ -53,16 +60,16 @@ def landing_stream(spark: SparkSession, source: str, max_files_per_trigger: int
 
 
 def _stored_keys(spark: SparkSession, store: str, runs: list, batch_id: int) -> DataFrame | None:
-    try:
-        stored = spark.read.parquet(store)
-    except AnalysisException:
+    if not any(name.startswith("run_id=") for name in list_folder(spark, store) or []):
         return None
+    stored = spark.read.parquet(store)
     known_runs = [r for r in runs if r is not None]
     in_runs = F.col("run_id").isin(known_runs) if known_runs else F.lit(False)
     if len(known_runs) < len(runs):
         in_runs = in_runs | F.col("run_id").isNull()
     return stored.where(in_runs & (F.col("batch_id") != batch_id)).select(
-        F.col("run_id").alias("_run"), F.col("file_name").alias("_file"), F.col("line_no").alias("_line")
+        F.col("run_id").alias("_run"), F.col("file_name").alias("_file"), F.col("line_no").alias("_line"),
+        F.col("first_arrived_at").alias("_first"),
     )
 
 
@@ -96,6 +103,10 @@ def ingest_batch(
                 & (F.col("file_name") == F.col("_file"))
                 & (F.col("line_no") == F.col("_line"))
             )
+            earlier = first.join(known, same & (F.col("first_arrived_at") < F.col("_first")), "left_semi")
+            earlier.select("run_id", "file_name", "line_no", "first_arrived_at").write.mode("overwrite").parquet(
+                f"{paths.arrivals}/batch_id={batch_id}"
+            )
             first = first.join(known, same, "left_anti")
         new = first.select(
             "file_name",
@@ -127,7 +138,17 @@ def start_ingest(stream: DataFrame, paths: IngestPaths, available_now: bool = Tr
 
 def read_store(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     """The ingested raw store: one row per landing line that is a JSON object."""
-    return spark.read.parquet(paths.store).select(*STORE_COLUMNS)
+    stored = spark.read.parquet(paths.store).select(*STORE_COLUMNS)
+    if list_folder(spark, paths.arrivals) is None:
+        return stored
+    earlier = (
+        spark.read.parquet(paths.arrivals)
+        .groupBy("file_name", "line_no")
+        .agg(F.min("first_arrived_at").alias("_earlier"))
+    )
+    first = F.least("first_arrived_at", "_earlier").alias("first_arrived_at")
+    found = stored.join(earlier, ["file_name", "line_no"], "left")
+    return found.select(*[first if c == "first_arrived_at" else c for c in STORE_COLUMNS])
 
 
 def read_quarantine(spark: SparkSession, paths: IngestPaths) -> DataFrame:

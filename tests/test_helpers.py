@@ -1,19 +1,9 @@
-"""Session and parallelism helpers."""
+"""Session and source helpers."""
 
-from rowhouse.operators.parallel import spread
 from rowhouse.session import job_dir, shared_dir
 from rowhouse.sources.tables import stream_glob
 
 
-def test_spread_only_adds_partitions_when_too_few(spark):
-    small = spark.range(100).coalesce(1)
-    target = spark.sparkContext.defaultParallelism
-    assert spread(small).rdd.getNumPartitions() == target
-    many = spark.range(1000).repartition(target * 2)
-    assert spread(many) is many
-    assert sorted(r.id for r in spread(small).collect()) == list(range(100))
-
-
 def test_job_dirs_are_new_folders_under_the_shared_folder(spark):
     base = shared_dir(spark)
     a, b = job_dir(spark, "x"), job_dir(spark, "x")

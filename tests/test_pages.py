@@ -146,7 +146,7 @@ def test_join_and_unmatched(spark, archive):
     a = joined[f"{SITE}/ban-nha/ban-a-pr1"]
     assert (a["listing_code"], a["title"], a["city"]) == ("20000001", "Bán & mua", "Hà Nội")
     assert joined[f"{SITE}/ban-nha/b-pr2?a=2&utm=1"]["listing_code"] == "20000002"
-    unmatched = {r["canonical_url"]: r["reason"] for r in P.unmatched_cards(P.dedupe_links(P.kept_cards(cards)), P.parsed_detail_pages(archive), archive).collect()}
+    unmatched = {r["canonical_url"]: r["reason"] for r in P.unmatched_cards(P.dedupe_links(P.kept_cards(cards)), archive).collect()}
     assert unmatched == {
         "https://m.nhaban.example/ban-nha/c-pr3": "not_fetched",
         f"{SITE}/ban-nha/d-pr5": "error_status",
