@@ -15,6 +15,7 @@ broadcast.
 """
 
 from collections.abc import Iterable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,20 @@ from rowhouse.schema import CLEAN_COLUMNS, ENGLISH_NAMES
 STORE_ONLY = ("doc_id", "detail_url", "run_id", "inserted_at")
 
 
+class Reading(NamedTuple):
+    """How raw texts are read. The defaults drop prices such as '2,5 tỷ', read '52,5 m²' as 525
+    and delete slashes and separate accents."""
+
+    decimals: bool = False
+    trim_legal: bool = False
+    extra_letters: str = ""
+
+
+DEFAULT_READING = Reading()
+#: Keeps decimal prices and areas, '/' in texts and accents stored apart from their letters.
+RECOVERING = Reading(decimals=True, trim_legal=True, extra_letters="/" + "".join(map(chr, range(0x300, 0x370))))
+
+
 def drop_columns(df: DataFrame, names: Iterable[str] = STORE_ONLY) -> DataFrame:
     """Drop columns by name, ignoring case, and ignoring names that are absent."""
     wanted = {n.lower() for n in names}
@@ -38,22 +53,29 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str] = ENGLISH_NAMES) ->
     return df.select(*[F.col(c).alias(lower.get(c.lower(), c)) for c in df.columns])
 
 
-def typed_columns(raw: DataFrame, clean_text: bool = True) -> dict[str, Column]:
+def typed_columns(
+    raw: DataFrame, clean_text: bool = True, reading: Reading = DEFAULT_READING
+) -> dict[str, Column]:
     """The 12 published columns computed from the raw fields, before any fill.
 
     ``clean_text=False`` leaves Title and Description as stored; text cleaning maps null
     to null and text to text, so profiles that only count nulls skip the regex pass.
     """
-    tidy = text.clean_text if clean_text else (lambda c: c)
+    price = values.parse_price_decimal if reading.decimals else values.parse_price
+    area = values.area_decimal if reading.decimals else values.area_from_digits
+
+    def tidy(c: Column) -> Column:
+        return text.keep_allowed_chars(c, reading.extra_letters) if clean_text else c
+
     return {
         "Property_ID": F.col("listing_code"),
         "Title": tidy(F.col("title")),
         "Street_Name": F.col("street"),
         "District": F.col("district"),
         "City": F.col("city"),
-        "Area": values.area_from_digits(F.col("area_text")),
-        "Price": values.parse_price(F.col("price_text")),
-        "Legal_Status": text.legal_status_prefix(F.col("legal_text")),
+        "Area": area(F.col("area_text")),
+        "Price": price(F.col("price_text")),
+        "Legal_Status": text.legal_status_prefix(F.col("legal_text"), trim=reading.trim_legal),
         "Bedrooms": values.rooms_from_digits(F.col("bedrooms_text")),
         "Bathrooms": values.rooms_from_digits(F.col("bathrooms_text")),
         "Posted_Date": values.parse_posted_date(F.col("posted_text")),
@@ -61,7 +83,12 @@ def typed_columns(raw: DataFrame, clean_text: bool = True) -> dict[str, Column]:
     }
 
 
-def typed_listings(raw: DataFrame, keep: Iterable[str] = (), clean_text: bool = True) -> DataFrame:
+def typed_listings(
+    raw: DataFrame,
+    keep: Iterable[str] = (),
+    clean_text: bool = True,
+    reading: Reading = DEFAULT_READING,
+) -> DataFrame:
     """Typed listing table (12 columns, after ``keep``), nothing filled or filtered.
 
     The store id, detail link and store bookkeeping are dropped first (unless named
@@ -69,7 +96,7 @@ def typed_listings(raw: DataFrame, keep: Iterable[str] = (), clean_text: bool =
     """
     keep = list(keep)
     base = drop_columns(raw, [c for c in STORE_ONLY if c not in keep])
-    cols = typed_columns(base, clean_text)
+    cols = typed_columns(base, clean_text, reading)
     return base.select(*keep, *[expr.alias(name) for name, expr in cols.items()])
 
 
@@ -115,10 +142,10 @@ def filter_priced(df: DataFrame, col: str = "Price") -> DataFrame:
     return df.where(F.col(col) != 0)
 
 
-def clean_listings(raw: DataFrame) -> DataFrame:
+def clean_listings(raw: DataFrame, reading: Reading = DEFAULT_READING) -> DataFrame:
     """Raw records -> the 12-column clean listing table.
 
     The Area median is taken over every input row, before the price filter.
     """
-    typed = typed_listings(raw)
+    typed = typed_listings(raw, reading=reading)
     return filter_priced(fill_missing(typed)).select(*CLEAN_COLUMNS)

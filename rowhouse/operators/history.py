@@ -105,14 +105,17 @@ def new_and_delisted_per_run(docs: DataFrame) -> DataFrame:
     )
     # A code present at run p and not at the following run contributes one 'gone' to
     # that following run.
+    # Counted per run and next appearance first, so that only these few rows are joined.
     gone = (
-        tagged.join(run_seq, "run_id")
+        tagged.groupBy("run_id", "next_seen")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .join(run_seq, "run_id")
         .where(
             F.col("next_run").isNotNull()
             & (F.col("next_seen").isNull() | (F.col("next_seen") != F.col("next_run")))
         )
         .groupBy(F.col("next_run").alias("run_id"))
-        .agg(F.count(F.lit(1)).alias("n_gone"))
+        .agg(F.sum("_n").alias("n_gone"))
     )
     listed = tagged.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("n_listed"),
@@ -184,8 +187,8 @@ def listing_lifetime(docs: DataFrame) -> DataFrame:
     """Per listing code: first and last run, runs present, runs missed in between, whether
     it is still listed in the latest stored run, and days between first and last insert.
 
-    Runs are numbered by their order among all stored runs (one row per run, so the
-    numbering window is small); each code is reduced to one row per run before that.
+    Runs are numbered by their order among all stored runs; the numbers (one for each run)
+    reach the codes as a single map, so codes are never shuffled by run.
     """
     pairs = docs.where(F.col("listing_code").isNotNull()).groupBy("listing_code", "run_id").agg(
         F.min("inserted_at").alias("_first"), F.max("inserted_at").alias("_last")
@@ -193,20 +196,24 @@ def listing_lifetime(docs: DataFrame) -> DataFrame:
     runs = docs.select("run_id").distinct()
     numbered = runs.select("run_id", F.row_number().over(Window.orderBy("run_id")).alias("_pos"))
     latest = runs.agg(F.max("run_id").alias("_latest"))
-    per_code = pairs.join(numbered, "run_id").groupBy("listing_code").agg(
+    numbers = numbered.where("run_id IS NOT NULL").agg(
+        F.map_from_entries(F.collect_list(F.struct("run_id", "_pos"))).alias("_numbers")
+    )
+    per_code = pairs.where("run_id IS NOT NULL").groupBy("listing_code").agg(
         F.min("run_id").alias("first_run_id"),
         F.max("run_id").alias("last_run_id"),
         F.count(F.lit(1)).alias("n_runs"),
-        (F.max("_pos") - F.min("_pos") + 1 - F.count(F.lit(1))).cast("bigint").alias("n_missed_runs"),
         F.min("_first").alias("_first"),
         F.max("_last").alias("_last"),
     )
+    number = numbers.select("_numbers").scalar()
+    between = F.element_at(number, F.col("last_run_id")) - F.element_at(number, F.col("first_run_id"))
     return per_code.select(
         "listing_code",
         "first_run_id",
         "last_run_id",
         "n_runs",
-        "n_missed_runs",
+        (between + 1 - F.col("n_runs")).cast("bigint").alias("n_missed_runs"),
         (F.col("last_run_id") == latest.select("_latest").scalar()).alias("still_listed"),
         ((F.unix_micros("_last") - F.unix_micros("_first")) / 8.64e10).alias("days_listed"),
     )

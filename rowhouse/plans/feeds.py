@@ -75,18 +75,34 @@ def sink_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_copies"))
 
 
-def _staged_clean(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+def _staged_clean(
+    spark: SparkSession, data_dir: str, root: str, reading: cleaning.Reading = cleaning.DEFAULT_READING
+) -> DataFrame:
     """Clean listings computed once and written to the job folder; the three tables
     are built from that copy, which also cuts the lineage before the writes."""
-    write_table(cleaning.clean_listings(listing_docs(spark, data_dir)), f"{root}/_clean")
+    write_table(cleaning.clean_listings(listing_docs(spark, data_dir), reading), f"{root}/_clean")
     return spark.read.parquet(f"{root}/_clean")
 
 
 def publish_relational_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace the property, location and listing tables in the folder ``target``; report each
     outcome."""
-    root = target or lasting_dir(spark, "tables", data_dir)
     clean = _staged_clean(spark, data_dir, job_dir(spark, "clean"))
+    return _publish(spark, clean, target or lasting_dir(spark, "tables", data_dir))
+
+
+def publish_recovered_listings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Clean the store with decimal prices and areas, trimmed legal status and undamaged texts,
+    replace the three relational tables in the folder ``target`` from these rows and return them."""
+    clean = _staged_clean(spark, data_dir, job_dir(spark, "clean"), cleaning.RECOVERING)
+    report = _publish(spark, clean, target or lasting_dir(spark, "recovered-tables", data_dir))
+    failed = report.where("NOT ok").collect()
+    if failed:
+        raise RuntimeError(f"tables not published: {failed}")
+    return clean
+
+
+def _publish(spark: SparkSession, clean: DataFrame, root: str) -> DataFrame:
     tables = {
         "property": model.property_table(clean),
         "location": model.location_table(clean),

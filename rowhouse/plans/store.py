@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rowhouse.functions import text, values
 from rowhouse.operators import cleaning, history, medians, model, quality, stats
 from rowhouse.schema import CLEAN_COLUMNS
+from rowhouse.sources.documents import read_stored_names
 from rowhouse.sources.tables import crawl_pages, crawl_runs, listing_docs
 
 
@@ -25,6 +26,11 @@ def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_listings(_docs(spark, data_dir))
 
 
+def clean_collection(spark: SparkSession, path: str) -> DataFrame:
+    """The clean listing table of a JSON-lines collection under the crawler's own field names."""
+    return cleaning.clean_listings(read_stored_names(spark, path))
+
+
 def property_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Property table: one row per clean listing (no deduplication, so Property_ID may be
     null or repeated) with area, price, rooms, legal status, description and posting
