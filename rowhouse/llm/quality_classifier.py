@@ -129,7 +129,8 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text")
             for text in batch.column(text_col).to_pylist():
                 buckets = buckets_of(text or "", bits)
                 odds.append(float(model.odds[buckets].mean(dtype=np.float64)) if len(buckets) else 0.0)
-            scores = 1 / (1 + np.exp(-(np.array(odds, dtype=np.float64) + model.bias)))
+            log_odds = np.clip(np.array(odds, dtype=np.float64) + model.bias, -700, 700)
+            scores = 1 / (1 + np.exp(-log_odds))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], names=[*batch.schema.names, score])
 
     return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(score, DoubleType())]))
