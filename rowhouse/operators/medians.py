@@ -2,8 +2,8 @@
 
 The exact lower median is the ceil(n/2)-th smallest non-null value (for even n the
 lower middle value, never an average). Spark's percentile functions either interpolate
-or buffer every value of a group in one task, so the exact median here is a two-level
-selection over a histogram:
+or buffer every value of a group in one task, so the exact median here is a selection
+over a histogram that narrows down to ever smaller buckets:
 
 1. ``groupBy(keys, value).count()`` – partial aggregation collapses repeated values on
    the map side, and the shuffle is spread over (keys, value), so a hot group is split
@@ -13,12 +13,13 @@ selection over a histogram:
    of that range). A running count over a group's bucket totals (bounded by ranges x
    sub-ranges, whatever the data) finds the bucket holding rank ceil(n/2) and the rank
    inside it.
-3. An equi-join on (keys, bucket) keeps that bucket's distinct values, and a running
-   count over them picks the value.
+3. For 64-bit types, whose buckets can still hold any number of distinct values, the
+   bucket found is split again into 2^20 equal parts between its smallest and largest
+   value. A bucket of a 32-bit type holds few enough values as it is.
+4. A running count over the distinct values of the last bucket picks the value.
 
-Every window therefore sees at most one group's bucket totals or the distinct values of
-one bucket (1/1,024 of a power-of-two range), never all rows or all values of a hot
-group.
+Every window therefore sees a number of rows that the type bounds (a few million narrow
+ones at most), never all rows or all values of a hot group.
 """
 
 from collections.abc import Sequence
@@ -28,6 +29,9 @@ from pyspark.sql import functions as F
 
 
 SUB_RANGES = 1024
+#: Equal parts of a bucket of a 64-bit type.
+FINE_PARTS = 1 << 20
+NARROW_TYPES = ("tinyint", "smallint", "int", "float", "date")
 
 
 def magnitude_range(v: Column) -> Column:
@@ -48,55 +52,58 @@ def sub_range(v: Column, rng: Column) -> Column:
     return (F.signum(v.cast("double")).cast("int") * clamped).cast("int")
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], extra: list[str]) -> DataFrame:
-    """Inner join on ``keys`` (nulls equal) and ``extra`` (plain equality); the right
-    side's columns are renamed first, since both sides derive from the same plan."""
-    renamed = right.select(*[F.col(c).alias(f"_j{i}") for i, c in enumerate(right.columns)])
-    alias = {c: f"_j{i}" for i, c in enumerate(right.columns)}
-    cond = [F.col(k).eqNullSafe(F.col(alias[k])) for k in keys] + [F.col(c) == F.col(alias[c]) for c in extra]
-    joined = left.join(renamed, cond, "inner")
-    carried = [c for c in right.columns if c not in keys + extra]
-    kept = [c for c in left.columns if c not in carried]
-    return joined.select(*kept, *[F.col(alias[c]).alias(c) for c in carried])
+def _values_at_rank(hist: DataFrame, keys: list[str], place: list[str], rank: str | None = None) -> DataFrame:
+    """The distinct values of the bucket (columns ``place``) that holds each group's rank.
+
+    Adds the rank inside the bucket as ``_r`` and the bucket's smallest and largest value. The
+    rank sought is the column ``rank`` of ``hist``, by default the middle one.
+    """
+    totals = hist.groupBy(*keys, *place).agg(
+        F.sum("_c").alias("_bc"),
+        F.min("_v").alias("_low"),
+        F.max("_v").alias("_high"),
+        *([F.first(rank).alias("_sought")] if rank else []),
+    )
+    group = Window.partitionBy(*keys)
+    upto = group.orderBy(*place).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sought = F.col("_sought") if rank else F.ceil(F.sum("_bc").over(group) / 2)
+    ranked = totals.withColumn("_cum", F.sum("_bc").over(upto)).withColumn("_r", sought - F.col("_cum") + F.col("_bc"))
+    hit = ranked.where((F.col("_r") > 0) & (F.col("_r") <= F.col("_bc")))
+
+    # Null-safe throughout: plain equality would add filters to one use of the histogram only,
+    # and Spark could not share its shuffle between both.
+    found = hit.select(*[F.col(c).alias(f"_j_{c}") for c in keys + place], "_r", "_low", "_high")
+    same = [F.col(c).eqNullSafe(F.col(f"_j_{c}")) for c in keys + place]
+    return hist.select(*keys, *place, "_v", "_c").join(found, same).select(*keys, "_v", "_c", "_r", "_low", "_high")
 
 
 def lower_median(
-    df: DataFrame, value: str | Column, by: Sequence[str] = (), name: str = "median"
+    df: DataFrame,
+    value: str | Column,
+    by: Sequence[str] = (),
+    name: str = "median",
+    weight: str | Column | None = None,
 ) -> DataFrame:
     """Exact lower median of ``value`` per group of ``by`` (one row when ``by`` is empty).
 
-    Groups whose values are all null are absent; for an ungrouped median use
-    ``global_lower_median`` to get a null instead.
+    A row counts ``weight`` times, by default once. Groups whose values are all null are
+    absent; for an ungrouped median use ``global_lower_median`` to get a null instead.
     """
     v = value if isinstance(value, Column) else F.col(value)
+    times = F.lit(1) if weight is None else F.col(weight) if isinstance(weight, str) else weight
     keys = list(by)
-    values = df.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull())
-    hist = values.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    values = df.select(*keys, v.alias("_v"), times.alias("_c")).where(F.col("_v").isNotNull())
+    hist = values.groupBy(*keys, "_v").agg(F.sum("_c").alias("_c"))
     hist = hist.withColumn("_k1", magnitude_range(F.col("_v"))).withColumn(
         "_k2", sub_range(F.col("_v"), F.col("_k1"))
     )
+    inside = _values_at_rank(hist, keys, ["_k1", "_k2"])
+    if dict(hist.dtypes)["_v"] not in NARROW_TYPES:
+        low, high = F.col("_low").cast("double"), F.col("_high").cast("double")
+        part = F.floor((F.col("_v").cast("double") - low) / (high - low) * FINE_PARTS)
+        fine = inside.withColumn("_k3", F.when(high > low, part).otherwise(0)).withColumnRenamed("_r", "_before")
+        inside = _values_at_rank(fine, keys, ["_k3"], "_before")
 
-    # Bucket totals: at most a few hundred ranges x 1,024 sub-ranges per group.
-    buckets = hist.groupBy(*keys, "_k1", "_k2").agg(F.sum("_c").alias("_bc"))
-    upto = (
-        Window.partitionBy(*keys)
-        .orderBy("_k1", "_k2")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    ranked = buckets.select(
-        *keys,
-        "_k1",
-        "_k2",
-        "_bc",
-        F.sum("_bc").over(upto).alias("_cum"),
-        F.sum("_bc").over(Window.partitionBy(*keys)).alias("_n"),
-    )
-    target = F.ceil(F.col("_n") / 2)
-    hit = ranked.where((F.col("_cum") >= target) & (F.col("_cum") - F.col("_bc") < target)).select(
-        *keys, "_k1", "_k2", (target - (F.col("_cum") - F.col("_bc"))).alias("_r")
-    )
-
-    inside = _null_safe_join(hist, hit, keys, ["_k1", "_k2"])
     ordered = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     within = inside.select(*keys, "_v", "_c", "_r", F.sum("_c").over(ordered).alias("_cum"))
     hit_value = (F.col("_cum") >= F.col("_r")) & (F.col("_cum") - F.col("_c") < F.col("_r"))

@@ -5,23 +5,30 @@ from pyspark.sql import functions as F
 
 from rowhouse.operators.medians import lower_median
 
+#: Parts over which the listings of one run and city are spread in a join.
+SALTS = 64
+
 
 def district_price_stats(clean: DataFrame) -> DataFrame:
     """Per (City, District): count, min/max/mean price, mean area and lower median price.
 
-    The plain aggregates use partial aggregation; the median comes from the histogram
-    median (one row per distinct price per group), joined back on the group keys with
-    null-safe equality.
+    All of them come from one histogram of the prices of each group, so the listings are
+    read and shuffled once, and a hot district is spread over its prices.
     """
     keys = ["City", "District"]
-    basic = clean.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_rows"),
+    area = F.col("Area").cast("double")
+    prices = clean.groupBy(*keys, "Price").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(area).alias("_area"), F.count(area).alias("_areas")
+    )
+    price, n = F.col("Price").cast("double"), F.col("_n")
+    basic = prices.groupBy(*keys).agg(
+        F.sum("_n").alias("n_rows"),
         F.min("Price").alias("min_price"),
         F.max("Price").alias("max_price"),
-        F.avg(F.col("Price").cast("double")).alias("avg_price"),
-        F.avg(F.col("Area").cast("double")).alias("avg_area"),
+        F.try_divide(F.sum(price * n), F.sum(F.when(price.isNotNull(), n))).alias("avg_price"),
+        F.try_divide(F.sum("_area"), F.sum("_areas")).alias("avg_area"),
     )
-    med = lower_median(clean, "Price", keys, "median_price")
+    med = lower_median(prices, "Price", keys, "median_price", weight="_n")
     cond = [basic[k].eqNullSafe(med[k]) for k in keys]
     return basic.join(med, cond, "left").select(
         *[basic[k] for k in keys],
@@ -58,7 +65,6 @@ def approx_price_per_m2_by_city(clean: DataFrame, rank_error: float = 0.01) -> D
     return counts.select("City", "n_rows", F.col("median_ppm").cast("double"))
 
 
-
 def price_trend_by_city(typed_with_run: DataFrame) -> DataFrame:
     """Per (run_id, City): usable-price records, distinct listings, lower median price and
     lower median price per m² over records with a stored area.
@@ -95,9 +101,7 @@ def price_per_m2_outliers(typed_with_run: DataFrame, k: float = 5.0) -> DataFram
 
     Uses priced records with a stored area (no imputed areas). Per (run_id, City) the
     exact lower median m of price per m² and the lower median of |value - m| (MAD) are
-    computed with the histogram median; groups whose MAD is 0 flag nothing. The group
-    statistics are one row per group, so joining them back needs no shuffle of the
-    listings when the planner broadcasts them.
+    computed with the histogram median; groups whose MAD is 0 flag nothing.
     """
     keys = ["run_id", "City"]
     priced = typed_with_run.where((F.col("Price") != 0) & (F.col("Area") > 0)).select(
@@ -127,8 +131,15 @@ def price_per_m2_outliers(typed_with_run: DataFrame, k: float = 5.0) -> DataFram
 
 
 def _join_on_groups(rows: DataFrame, stats: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` with the statistics of their group.
+
+    Each group is spread over ``SALTS`` parts, so that a city with most listings does not
+    meet its one row of statistics in one task where the planner shuffles both sides.
+    """
     values = [c for c in stats.columns if c not in keys]
-    renamed = stats.select(*[F.col(k).alias(f"_g_{k}") for k in keys], *values)
+    parts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_g_salt")
+    renamed = stats.select(*[F.col(k).alias(f"_g_{k}") for k in keys], *values, parts)
+    salt = F.pmod(F.xxhash64("Property_ID", "Price", "Area"), F.lit(SALTS))
     cond = [F.col(k).eqNullSafe(F.col(f"_g_{k}")) for k in keys]
-    joined = rows.join(renamed, cond, "inner")
-    return joined.drop(*[f"_g_{k}" for k in keys])
+    joined = rows.join(renamed, [*cond, salt == F.col("_g_salt")], "inner")
+    return joined.drop("_g_salt", *[f"_g_{k}" for k in keys])
