@@ -172,15 +172,16 @@ def crawl_run_yield(runs: DataFrame, docs: DataFrame, pages: DataFrame) -> DataF
 def latest_records(docs: DataFrame) -> DataFrame:
     """Per listing code, the stored record with the greatest (inserted_at, doc_id).
 
-    ``max_by`` over a struct of the whole row keeps one candidate per task for each
-    code before the shuffle, so the pinned listing (in every run) costs nothing extra.
+    The latest record is found on these three columns alone, so texts of superseded records
+    are never sorted or aggregated. Of repeated records one stays.
     """
     coded = docs.where(F.col("listing_code").isNotNull())
-    cols = [c for c in docs.columns]
-    kept = coded.groupBy("listing_code").agg(
-        F.max_by(F.struct(*cols), F.struct("inserted_at", "doc_id")).alias("_r")
-    )
-    return kept.select("_r.*")
+    place = F.struct("inserted_at", "doc_id")
+    latest = coded.groupBy(F.col("listing_code").alias("_code")).agg(F.max(place).alias("_latest"))
+    # Nothing comes after the latest, so >= means equal. As no join key, it leaves the rows
+    # dealt by code, and taking one of repeated records needs no further shuffle.
+    kept = coded.join(latest, (F.col("listing_code") == F.col("_code")) & (place >= F.col("_latest")), "left_semi")
+    return kept.dropDuplicates(["listing_code"])
 
 
 def listing_lifetime(docs: DataFrame) -> DataFrame:

@@ -77,6 +77,21 @@ def _values_at_rank(hist: DataFrame, keys: list[str], place: list[str], rank: st
     return hist.select(*keys, *place, "_v", "_c").join(found, same).select(*keys, "_v", "_c", "_r", "_low", "_high")
 
 
+def middle_values(hist: DataFrame, keys: list[str]) -> DataFrame:
+    """Of a histogram (keys, ``_v``, ``_c``), the last bucket of each group: values among which
+    the median is the one with rank ``_r``."""
+    hist = hist.withColumn("_k1", magnitude_range(F.col("_v"))).withColumn(
+        "_k2", sub_range(F.col("_v"), F.col("_k1"))
+    )
+    inside = _values_at_rank(hist, keys, ["_k1", "_k2"])
+    if dict(hist.dtypes)["_v"] in NARROW_TYPES:
+        return inside
+    low, high = F.col("_low").cast("double"), F.col("_high").cast("double")
+    part = F.floor((F.col("_v").cast("double") - low) / (high - low) * FINE_PARTS)
+    fine = inside.withColumn("_k3", F.when(high > low, part).otherwise(0)).withColumnRenamed("_r", "_before")
+    return _values_at_rank(fine, keys, ["_k3"], "_before")
+
+
 def lower_median(
     df: DataFrame,
     value: str | Column,
@@ -94,16 +109,7 @@ def lower_median(
     keys = list(by)
     values = df.select(*keys, v.alias("_v"), times.alias("_c")).where(F.col("_v").isNotNull())
     hist = values.groupBy(*keys, "_v").agg(F.sum("_c").alias("_c"))
-    hist = hist.withColumn("_k1", magnitude_range(F.col("_v"))).withColumn(
-        "_k2", sub_range(F.col("_v"), F.col("_k1"))
-    )
-    inside = _values_at_rank(hist, keys, ["_k1", "_k2"])
-    if dict(hist.dtypes)["_v"] not in NARROW_TYPES:
-        low, high = F.col("_low").cast("double"), F.col("_high").cast("double")
-        part = F.floor((F.col("_v").cast("double") - low) / (high - low) * FINE_PARTS)
-        fine = inside.withColumn("_k3", F.when(high > low, part).otherwise(0)).withColumnRenamed("_r", "_before")
-        inside = _values_at_rank(fine, keys, ["_k3"], "_before")
-
+    inside = middle_values(hist, keys)
     ordered = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     within = inside.select(*keys, "_v", "_c", "_r", F.sum("_c").over(ordered).alias("_cum"))
     hit_value = (F.col("_cum") >= F.col("_r")) & (F.col("_cum") - F.col("_c") < F.col("_r"))

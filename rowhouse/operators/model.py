@@ -2,10 +2,11 @@
 
 Keys are content-derived (``rowhouse.functions.keys``), so the location table and the
 listing table compute the same ``Location_ID`` independently, without a join or a
-global sort, and every run gives the same keys.
+global sort, and every run gives the same keys. A ``Listing_ID`` also numbers listings
+whose hashes are equal, so it is unique whatever the size of the table.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowhouse.functions.keys import content_key
@@ -16,6 +17,10 @@ LOCATION_KEY = ("District", "City", "Street_Name")
 # Identical listing rows are expanded from their count in chunks of this many rows,
 # so that a listing repeated millions of times is spread over many tasks.
 EXPAND_CHUNK = 100_000
+# The lowest bits of a Listing_ID number the rows of a chunk, the next ones the chunks of
+# equal hash; the hash fills the rest.
+ROW_BITS = 17
+CLASH_BITS = 8
 
 
 def location_id() -> Column:
@@ -63,17 +68,19 @@ def listing_table_from_groups(counted: DataFrame) -> DataFrame:
         "_n",
         F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / EXPAND_CHUNK))).alias("_chunk"),
     )
-    # Spread the chunks over tasks before generating their rows.
-    spread = chunks.repartition(F.col("_chunk"), *[F.col(c) for c in group])
-    first = F.col("_chunk") * EXPAND_CHUNK + 1
-    last = F.least(F.col("_n"), (F.col("_chunk") + 1) * EXPAND_CHUNK)
-    rows = spread.select(*group, F.explode(F.sequence(first, last)).alias("_rank"))
     loc = location_id()
+    hash_ = content_key(F.col("Property_ID"), loc, F.col("Title"), F.col("_chunk"))
+    slot = hash_.bitwiseAND((1 << (64 - ROW_BITS - CLASH_BITS)) - 1)
+    # Numbering the chunks of each hash also spreads them over tasks before their rows are made.
+    nth = F.row_number().over(Window.partitionBy("_slot").orderBy("_chunk", *group)) - 1
+    too_many = F.raise_error(F.lit("more listings share a hash than a Listing_ID can number"))
+    numbered = chunks.withColumn("_slot", slot).withColumn("_nth", nth)
+    clash = F.when(F.col("_nth") < 1 << CLASH_BITS, F.col("_nth").cast("bigint")).otherwise(too_many)
+    left = F.least(F.col("_n") - F.col("_chunk") * EXPAND_CHUNK, F.lit(EXPAND_CHUNK))
+    first = F.shiftleft("_slot", ROW_BITS + CLASH_BITS).bitwiseOR(F.shiftleft(clash, ROW_BITS))
+    rows = numbered.select(*group, first.alias("_first"), F.explode(F.sequence(F.lit(0), left - 1)).alias("_row"))
     return rows.select(
-        content_key(F.col("Property_ID"), loc, F.col("Title"), F.col("_rank")).alias("Listing_ID"),
-        "Property_ID",
-        loc.alias("Location_ID"),
-        "Title",
+        F.col("_first").bitwiseOR(F.col("_row")).alias("Listing_ID"), "Property_ID", loc.alias("Location_ID"), "Title"
     ).select(*LISTING_COLUMNS)
 
 
@@ -86,14 +93,19 @@ def listing_table(clean: DataFrame) -> DataFrame:
     """One row per clean listing: Listing_ID, Property_ID, Location_ID, Title.
 
     Rows equal on (Property_ID, location, Title) are counted, and the group is expanded
-    back to that many rows numbered 1..n; Listing_ID is the key of
-    (Property_ID, Location_ID, Title, n). The output therefore depends only on the rows'
-    content, never on partitioning or order, and a heavily repeated listing is counted
-    with partial aggregation and expanded in parallel chunks.
+    back to that many rows in chunks. Listing_ID is made of the chunk's hash, its place among
+    the chunks of equal hash and the row's place in the chunk, so it is unique, and it depends
+    only on the rows' content, never on partitioning or order. A heavily repeated listing is
+    counted with partial aggregation and expanded in parallel.
     """
     return listing_table_from_groups(listing_groups(clean))
 
 
+def shared_location_keys(location: DataFrame) -> DataFrame:
+    """Location_ID values that occur more than once, with their ``count``."""
+    return location.groupBy("Location_ID").count().where("count > 1")
+
+
 def key_checks(location: DataFrame, listing: DataFrame) -> DataFrame:
     """Key checks before publishing: (check_name, passed, violations).
 
@@ -102,9 +114,7 @@ def key_checks(location: DataFrame, listing: DataFrame) -> DataFrame:
     * listing_location_found – listing rows whose Location_ID does not match exactly one
       location row.
     """
-    dup_loc = (
-        location.groupBy("Location_ID").count().where("count > 1").agg(F.count(F.lit(1)).alias("v"))
-    )
+    dup_loc = shared_location_keys(location).agg(F.count(F.lit(1)).alias("v"))
     dup_lst = (
         listing.groupBy("Listing_ID").count().where("count > 1").agg(F.count(F.lit(1)).alias("v"))
     )
@@ -131,20 +141,23 @@ def key_checks(location: DataFrame, listing: DataFrame) -> DataFrame:
     )
 
 
-def merge_locations(published: DataFrame, clean_batch: DataFrame) -> DataFrame:
-    """Merge a batch's locations into a published location table.
+def merge_locations(published: DataFrame, batch: DataFrame) -> DataFrame:
+    """Merge the locations of ``batch`` (District, City, Street_Name) into a published table.
 
-    Locations already published keep their Location_ID; new ones get their content key,
-    or, if that key is already taken by a different published location (a hash
-    collision), a key salted with the attempt number. Re-merging the same batch changes
-    nothing. Matching is null-safe on the three text columns.
+    Locations already published keep their Location_ID; new ones get their content key. New
+    ones whose key another location has, published or new, are numbered from the largest key
+    on, so every key is unique. Re-merging the same batch changes nothing. Matching is
+    null-safe on the three text columns.
     """
-    incoming = location_table(clean_batch)
+    incoming = location_table(batch)
     cond = [published[c].eqNullSafe(incoming[c]) for c in LOCATION_KEY]
-    new = incoming.join(published, cond, "left_anti")
-    taken = published.select(F.col("Location_ID").alias("_taken"))
-    clash = F.col("Location_ID") == F.col("_taken")
-    free = new.join(taken, clash, "left_anti").select(*LOCATION_COLUMNS)
-    salted = content_key(*[F.col(c) for c in LOCATION_KEY], F.lit("1"))
-    rekeyed = new.join(taken, clash, "left_semi").select(salted.alias("Location_ID"), *LOCATION_KEY)
+    new = incoming.join(published, cond, "left_anti").select(*LOCATION_COLUMNS)
+    keys = published.select("Location_ID").unionByName(new.select("Location_ID"))
+    shared = keys.groupBy(F.col("Location_ID").alias("_shared")).count().where("count > 1").select("_shared")
+    clash = F.col("Location_ID") == F.col("_shared")
+    largest = keys.agg(F.max("Location_ID").alias("_largest")).scalar()
+    # Only locations with equal 64-bit hashes are numbered here.
+    following = largest + F.row_number().over(Window.orderBy(*LOCATION_KEY))
+    rekeyed = new.join(shared, clash, "left_semi").select(following.alias("Location_ID"), *LOCATION_KEY)
+    free = new.join(shared, clash, "left_anti")
     return published.select(*LOCATION_COLUMNS).unionByName(free).unionByName(rekeyed)

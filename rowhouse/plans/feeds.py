@@ -103,6 +103,10 @@ def publish_recovered_listings(spark: SparkSession, data_dir: str, target: str |
 
 
 def _publish(spark: SparkSession, clean: DataFrame, root: str) -> DataFrame:
+    """Write the three tables, unless two locations have the same key (listings never do)."""
+    clashes = model.shared_location_keys(model.location_table(clean)).collect()
+    if clashes:
+        raise RuntimeError(f"nothing published, as several locations share these keys: {clashes}")
     tables = {
         "property": model.property_table(clean),
         "location": model.location_table(clean),

@@ -60,11 +60,10 @@ def stream_clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per run: distinct landing lines, accepted, rejected and latest arrival, kept by
-    checkpointed streaming aggregations."""
+    """Per run: distinct landing lines, accepted, rejected and latest arrival, counted by a
+    checkpointed stream."""
     root = job_dir(spark, "run-counts")
-    for query in counts.start_run_counts(_landing_stream(spark, data_dir), root):
-        query.awaitTermination()
+    counts.start_run_counts(_landing_stream(spark, data_dir), root).awaitTermination()
     return counts.run_counts(spark, root)
 
 

@@ -52,10 +52,17 @@ def merge_snapshot(table: VersionedTable, batch: DataFrame) -> DataFrame:
 
 
 def merge_location_dimension(table: VersionedTable, clean_batch: DataFrame) -> DataFrame:
-    """Merge a batch of clean listings into the published location table."""
+    """Merge a batch of clean listings into the published location table.
+
+    The batch's locations are written first, so that it is cleaned only once.
+    """
     current = table.current()
-    merged = model.location_table(clean_batch) if current is None else model.merge_locations(current, clean_batch)
-    return table.publish(merged)
+    if current is None:
+        return table.publish(model.location_table(clean_batch))
+    spark = clean_batch.sparkSession
+    found = f"{job_dir(spark, 'batch-locations')}/table"
+    write_table(model.location_table(clean_batch), found)
+    return table.publish(model.merge_locations(current, spark.read.parquet(found)))
 
 
 def latest_listing_snapshot(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -381,11 +381,15 @@ SELECT * FROM (VALUES ('location_id_unique', true, 0::BIGINT), ('listing_id_uniq
 """
 
 
+def signed(unsigned: str) -> str:
+    """A HUGEINT of 64 bits as the BIGINT with the same bits."""
+    return f"(({unsigned} + 9223372036854775808) % 18446744073709551616 - 9223372036854775808)::BIGINT"
+
+
 def content_key(*exprs: str) -> str:
     """SQL form of ``rowhouse.functions.keys.content_key``."""
     enc = [f"coalesce(CAST(strlen(CAST({e} AS VARCHAR)) AS VARCHAR) || ':' || CAST({e} AS VARCHAR), '~')" for e in exprs]
-    unsigned = f"('0x' || substr(md5(concat_ws('|', {', '.join(enc)})), 1, 16))::UBIGINT::HUGEINT"
-    return f"(({unsigned} + 9223372036854775808) % 18446744073709551616 - 9223372036854775808)::BIGINT"
+    return signed(f"('0x' || substr(md5(concat_ws('|', {', '.join(enc)})), 1, 16))::UBIGINT::HUGEINT")
 
 
 LOCATION_TABLE_SQL = f"""
@@ -395,10 +399,14 @@ FROM (SELECT DISTINCT District, City, Street_Name FROM ({CLEAN_LISTINGS_SQL}))
 
 _LOC = content_key("District", "City", "Street_Name")
 
+# 39 bits of hash, 8 that number chunks of equal hash and 17 that number the rows of a chunk.
 LISTING_TABLE_SQL = f"""
-SELECT {content_key('Property_ID', _LOC, 'Title', 'r')} AS Listing_ID, Property_ID, {_LOC} AS Location_ID, Title
-FROM (SELECT Property_ID, District, City, Street_Name, Title, count(*) AS n
-      FROM ({CLEAN_LISTINGS_SQL}) GROUP BY ALL) g, range(1, g.n + 1) AS t(r)
+SELECT {signed("slot::HUGEINT * 33554432 + nth * 131072 + r")} AS Listing_ID, Property_ID, {_LOC} AS Location_ID, Title
+FROM (SELECT *, row_number() OVER (PARTITION BY slot ORDER BY chunk, Property_ID, District, City, Street_Name, Title) - 1 AS nth
+      FROM (SELECT g.*, chunk, {content_key('Property_ID', _LOC, 'Title', 'chunk')} & 549755813887 AS slot
+            FROM (SELECT Property_ID, District, City, Street_Name, Title, count(*) AS n
+                  FROM ({CLEAN_LISTINGS_SQL}) GROUP BY ALL) g, range(0, (g.n - 1) // 100000 + 1) AS c(chunk))) s,
+     range(0, least(s.n - s.chunk * 100000, 100000)) AS t(r)
 """
 
 

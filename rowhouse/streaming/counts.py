@@ -1,63 +1,64 @@
-"""Running per-run counts of landing lines, as streaming aggregates.
+"""Running per-run counts of landing lines.
 
-Two checkpointed streaming aggregations over the same landing stream, each in complete
-mode with one row per run (runs are few, so the state and the result stay small):
+Every micro-batch adds to two tables under one folder:
 
-* lines: ``dropDuplicates(file_name, line_no)`` (a redelivered file or repeated line
-  counts once; the deduplication state is keyed and spread by line), then per run the
-  number of lines, accepted and rejected;
-* arrivals: per run the latest ``arrived_at`` of any row, redeliveries included.
+* ``lines``: one narrow row for each line not seen in an earlier batch (a redelivered file or
+  repeated line counts once), partitioned by run and batch. Lines are looked up only in the
+  runs that the batch touches, so no streaming state grows with the number of lines.
+* ``arrivals``: the latest ``arrived_at`` of any row per run, redeliveries included.
 
-Each query writes its complete result to a small table on every trigger; ``run_counts``
-joins the two. A restart resumes from the checkpointed state and gives the same counts.
+``run_counts`` sums both up. A replayed batch replaces its own files, and a restart resumes
+from the checkpoint, so the counts stay the same.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowhouse.sources import landing
+from rowhouse.streaming.ingest import same_line, stored_lines, write_batch
 
 
-def _overwrite(path: str):
-    def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(path)
-
-    return write
+def count_batch(batch: DataFrame, batch_id: int, root: str) -> None:
+    """Process one micro-batch (idempotent for a given batch_id)."""
+    spark = batch.sparkSession
+    lines = (
+        landing.route(batch)
+        .groupBy("run_id", "file_name", "line_no")
+        .agg(F.min_by("accepted", "arrived_at").alias("accepted"), F.max("arrived_at").alias("_last"))
+        .persist()
+    )
+    try:
+        arrivals = lines.groupBy("run_id").agg(F.max("_last").alias("last_arrived_at"))
+        arrivals.write.mode("overwrite").parquet(f"{root}/arrivals/batch_id={batch_id}")
+        runs = [r[0] for r in lines.select("run_id").distinct().collect()]
+        known = stored_lines(spark, f"{root}/lines", runs, batch_id)
+        new = lines if known is None else lines.join(known.select("_run", "_file", "_line"), same_line(), "left_anti")
+        write_batch(new.select("run_id", "file_name", "line_no", "accepted"), batch_id, f"{root}/lines")
+    finally:
+        lines.unpersist()
 
 
 def start_run_counts(stream: DataFrame, root: str, available_now: bool = True):
-    """Start both aggregations; returns the two streaming queries."""
-    routed = landing.route(stream)
+    """Start counting; with ``available_now`` the query stops once the source is drained."""
+    writer = stream.writeStream.foreachBatch(lambda df, bid: count_batch(df, bid, root)).option(
+        "checkpointLocation", f"{root}/checkpoint"
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def run_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Current counts: one row per run."""
     lines = (
-        routed.dropDuplicates(["file_name", "line_no"])
-        .groupBy("run_id")
+        spark.read.parquet(f"{root}/lines")
+        .groupBy(F.col("run_id").cast("bigint").alias("run_id"))
         .agg(
             F.count(F.lit(1)).alias("n_lines"),
-            F.count_if(F.col("accepted")).alias("n_accepted"),
+            F.count_if("accepted").alias("n_accepted"),
             F.count_if(~F.col("accepted")).alias("n_rejected"),
         )
     )
-    arrivals = routed.groupBy("run_id").agg(F.max("arrived_at").alias("last_arrived_at"))
-    queries = []
-    for name, agg in (("lines", lines), ("arrivals", arrivals)):
-        writer = (
-            agg.writeStream.outputMode("complete")
-            .foreachBatch(_overwrite(f"{root}/{name}"))
-            .option("checkpointLocation", f"{root}/checkpoint-{name}")
-        )
-        writer = writer.trigger(availableNow=True) if available_now else writer
-        queries.append(writer.start())
-    return queries
-
-
-def run_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Current per-run counts from the two aggregate tables."""
-    lines = spark.read.parquet(f"{root}/lines")
-    arrivals = spark.read.parquet(f"{root}/arrivals")
-    return lines.join(arrivals, "run_id", "left").select(
-        "run_id",
-        F.col("n_lines").cast("bigint"),
-        F.col("n_accepted").cast("bigint"),
-        F.col("n_rejected").cast("bigint"),
-        "last_arrived_at",
+    arrivals = spark.read.parquet(f"{root}/arrivals").groupBy(F.col("run_id").alias("_run")).agg(
+        F.max("last_arrived_at").alias("last_arrived_at")
     )
+    return lines.join(arrivals, F.col("run_id").eqNullSafe(F.col("_run")), "left").drop("_run")

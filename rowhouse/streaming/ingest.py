@@ -23,7 +23,7 @@ checkpoint folder.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowhouse.schema import LANDING_SCHEMA, RAW_FIELDS
@@ -59,7 +59,11 @@ def landing_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return reader.parquet(source)
 
 
-def _stored_keys(spark: SparkSession, store: str, runs: list, batch_id: int) -> DataFrame | None:
+def stored_lines(spark: SparkSession, store: str, runs: list, batch_id: int) -> DataFrame | None:
+    """What other batches stored of these runs, with ``_run``, ``_file`` and ``_line`` to join on.
+
+    ``store`` is partitioned by run and batch. None if nothing is stored yet.
+    """
     if not any(name.startswith("run_id=") for name in list_folder(spark, store) or []):
         return None
     stored = spark.read.parquet(store)
@@ -67,9 +71,28 @@ def _stored_keys(spark: SparkSession, store: str, runs: list, batch_id: int) ->
     in_runs = F.col("run_id").isin(known_runs) if known_runs else F.lit(False)
     if len(known_runs) < len(runs):
         in_runs = in_runs | F.col("run_id").isNull()
-    return stored.where(in_runs & (F.col("batch_id") != batch_id)).select(
-        F.col("run_id").alias("_run"), F.col("file_name").alias("_file"), F.col("line_no").alias("_line"),
-        F.col("first_arrived_at").alias("_first"),
+    return stored.where(in_runs & (F.col("batch_id") != batch_id)).withColumnsRenamed(
+        {"run_id": "_run", "file_name": "_file", "line_no": "_line"}
+    )
+
+
+def same_line() -> Column:
+    """Whether a line is the same as one of ``stored_lines``."""
+    return (
+        F.col("run_id").eqNullSafe(F.col("_run"))
+        & F.col("file_name").eqNullSafe(F.col("_file"))
+        & F.col("line_no").eqNullSafe(F.col("_line"))
+    )
+
+
+def write_batch(rows: DataFrame, batch_id: int, store: str) -> None:
+    """Write the batch's part of every run; a replayed batch replaces its own files."""
+    (
+        rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("run_id", "batch_id")
+        .parquet(store)
     )
 
 
@@ -96,13 +119,10 @@ def ingest_batch(
             F.min("arrived_at").alias("first_arrived_at"),
         )
         runs = [r[0] for r in first.select("run_id").distinct().collect()]
-        known = _stored_keys(spark, paths.store, runs, batch_id)
+        known = stored_lines(spark, paths.store, runs, batch_id)
         if known is not None:
-            same = (
-                F.col("run_id").eqNullSafe(F.col("_run"))
-                & (F.col("file_name") == F.col("_file"))
-                & (F.col("line_no") == F.col("_line"))
-            )
+            known = known.select("_run", "_file", "_line", F.col("first_arrived_at").alias("_first"))
+            same = same_line()
             earlier = first.join(known, same & (F.col("first_arrived_at") < F.col("_first")), "left_semi")
             earlier.select("run_id", "file_name", "line_no", "first_arrived_at").write.mode("overwrite").parquet(
                 f"{paths.arrivals}/batch_id={batch_id}"
@@ -114,14 +134,8 @@ def ingest_batch(
             "first_arrived_at",
             *landing.raw_fields(F.col("payload")),
             "run_id",
-            F.lit(batch_id).cast("bigint").alias("batch_id"),
-        )
-        (
-            new.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_id", "batch_id")
-            .parquet(paths.store)
         )
+        write_batch(new, batch_id, paths.store)
     finally:
         routed.unpersist()
 

@@ -37,6 +37,15 @@ def test_lower_median_matches_brute_force(spark):
     assert empty is None
 
 
+def test_median_of_a_narrow_band_ranks_few_values(spark):
+    values = spark.range(100_000).select((F.lit(50_000_000) + F.col("id") / 100).alias("v"))
+    hist = values.select(F.col("v").alias("_v"), F.lit(1).alias("_c"))
+    assert medians.middle_values(hist, []).count() < 10
+    assert medians.lower_median(values, "v").first()["median"] == 50_000_000 + 49_999 / 100
+    large = spark.range(1001).select((F.lit(2**62) + F.col("id")).alias("v"))
+    assert medians.lower_median(large, "v").first()["median"] == 2**62 + 500
+
+
 def test_approx_median_within_rank_bound(spark):
     vals = [float(i % 997) for i in range(20000)] + [None] * 50
     df = spark.createDataFrame([(v,) for v in vals], "v double")
@@ -71,6 +80,31 @@ def test_listing_keys_unique_and_independent_of_partitioning(spark, monkeypatch)
     }
 
 
+def short_hash(*cols):
+    """A hash of two values, so that most keys clash."""
+    return F.pmod(F.xxhash64(*cols), F.lit(2))
+
+
+def test_listing_keys_are_unique_when_hashes_clash(spark, monkeypatch):
+    monkeypatch.setattr(model, "content_key", short_hash)
+    clean = clean_rows(spark, [(f"p{i % 15}", "T", None, "D", "C") for i in range(40)])
+    one, other = (sorted(model.listing_table(c).collect()) for c in (clean, clean.repartition(7)))
+    assert one == other
+    assert len({r["Listing_ID"] for r in one}) == 40
+
+
+def test_merged_locations_get_free_keys_when_hashes_clash(spark, monkeypatch):
+    monkeypatch.setattr(model, "content_key", short_hash)
+    places = [("p", "t", f"S{i}", "D", None) for i in range(9)]
+    published = model.location_table(clean_rows(spark, places[:1]))
+    merged = model.merge_locations(published, clean_rows(spark, places))
+    rows = merged.collect()
+    assert len(rows) == len({r["Location_ID"] for r in rows}) == 9
+    assert published.first() in rows
+    again = model.merge_locations(spark.createDataFrame(rows, merged.schema), clean_rows(spark, places))
+    assert sorted(again.collect()) == sorted(rows)
+
+
 def test_key_checks_report_violations(spark):
     loc = spark.createDataFrame([(1, "a", None, None), (1, "b", None, None), (2, "c", None, None)], "Location_ID bigint, District string, City string, Street_Name string")
     lst = spark.createDataFrame([(10, "p", 1, "t"), (10, "p", 2, "t"), (11, "q", 3, "t")], "Listing_ID bigint, Property_ID string, Location_ID bigint, Title string")
@@ -138,6 +172,7 @@ def test_history_operators_against_brute_force(spark):
     assert (1, "A", 2) in copies and len(copies) == len(rows) - 1
     latest = {r["listing_code"]: r["price_text"] for r in history.latest_records(docs).collect()}
     assert latest == {"A": None, "B": "x", "C": "5 tỷ"}
+    assert history.latest_records(docs.union(docs)).count() == 3
 
 
 def test_lower_median_on_boundaries_and_doubles(spark):

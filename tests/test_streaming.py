@@ -119,16 +119,23 @@ def test_run_counts_survive_restart(spark, tmp_path):
     root = str(tmp_path / "counts")
     write_batch(spark, landing_dir, 0)
     write_batch(spark, landing_dir, 1)
-    for q in counts.start_run_counts(ingest.landing_stream(spark, f"{landing_dir}/*", 1), root):
-        q.awaitTermination()
+    counts.start_run_counts(ingest.landing_stream(spark, f"{landing_dir}/*", 1), root).awaitTermination()
     write_batch(spark, landing_dir, 2)
-    for q in counts.start_run_counts(ingest.landing_stream(spark, f"{landing_dir}/*", 1), root):
-        q.awaitTermination()
+    counts.start_run_counts(ingest.landing_stream(spark, f"{landing_dir}/*", 1), root).awaitTermination()
     got = {r["run_id"]: tuple(r)[1:] for r in counts.run_counts(spark, root).collect()}
     # run 11: lines A1 A2 A3 A4 B1 B2 B3; accepted A1 A2; run 12: one line, accepted.
     assert got == {11: (7, 2, 5, at(40)), 12: (1, 1, 0, at(30))}
 
 
+def test_replayed_batch_leaves_run_counts(spark, tmp_path):
+    root = str(tmp_path / "counts")
+    batches = [spark.createDataFrame(rows, LANDING_SCHEMA) for rows in BATCHES]
+    for i in (0, 1, 1, 2, 2):
+        counts.count_batch(batches[i], i, root)
+    got = {r["run_id"]: tuple(r)[1:] for r in counts.run_counts(spark, root).collect()}
+    assert got == {11: (7, 2, 5, at(40)), 12: (1, 1, 0, at(30))}
+
+
 def test_lines_without_run_id_are_stored_once(spark, tmp_path):
     paths = ingest.IngestPaths.under(str(tmp_path / "pipeline"))
     # A made-up landing file whose name carries no run id, delivered twice.
