@@ -30,30 +30,34 @@ SPLIT_PATTERN = (
 #: Longer pieces are merged with a heap: the recursion takes one step for each merge.
 RECURSION_BYTES = 48
 #: Pieces and ids handled by one query, and encoded pieces remembered by one task.
-PIECES_PER_QUERY = 30_000
+PIECES_PER_QUERY = 60_000
 IDS_PER_QUERY = 250_000
 REMEMBERED_PIECES = 250_000
 
-ENCODE_SQL = """
+#: Stands after the last token of a piece and merges with nothing.
+END = -1
+
+# Positions count through all pieces and stay below 2^24.
+ENCODE_SQL = f"""
 WITH RECURSIVE state(piece, pos, token, done) AS (
     SELECT piece, pos, token, false FROM start_tokens
     UNION ALL
     (WITH pairs AS (
-        SELECT piece, pos, token, lead(token) OVER around AS following,
-               lag(pos) OVER around AS before
-        FROM state WHERE NOT done WINDOW around AS (PARTITION BY piece ORDER BY pos)
+        SELECT piece, pos, token, lead(token) OVER in_order AS following,
+               lag(pos) OVER in_order AS before
+        FROM state WHERE NOT done WINDOW in_order AS (ORDER BY pos)
     ), best AS (
-        SELECT piece, min(merged::BIGINT * 65536 + pos) AS choice
+        SELECT piece, min(merged::BIGINT * 16777216 + pos) AS choice
         FROM pairs JOIN merges ON token = merges.first_token AND following = merges.second_token
         GROUP BY piece
     )
     SELECT piece, pos,
-           CASE WHEN pos = choice % 65536 THEN (choice // 65536)::INTEGER ELSE token END,
+           CASE WHEN pos = choice % 16777216 THEN (choice // 16777216)::INTEGER ELSE token END,
            choice IS NULL
     FROM pairs LEFT JOIN best USING (piece)
-    WHERE choice IS NULL OR before IS NULL OR before <> choice % 65536)
+    WHERE choice IS NULL OR before IS NULL OR before <> choice % 16777216)
 )
-SELECT piece, token FROM state WHERE done ORDER BY piece, pos
+SELECT piece, token FROM state WHERE done AND token <> {END} ORDER BY pos
 """
 
 DECODE_SQL = """
@@ -145,9 +149,12 @@ class PieceIds(dict):
             self.contract(new[at : at + PIECES_PER_QUERY])
 
     def contract(self, pieces: list[str]) -> None:
-        data = [piece.encode() for piece in pieces]
-        piece, pos = positions(np.array([len(x) for x in data]))
+        data = [piece.encode() + b"\0" for piece in pieces]
+        lengths = np.array([len(x) for x in data])
+        piece, _ = positions(lengths)
+        pos = np.arange(len(piece), dtype=np.int32)
         tokens = self.byte_tokens[np.frombuffer(b"".join(data), dtype=np.uint8)]
+        tokens[np.cumsum(lengths) - 1] = END
         self.db.register("start_tokens", pa.table({"piece": piece, "pos": pos, "token": tokens}))
         found = self.db.execute(ENCODE_SQL).fetchnumpy()
         ids = found["token"].astype("<u4").tobytes()
