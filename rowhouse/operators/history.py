@@ -173,7 +173,7 @@ def latest_records(docs: DataFrame) -> DataFrame:
     """Per listing code, the stored record with the greatest (inserted_at, doc_id).
 
     The latest record is found on these three columns alone, so texts of superseded records
-    are never sorted or aggregated. Of repeated records one stays.
+    are never aggregated. Of repeated records one stays.
     """
     coded = docs.where(F.col("listing_code").isNotNull())
     place = F.struct("inserted_at", "doc_id")
