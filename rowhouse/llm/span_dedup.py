@@ -1,24 +1,45 @@
-"""Remove passages that repeat across a corpus, sentence by sentence.
+"""Remove passages that repeat across a corpus.
 
-Every run of ``run`` consecutive sentences is hashed. The runs of all documents meet by hash;
-the first occurrence (by id, then position) stays, and sentences covered by any later one are
-removed. Runs with fewer than ``min_words`` words are too common to tell a copied passage and
-are not compared.
+A passage is a repeat in either of two ways:
+
+* ``run`` consecutive sentences with at least ``min_words`` words occur again;
+* any ``span`` consecutive words occur again, wherever they begin and end in their sentences.
+
+The first occurrence (by id, then position) stays, and what any later one covers is removed.
+
+Runs of sentences are all hashed. Of spans there is one for every word, so they are narrowed down
+first: each span chooses one of its short word sequences by hash (its anchor), and equal spans
+choose equal anchors. Only spans whose anchor occurs more than once are hashed and compared, so
+no repeated span is missed.
 
 A hash that occurs in a large part of the corpus is counted before the shuffle, and the join
 that finds its later occurrences is an ordinary equi-join that adaptive execution can split.
 
 Defined results: null texts stay null and empty ones empty; sentences end after ``.``, ``!``,
-``?`` or a line break, and texts are compared whole; passages repeated inside one document
-are removed too; rows with equal id and text are one document; all columns are kept.
+``?`` or a line break; words end at ASCII white space and are compared with case and punctuation;
+passages repeated inside one document are removed too, but a span that overlaps its own first
+occurrence is no repeat; rows with equal id and text are one document; all columns are kept.
 """
 
+import re
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowhouse.llm.membership import possible_members
+from rowhouse.llm.ngram_join import WordHashes
 from rowhouse.llm.staging import staged
+from rowhouse.workers import ship_by_value
 
 SENTENCE = r"[^.!?\n]*[.!?\n]+[ \t\r\n]*|[^.!?\n]+"
+#: Most words of an anchor.
+ANCHOR = 20
+#: Odd, so that it has an inverse modulo 2^64.
+BASE = 0x9E3779B97F4A7C15
 
 
 def sentences(text: Column) -> Column:
@@ -27,7 +48,7 @@ def sentences(text: Column) -> Column:
 
 
 def sentence_runs(docs: DataFrame, run: int, min_words: int, id_col: str, text_col: str) -> DataFrame:
-    """``id``, ``text_hash``, ``at`` and ``run_hash`` of every run of sentences."""
+    """``id``, ``text_hash``, ``at`` and ``hash`` of every run of sentences."""
     cut = docs.select(
         F.col(id_col).alias("id"),
         F.xxhash64(text_col).alias("text_hash"),
@@ -39,45 +60,153 @@ def sentence_runs(docs: DataFrame, run: int, min_words: int, id_col: str, text_c
     return (
         cut.select("id", "text_hash", F.posexplode(joined).alias("at", "run"))
         .filter(words >= min_words)
-        .select("id", "text_hash", "at", F.xxhash64("run").alias("run_hash"))
+        .select("id", "text_hash", "at", F.xxhash64("run").alias("hash"))
     )
 
 
+def sequence_hashes(words: np.ndarray, n: int) -> np.ndarray:
+    """Hash of every ``n`` consecutive words, from the words' hashes."""
+    power = np.cumprod(np.full(len(words), BASE, dtype=np.uint64))
+    back = np.cumprod(np.full(len(words), pow(BASE, -1, 1 << 64), dtype=np.uint64))
+    sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(words * power)])
+    found = (sums[n:] - sums[:-n]) * back[: len(words) - n + 1]
+    found = (found ^ (found >> np.uint64(32))) * np.uint64(BASE)
+    return found ^ (found >> np.uint64(29))
+
+
+def anchors_of(words: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all possible anchors, and the place of the one that each span chooses."""
+    size = min(ANCHOR, span)
+    hashes = sequence_hashes(words, size)
+    chosen = np.lib.stride_tricks.sliding_window_view(hashes, span - size + 1).argmin(axis=1)
+    return hashes, chosen + np.arange(len(chosen))
+
+
+def hashed_places(texts: DataFrame, span: int) -> DataFrame:
+    """``id``, ``text_hash``, ``at`` and ``hash`` of the anchors in ``texts`` (id, text_hash, text).
+
+    If ``texts`` also has ``anchors``, places of anchors, then of the spans that chose these.
+    """
+    compare = "anchors" in texts.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = WordHashes()
+        for batch in batches:
+            rows, places, found = [], [], []
+            for i, text in enumerate(batch.column("text")):
+                words = text.as_buffer().to_pybytes().split() if text.is_valid else []
+                if len(words) < span:
+                    continue
+                words = np.fromiter(map(known.__getitem__, words), dtype=np.uint64, count=len(words))
+                hashes, chosen = anchors_of(words, span)
+                at = np.unique(chosen)
+                if compare:
+                    at = np.flatnonzero(np.isin(chosen, batch.column("anchors")[i].values.to_numpy()))
+                    hashes = sequence_hashes(words, span)
+                rows.append(np.full(len(at), i))
+                places.append(at)
+                found.append(hashes[at])
+            if rows:
+                rows = pa.array(np.concatenate(rows))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column("id").take(rows),
+                        batch.column("text_hash").take(rows),
+                        pa.array(np.concatenate(places).astype(np.int32)),
+                        pa.array(np.concatenate(found).view(np.int64)),
+                    ],
+                    ["id", "text_hash", "at", "hash"],
+                )
+
+    id_type = texts.schema["id"].dataType.simpleString()
+    return texts.mapInArrow(run, f"id {id_type}, text_hash long, at int, hash long")
+
+
+def repeated_spans(docs: DataFrame, span: int, id_col: str, text_col: str) -> DataFrame:
+    """``id``, ``text_hash``, ``at`` and ``hash`` of all spans that can occur more than once."""
+    texts = docs.select(
+        F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text")
+    )
+    anchors = staged(hashed_places(texts, span), "anchors")
+    common = anchors.groupBy("hash").count().filter("count > 1").select("hash")
+    shared = anchors.join(common, "hash").groupBy("id", "text_hash").agg(F.collect_set("at").alias("anchors"))
+    shared = staged(shared.withColumnsRenamed({"id": "__id", "text_hash": "__hash"}), "shared-anchors")
+    found = possible_members(texts, shared.select("__hash"), "text_hash").join(
+        shared, F.col("id").eqNullSafe(F.col("__id")) & (F.col("text_hash") == F.col("__hash"))
+    )
+    return hashed_places(found.select("id", "text_hash", "text", "anchors"), span)
+
+
+def later_places(places: DataFrame, apart: int = 0) -> DataFrame:
+    """The ``places`` whose hash has an earlier one, at least ``apart`` before if in the same document."""
+    place = F.struct("id", "text_hash", "at")
+    repeated = (
+        places.groupBy("hash")
+        .agg(F.min(place).alias("first"), F.count("*").alias("n"))
+        .filter("n > 1")
+        .select("hash", "first")
+    )
+    same = F.struct("id", "text_hash") == F.struct("first.id", "first.text_hash")
+    near = same & (F.col("at") < F.col("first.at") + apart)
+    return places.join(repeated, "hash").filter((place != F.col("first")) & ~near)
+
+
+def without(text: str, runs: np.ndarray, run: int, spans: np.ndarray, span: int) -> tuple[str, int]:
+    """The text without the given runs of sentences and spans of words, and how many sentences lost text."""
+    data = text.encode("utf-8", "surrogatepass")
+    ends = np.array([0, *(m.end() for m in re.finditer(SENTENCE.encode(), data))])
+    gone = np.zeros(len(data), dtype=bool)
+    for at in runs:
+        gone[ends[at] : ends[at + run]] = True
+    if len(spans):
+        # a word goes with the white space after it
+        starts = [m.start() for m in re.finditer(rb"[^ \t-\r]+", data)]
+        starts = np.array([0, *starts[1:], len(data)])
+        for at in spans:
+            gone[starts[at] : starts[at + span]] = True
+    left = np.frombuffer(data, dtype=np.uint8)[~gone].tobytes().decode("utf-8", "surrogatepass")
+    return left, int(np.logical_or.reduceat(gone, ends[:-1]).sum())
+
+
 def drop_repeated_spans(
     docs: DataFrame,
     run: int = 3,
     min_words: int = 10,
+    span: int = 50,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """``docs`` with repeated passages removed from the text, and ``removed_sentences``."""
-    runs = staged(sentence_runs(docs, run, min_words, id_col, text_col), "sentence-runs")
-    place = F.struct("id", "text_hash", "at")
-    repeated = (
-        runs.groupBy("run_hash")
-        .agg(F.min(place).alias("first"), F.count("*").alias("n"))
-        .filter("n > 1")
-        .select("run_hash", "first")
-    )
-    covered = F.flatten(
-        F.transform(F.collect_set("at"), lambda i: F.sequence(i, i + (run - 1)))
-    )
+    """``docs`` with repeated passages removed from the text, and ``removed_sentences``.
+
+    Sentences that lost only a part of their words count as removed.
+    """
+    runs = later_places(staged(sentence_runs(docs, run, min_words, id_col, text_col), "sentence-runs"))
+    spans = later_places(staged(repeated_spans(docs, span, id_col, text_col), "word-spans"), apart=span)
+    none = F.lit(None).cast("int")
+    key = [F.col("id").alias("__id"), F.col("text_hash").alias("__hash")]
     later = (
-        runs.join(repeated, "run_hash")
-        .filter(place != F.col("first"))
-        .groupBy(F.col("id").alias("__id"), F.col("text_hash").alias("__hash"))
-        .agg(covered.alias("__covered"))
+        runs.select(*key, F.col("at").alias("run"), none.alias("span"))
+        .unionAll(spans.select(*key, none.alias("run"), F.col("at").alias("span")))
+        .groupBy("__id", "__hash")
+        .agg(F.collect_set("run").alias("__runs"), F.collect_set("span").alias("__spans"))
     )
-    cut = sentences(F.col(text_col))
-    left = F.array_except(F.sequence(F.lit(0), F.size("__sentences") - 1), "__covered")
-    found = F.col("__covered").isNotNull()
-    text = F.array_join(F.transform("__left", lambda i: F.get("__sentences", i)), "")
+
+    def cut(texts: pd.Series, runs: pd.Series, spans: pd.Series) -> pd.DataFrame:
+        rows = [
+            (None, 0) if r is None else without(text, r, run, s, span) for text, r, s in zip(texts, runs, spans)
+        ]
+        return pd.DataFrame(rows, columns=["text", "removed"])
+
+    found = F.col("__runs").isNotNull()
+    left = F.pandas_udf(cut, "text string, removed int")(F.when(found, F.col(text_col)), "__runs", "__spans")
     return (
         docs.withColumn("__text_hash", F.xxhash64(text_col))
         .join(later, F.col(id_col).eqNullSafe(F.col("__id")) & (F.col("__text_hash") == F.col("__hash")), "left")
-        .withColumn("__sentences", F.when(found, cut))
-        .withColumn("__left", F.when(found, left))
-        .withColumn(text_col, F.when(found, text).otherwise(F.col(text_col)))
-        .withColumn("removed_sentences", F.coalesce(F.size("__sentences") - F.size("__left"), F.lit(0)))
+        .withColumn("__left", left)
+        .withColumn(text_col, F.when(found, F.col("__left.text")).otherwise(F.col(text_col)))
+        .withColumn("removed_sentences", F.col("__left.removed"))
         .select(*docs.columns, "removed_sentences")
     )
+
+
+ship_by_value(__name__)

@@ -114,6 +114,19 @@ def test_repeated_passage_is_removed_after_its_first_place(spark):
     assert got == {**{i: (t, 0) for i, t in rows}, 2: ("Other words follow.", 4)}
 
 
+def test_long_passages_are_removed_inside_sentences(spark):
+    words = [f"w{i}" for i in range(60)]
+    passage, line = " ".join(words), " ".join(words[:49])
+    texts = [
+        f"It began so {passage} and went on.", f"Another start, {passage} another end. Then more.", passage,
+        f"Short: {line} no more.", "la " * 70, None,
+    ]  # made up
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: (r["text"], r["removed_sentences"]) for r in span_dedup.drop_repeated_spans(docs).collect()}
+    changed = {1: ("Another start, another end. Then more.", 1), 2: ("", 1)}
+    assert got == {**{i: (t, 0) for i, t in enumerate(texts)}, **changed}
+
+
 def test_license_places_and_notices(spark):
     texts = [
         "All RIGHTS-reserved. cc by, x CC  BY", "accc by; all rights", None, "",
