@@ -1,7 +1,8 @@
 """Find license notices in texts with an exact set-similarity join.
 
 Each line of a text is a block of words. A block matches a notice if it contains at least
-``threshold`` of the notice's distinct words. Words are numbered from rare to frequent over the
+``threshold`` of the notice's distinct words, among them those that tell it from similar notices.
+Words are numbered from rare to frequent over the
 whole corpus; a match must then contain one of a notice's few rarest words (prefix), enough
 notice words at all (length), and enough of them after the first common one (position). What
 passes is compared exactly, so no match is missed.
@@ -35,6 +36,15 @@ NOTICES = {
     "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
 }
 
+#: Words that a match must contain, as the rest of the notice also stands in others.
+TELLING = {
+    "apache": "apache",
+    "cc-by-nc": "cc by nc",
+    "cc-by-sa": "cc by sa",
+    "gpl": "general public",
+    "mit": "mit",
+}
+
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]"
 GAP = r"[^0-9A-Za-z\x{80}-\x{10FFFF}]"
 
@@ -81,7 +91,9 @@ def phrase_places(docs: DataFrame, phrases: dict[str, str]) -> DataFrame:
     )
 
 
-def matching_notices(docs: DataFrame, notices: dict[str, str], threshold: float) -> DataFrame:
+def matching_notices(
+    docs: DataFrame, notices: dict[str, str], telling: dict[str, str], threshold: float
+) -> DataFrame:
     """``row``, ``notices`` and ``score`` of the documents (row, text) with a matching line."""
     words = {label: set(re.findall("[0-9a-z]+", text.lower())) for label, text in notices.items()}
     vocabulary = sorted(set().union(*words.values()))
@@ -100,10 +112,11 @@ def matching_notices(docs: DataFrame, notices: dict[str, str], threshold: float)
     for label, found in words.items():
         ranks = sorted(rank[w] for w in found)
         prefixes += [
-            (r, at, label, ranks, need[label]) for at, r in enumerate(ranks[: len(ranks) - need[label] + 1])
+            (r, at, label, ranks, need[label], [rank[w] for w in telling.get(label, "").split() if w in found])
+            for at, r in enumerate(ranks[: len(ranks) - need[label] + 1])
         ]
     prefix = docs.sparkSession.createDataFrame(
-        prefixes, "rank int, notice_at int, label string, notice array<int>, need int"
+        prefixes, "rank int, notice_at int, label string, notice array<int>, need int, telling array<int>"
     )
     ranks_of = F.create_map(*(F.lit(x) for pair in rank.items() for x in pair))
     ranked = F.array_sort(F.transform("words", lambda w: ranks_of[w]))
@@ -119,7 +132,7 @@ def matching_notices(docs: DataFrame, notices: dict[str, str], threshold: float)
             + F.least(F.size("line") - F.col("line_at"), F.size("notice") - F.col("notice_at"))
             >= F.col("need")
         )
-        .filter(shared >= F.col("need"))
+        .filter((shared >= F.col("need")) & (F.size(F.array_except("telling", "line")) == 0))
         .groupBy("row")
         .agg(F.collect_set("label").alias("notices"), F.max(shared / F.size("notice")).alias("score"))
     )
@@ -129,6 +142,7 @@ def scan_licenses(
     docs: DataFrame,
     phrases: dict[str, str] = PHRASES,
     notices: dict[str, str] = NOTICES,
+    telling: dict[str, str] = TELLING,
     threshold: float = 0.8,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -141,7 +155,7 @@ def scan_licenses(
     row = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
     rows = docs.select(row.alias("row"), F.col(text_col).alias("text"))
     places = phrase_places(rows, phrases)
-    found = matching_notices(rows, notices, threshold)
+    found = matching_notices(rows, notices, telling, threshold)
     labels = F.array_union("base", F.coalesce("notices", F.array().cast("array<string>")))
     return places.join(found, "row", "left").select(
         F.col("row.id").alias(id_col),

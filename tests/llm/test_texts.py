@@ -142,6 +142,13 @@ def test_license_places_and_notices(spark):
     assert got[5]["labels"] == ""
 
 
+def test_notices_match_no_text_of_another(spark):
+    texts = {**license_scan.NOTICES, "": "Released under the Apache License", "cc-by": "Licensed under CC BY 4.0"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
+    for row in license_scan.scan_licenses(docs).collect():
+        assert {*row["labels"].split(",")} - {*row["base_labels"].split(",")} == {row["doc_id"]} - {"", "cc-by", "gpl"}
+
+
 def test_quality_model_on_held_out_texts(spark):
     random = np.random.default_rng(3)
     words = {0: ["###", "zz$$", "buy!!"], 1: ["river", "stone", "quiet", "walks"]}
