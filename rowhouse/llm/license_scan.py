@@ -7,6 +7,9 @@ whole corpus; a match must then contain one of a notice's few rarest words (pref
 notice words at all (length), and enough of them after the first common one (position). What
 passes is compared exactly, so no match is missed.
 
+A notice wrapped over any number of lines is found around its rarest words: there, as many
+consecutive words as the notice has must contain enough of it, whatever line they are in.
+
 Beside that, fixed phrases are found wherever their words stand consecutively.
 
 Defined results: null and empty texts have no words and no labels; words are runs of ASCII
@@ -91,10 +94,29 @@ def phrase_places(docs: DataFrame, phrases: dict[str, str]) -> DataFrame:
     )
 
 
+def words_around(docs: DataFrame, rare: list[str], reach: int) -> DataFrame:
+    """``row``, ``word`` and the words ``around`` it, fewer than ``reach`` on each side, for all ``rare`` words.
+
+    Texts of a single line are left out.
+    """
+    places = F.array_compact(F.transform("words", lambda w, i: F.when(w.isin(rare), i + 1)))
+
+    def around(i: Column) -> Column:
+        first = F.greatest(F.lit(1), i - (reach - 1))
+        return F.struct(F.get("words", i - 1).alias("word"), F.slice("words", first, i + reach - first).alias("around"))
+
+    return (
+        docs.filter(F.contains("text", F.lit("\n")))
+        .select("row", F.split(F.lower("text"), f"{GAP}+").alias("words"))
+        .select("row", F.explode(F.transform(places, around)).alias("found"))
+        .select("row", "found.*")
+    )
+
+
 def matching_notices(
     docs: DataFrame, notices: dict[str, str], telling: dict[str, str], threshold: float
 ) -> DataFrame:
-    """``row``, ``notices`` and ``score`` of the documents (row, text) with a matching line."""
+    """``row``, ``notices`` and ``score`` of the documents (row, text) that hold a notice."""
     words = {label: set(re.findall("[0-9a-z]+", text.lower())) for label, text in notices.items()}
     vocabulary = sorted(set().union(*words.values()))
     need = {label: math.ceil(threshold * len(found) - 1e-9) for label, found in words.items()}
@@ -108,20 +130,23 @@ def matching_notices(
     order = sorted(vocabulary, key=lambda w: (frequency.get(w, 0), w))
     rank = {word: i for i, word in enumerate(order)}
 
+    length = {label: len(re.findall("[0-9a-z]+", text.lower())) for label, text in notices.items()}
     prefixes = []
     for label, found in words.items():
         ranks = sorted(rank[w] for w in found)
+        own = [rank[w] for w in telling.get(label, "").split() if w in found]
         prefixes += [
-            (r, at, label, ranks, need[label], [rank[w] for w in telling.get(label, "").split() if w in found])
+            (order[r], length[label], r, at, label, ranks, need[label], own)
             for at, r in enumerate(ranks[: len(ranks) - need[label] + 1])
         ]
     prefix = docs.sparkSession.createDataFrame(
-        prefixes, "rank int, notice_at int, label string, notice array<int>, need int, telling array<int>"
+        prefixes,
+        "word string, length int, rank int, notice_at int, label string, notice array<int>, need int, telling array<int>",
     )
     ranks_of = F.create_map(*(F.lit(x) for pair in rank.items() for x in pair))
     ranked = F.array_sort(F.transform("words", lambda w: ranks_of[w]))
     shared = F.size(F.array_intersect("notice", "line"))
-    return (
+    in_lines = (
         lines.filter(F.size("words") >= min(need.values()))
         .select("row", ranked.alias("line"))
         .select("row", "line", F.posexplode("line").alias("line_at", "rank"))
@@ -133,8 +158,24 @@ def matching_notices(
             >= F.col("need")
         )
         .filter((shared >= F.col("need")) & (F.size(F.array_except("telling", "line")) == 0))
+        .select("row", "label", (shared / F.size("notice")).alias("score"))
+    )
+    places = words_around(docs, sorted({p[0] for p in prefixes}), max(length.values()))
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("around") - F.col("length") + 1))
+    stretches = F.transform(starts, lambda i: F.array_intersect("notice", F.slice("ranks", i, F.col("length"))))
+    enough = F.filter(
+        stretches, lambda x: (F.size(x) >= F.col("need")) & (F.size(F.array_except("telling", x)) == 0)
+    )
+    across_lines = (
+        places.join(F.broadcast(prefix), "word")
+        .withColumn("ranks", F.transform("around", lambda w: ranks_of[w]))
+        .select("row", "label", (F.array_max(F.transform(enough, F.size)) / F.size("notice")).alias("score"))
+        .filter("score IS NOT NULL")
+    )
+    return (
+        in_lines.unionAll(across_lines)
         .groupBy("row")
-        .agg(F.collect_set("label").alias("notices"), F.max(shared / F.size("notice")).alias("score"))
+        .agg(F.collect_set("label").alias("notices"), F.max("score").alias("score"))
     )
 
 
@@ -150,7 +191,7 @@ def scan_licenses(
     """One row per document with its word count, phrase places and license labels.
 
     ``base_labels`` come from phrases alone, ``labels`` from phrases and notices. ``score`` is 1
-    with a phrase, else the largest share of a notice's words found in one line, else 0.
+    with a phrase, else the largest share of a notice's words found in one place, else 0.
     """
     row = F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
     rows = docs.select(row.alias("row"), F.col(text_col).alias("text"))

@@ -149,6 +149,17 @@ def test_notices_match_no_text_of_another(spark):
         assert {*row["labels"].split(",")} - {*row["base_labels"].split(",")} == {row["doc_id"]} - {"", "cc-by", "gpl"}
 
 
+def test_notices_wrapped_over_lines(spark):
+    texts = {
+        "bsd": "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided",
+        "mit-grant": "x\nPermission is\nhereby granted,\nfree of charge,\nto any person\nobtaining a copy\nof this software",
+        "mit": "Released under\nthe MIT License",
+        "": "Released under the Apache License\nFounded at MIT in spring",
+    }  # made up
+    docs = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
+    assert all(r["labels"] == r["doc_id"] for r in license_scan.scan_licenses(docs).collect())
+
+
 def test_quality_model_on_held_out_texts(spark):
     random = np.random.default_rng(3)
     words = {0: ["###", "zz$$", "buy!!"], 1: ["river", "stone", "quiet", "walks"]}
