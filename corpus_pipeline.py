@@ -42,9 +42,14 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document, as little-endian 32-bit integers."""
-    encoded = byte_bpe.encode(docs, byte_bpe.read_ranks(tokenizer_file(RANKS_FILE)))
-    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
+    """Token ids of every document (little-endian, 32 bits), with the digest of the text that they decode to."""
+    ranks = byte_bpe.read_ranks(tokenizer_file(RANKS_FILE))
+    return byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks, keep_ids=True).select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        "ids",
+        F.sha2("bytes", 256).alias("decoded_sha256"),
+    )
 
 
 STAGES = [

@@ -9,6 +9,7 @@ import tiktoken
 import tokenizers
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from rowhouse.llm import byte_bpe, chat_format, exact_dedup, license_scan, quality_classifier, span_dedup, token_counts
 
 TEXTS = [
@@ -38,6 +39,13 @@ def test_byte_bpe_equals_tiktoken_and_decodes(docs, ranks):
         assert bytes(row["bytes"]) == text.encode()
 
 
+def test_pipeline_tokens_give_the_text_back(spark, docs):
+    for row in corpus_pipeline.tokenized(spark, docs.drop("ids"), "").collect():
+        text = [*TEXTS, TEXTS[4]][row["doc_id"]] or ""
+        assert row["decoded_sha256"] == hashlib.sha256(text.encode()).hexdigest()
+        assert len(row["ids"]) == 4 * row["n_tokens"]
+
+
 def test_token_counts_equal_the_tokenizer(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     vocabulary = token_counts.read_vocabulary(path)
