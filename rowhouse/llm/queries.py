@@ -17,6 +17,7 @@ from rowhouse.llm import (
     neighbours,
     ngram_join,
     quality_classifier,
+    ranked_search,
     source_mixing,
     span_dedup,
     token_counts,
@@ -114,3 +115,9 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.exact_copies(read_table(spark, data_dir, "documents")).select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
     )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents closest to every benchmark item, to find leaked test questions."""
+    found = ranked_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select(F.col("item").alias("item_id"), "rank", F.col("doc").alias("doc_id"), "score")
