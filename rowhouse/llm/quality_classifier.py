@@ -118,10 +118,11 @@ def fit_quality_model(
     return train(sample["text"].tolist(), sample["quality"].tolist(), bits, size, epochs, rate, seed)
 
 
-def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:
-    """``docs`` with ``quality_score``: the probability (0 to 1) of class 1 for each whole text."""
+def score_quality(
+    docs: DataFrame, model: QualityModel, text_col: str = "text", score_col: str = "quality_score"
+) -> DataFrame:
+    """``docs`` with ``score_col``: the probability (0 to 1) of class 1 for each whole text."""
     bits = len(model.odds).bit_length() - 1
-    score = "quality_score"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,9 +132,9 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text")
                 odds.append(float(model.odds[buckets].mean(dtype=np.float64)) if len(buckets) else 0.0)
             log_odds = np.clip(np.array(odds, dtype=np.float64) + model.bias, -700, 700)
             scores = 1 / (1 + np.exp(-log_odds))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], names=[*batch.schema.names, score])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores)], names=[*batch.schema.names, score_col])
 
-    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(score, DoubleType())]))
+    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(score_col, DoubleType())]))
 
 
 ship_by_value(__name__)

@@ -7,8 +7,11 @@ possible. Each set's tokens become whole copies for all its documents, and one c
 documents chosen by a seeded hash until the rest of the quota is reached.
 
 The sets and sources go to the driver as one row each; documents never do. Within a set the
-extra copies are chosen in two steps, so that no task sees all documents of a large set: hash
-ranges are summed first, and only the documents of the range that holds the end are ranked.
+extra copies are chosen by hash order; a document too long for what is missing is left out, and
+the search goes on until no other one fits.
+
+The driver's part grows with the number of different source sets, not with documents: it suits
+thousands of sets (crawls, languages, licenses), not one for every web host.
 
 Defined results: a text's size is its number of words (null: 0); a null source is a source of
 its own and comes last; documents of size 0 are never taken; empty tables give empty results.
@@ -24,8 +27,8 @@ from rowhouse.llm.staging import staged
 
 #: The documents of a set are dealt over 2^12 ranges of their draws.
 RANGE_BITS = 12
-#: Documents that may fill the last gap of a set's quota.
-FILLERS = 64
+#: Type of a set's cuts: documents up to this draw and size.
+CUTS = "array<struct<draw: bigint, size: bigint>>"
 
 
 def word_count(text: Column) -> Column:
@@ -125,78 +128,98 @@ def plan_mix(rows: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: int
         {source: round(target) for source, target in goal.items()},
         most,
     )
-    plan = rows.sparkSession.createDataFrame(
-        [
-            (group, sizes[sources[0]], goal[sources[0]], *divmod(taken[sources], max(1, supply[group])))
-            for group, sources in members.items()
-            if sources
-        ],
-        "source_set string, source_size long, target double, whole long, rest long",
+    plan = {
+        group: (sizes[sources[0]], goal[sources[0]], *divmod(taken[sources], max(1, supply[group])))
+        for group, sources in members.items()
+        if sources
+    }
+    cuts = find_cuts(rows, {group: rest for group, (*_, rest) in plan.items()})
+    return rows.sparkSession.createDataFrame(
+        [(group, *row[:3], cuts[group]) for group, row in plan.items()],
+        f"source_set string, source_size long, target double, whole long, cuts {CUTS}",
     )
-    return with_cuts(rows, plan)
 
 
-def with_cuts(rows: DataFrame, plan: DataFrame) -> DataFrame:
-    """Add to ``plan`` the draws that get one copy more: all up to ``cut``, and ``fillers``.
+def chosen() -> Column:
+    """Whether one of the ``cuts`` covers a document."""
+    return F.exists("cuts", lambda cut: (F.col("draw") <= cut.draw) & (F.col("size") <= cut.size))
+
 
-    The draws up to ``cut`` hold at most ``rest`` words; of the next ones that fit, up to
-    ``FILLERS`` fill what is then missing, the longest first.
+def find_cuts(rows: DataFrame, rest: dict[str, int]) -> dict[str, list[tuple[int, int]]]:
+    """Choose documents in the order of their draws so that each set of sources gets ``rest`` words.
+
+    Where the next document is larger than what is missing, documents that don't fit are left out
+    and the search goes on among the others, until none fits. The result is a list of cuts for each
+    set: a cut (draw, size) covers all documents up to this draw and size.
+    """
+    cuts: dict[str, list[tuple[int, int]]] = {group: [] for group in rest}
+    missing, limit = dict(rest), {group: 1 << 62 for group, words in rest.items() if words}
+    while limit:
+        state = rows.sparkSession.createDataFrame(
+            [(group, missing[group], size, cuts[group]) for group, size in limit.items()],
+            f"source_set string, missing long, most long, cuts {CUTS}",
+        )
+        found = {row["source_set"]: row for row in next_cuts(rows, state).collect()}
+        for group in list(limit):
+            row = found.get(group)
+            if row and row["words"]:
+                cuts[group].append((row["cut"], limit[group]))
+                missing[group] -= row["words"]
+            # Without progress, the next document didn't fit, or several equal ones didn't together.
+            size = min(missing[group], limit[group] if row and row["words"] else limit[group] // 2) if row else 0
+            limit[group] = size
+            if not size:
+                del limit[group]
+    return cuts
+
+
+def next_cuts(rows: DataFrame, state: DataFrame) -> DataFrame:
+    """How far the documents still to choose from fit into what is ``missing``: ``cut`` and ``words``.
+
+    No task sees all documents of a large set: ranges of draws are summed first, and only the
+    documents of the range that holds the end are put in order.
     """
-    # plan has one row for each row that the driver held, so it is small enough to broadcast
-    drawn = rows.join(F.broadcast(plan), "source_set").withColumn("range", F.shiftright("draw", 63 - RANGE_BITS))
+    # state has one row for each row that the driver holds, so it is small enough to broadcast
+    left = (
+        rows.join(F.broadcast(state), "source_set")
+        .filter((F.col("size") > 0) & (F.col("size") <= F.col("most")) & ~chosen())
+        .select("source_set", "draw", "size", "missing", F.shiftright("draw", 63 - RANGE_BITS).alias("range"))
+    )
     in_order = Window.partitionBy("source_set")
-    ranges = (
-        drawn.groupBy("source_set", "range", "rest")
+    ends = (
+        left.groupBy("source_set", "missing", "range")
         .agg(F.sum("size").alias("words"))
         .withColumn("end", F.sum("words").over(in_order.orderBy("range")))
-        .filter("end > rest")
-        .groupBy("source_set")
-        .agg(F.min("range").alias("edge"), F.min_by(F.col("rest") - F.col("end") + F.col("words"), "range").alias("left"))
-    )
-    edge = (
-        drawn.join(F.broadcast(ranges), "source_set")
-        .filter("range = edge")
-        .withColumn("sum", F.sum("size").over(in_order.orderBy("draw")))
-        .groupBy("source_set", "edge", "left")
+        .groupBy("source_set", "missing")
         .agg(
-            F.max(F.when(F.expr("sum <= left"), F.col("draw"))).alias("within"),
-            F.max(F.when(F.expr("sum <= left"), F.col("sum"))).alias("sum"),
-        )
-        .select(
-            "source_set",
-            F.coalesce("within", F.shiftleft("edge", 63 - RANGE_BITS) - 1).alias("cut"),
-            (F.col("left") - F.coalesce("sum", F.lit(0))).alias("missing"),
+            F.min(F.when(F.expr("end > missing"), F.col("range"))).alias("edge"),
+            F.coalesce(F.max(F.when(F.expr("end <= missing"), F.col("end"))), F.lit(0)).alias("before"),
         )
     )
-    edge = staged(edge, "mixing-cuts")
-    following = F.row_number().over(in_order.orderBy("draw"))
-    fitting = (
-        drawn.join(F.broadcast(edge), "source_set")
-        .filter("draw > cut AND size > 0 AND size <= missing")
-        .select("source_set", "missing", "size", "draw", following.alias("nth"))
-        .filter(F.col("nth") <= FILLERS)
-        .groupBy("source_set", "missing")
-        .agg(F.sort_array(F.collect_set(F.struct("size", "draw")), asc=False).alias("next"))
+    within = (
+        left.join(F.broadcast(ends.select("source_set", "edge", "before")), "source_set")
+        .filter("range = edge")
+        .withColumn("sum", F.col("before") + F.sum("size").over(in_order.orderBy("draw")))
+        .filter("sum <= missing")
+        .groupBy("source_set")
+        .agg(F.max("draw").alias("last"), F.max("sum").alias("sum"))
     )
-    nothing = F.struct(F.col("missing").alias("missing"), F.array().cast("array<bigint>").alias("draws"))
-    filled = F.aggregate(
-        "next",
-        nothing,
-        lambda done, doc: F.when(
-            doc.size <= done.missing,
-            F.struct(
-                (done.missing - doc.size).alias("missing"),
-                F.array_append(done.draws, doc.draw).alias("draws"),
-            ),
-        ).otherwise(done),
-        lambda done: done.draws,
+    range_end = F.coalesce(F.shiftleft("edge", 63 - RANGE_BITS) - 1, F.lit((1 << 63) - 1))
+    return ends.join(within, "source_set", "left").select(
+        "source_set", F.coalesce("last", range_end).alias("cut"), F.coalesce("sum", "before").alias("words")
     )
-    filler = fitting.select("source_set", filled.alias("fillers"))
-    return staged(plan.join(edge, "source_set", "left").join(filler, "source_set", "left"), "mixing-plan")
 
 
 def with_copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
     """``rows`` with the plan's columns and ``copies``: how often the mix takes the document."""
-    chosen = (F.col("draw") <= F.col("cut")) | F.coalesce(F.array_contains("fillers", F.col("draw")), F.lit(False))
-    copies = (F.col("whole") + F.coalesce(chosen, F.lit(False)).cast("long")).cast("int")
+    copies = (F.col("whole") + chosen().cast("long")).cast("int")
     return rows.join(F.broadcast(plan), "source_set").withColumn("copies", copies)
+
+
+def mix(docs: DataFrame, sources: Column, weights: tuple[float, ...] = (5, 2, 1), most: int = 3) -> DataFrame:
+    """The documents that reach the target weights, each as often as the mix takes it, in their own columns."""
+    kept = docs.select(F.struct("*").alias("doc"), "doc_id", "text", sources.alias("sources"))
+    drawn = with_draws(kept, F.col("sources")).withColumn("size", word_count(F.col("text")))
+    plan = plan_mix(staged(drawn.select("source_set", "draw", "size"), "document-sizes"), weights, most)
+    taken = with_copies(drawn.select("doc", "source_set", "draw", "size"), plan).filter("copies > 0")
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")

@@ -94,3 +94,28 @@ def test_mix_meets_targets_and_repeats(spark):
         own = [x for x in first.values() if x[0] == source]
         assert abs(sum(size * copies for _, size, copies, _ in own) - own[0][3]) <= 2
     assert source_mixing.with_copies(drawn.limit(0), source_mixing.plan_mix(drawn.limit(0))).count() == 0
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_mix_fills_gaps_around_long_texts(spark, seed):
+    """A small source with two texts longer than its quota's rest: shorter ones fill the gap."""
+    rows = [(i, "w " * 10, "a") for i in range(3000)] + [(3000 + i, "w " * 60_000, "a") for i in range(2)]
+    rows += [(4000 + i, "w " * 100, "b") for i in range(500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    drawn = source_mixing.with_draws(docs, F.array("source"), seed).withColumn("size", source_mixing.word_count(F.col("text")))
+    drawn = drawn.drop("text").persist()
+    plan = source_mixing.plan_mix(drawn, weights=(1, 1))
+    taken = source_mixing.with_copies(drawn, plan).collect()
+    for source in ("a", "b"):
+        own = [r for r in taken if r["source"] == source]
+        gap = own[0]["target"] - sum(r["size"] * r["copies"] for r in own)
+        whole = min(r["copies"] for r in own)
+        assert all(r["size"] > gap for r in own if r["copies"] == whole), (source, gap)
+
+
+def test_mixed_documents_keep_their_columns(spark):
+    names = ["doc_id", "text", "source", "target", "draw", "copies", "source_set", "size", "cuts", "doc", "sources"]
+    rows = [(i, "w " * (1 + i % 5), "ab"[i % 2], *[f"{n}{i}" for n in names[3:]]) for i in range(40)]
+    docs = spark.createDataFrame(rows, ", ".join(f"{n} {'long' if n == 'doc_id' else 'string'}" for n in names))
+    mixed = source_mixing.mix(docs, F.array("source"))
+    assert mixed.columns == names and {tuple(r) for r in mixed.collect()} <= set(rows)
