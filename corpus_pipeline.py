@@ -18,8 +18,8 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     """Drop documents that the quality model, trained on the table ``labels``, rejects."""
     labels = read_table(spark, data_dir, "labels").filter(~held_out(F.col("doc_id")))
     model = quality_classifier.fit_quality_model(docs, labels)
-    scored = quality_classifier.score_quality(docs, model)
-    return scored.filter(F.col("quality_score") >= PASS_SCORE).select(*docs.columns)
+    scored = quality_classifier.score_quality(docs, model, score_col="__quality")
+    return scored.filter(F.col("__quality") >= PASS_SCORE).select(*docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,11 +34,7 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take documents, some of them repeatedly, so that the sources reach their target weights."""
-    drawn = source_mixing.with_draws(docs, F.array("source"))
-    size = source_mixing.word_count(F.col("text")).alias("size")
-    plan = source_mixing.plan_mix(staged(drawn.select("source_set", "draw", size), "document-sizes"))
-    taken = source_mixing.with_copies(drawn, plan).filter("copies > 0")
-    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    return source_mixing.mix(docs, F.array("source"))
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
