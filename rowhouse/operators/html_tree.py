@@ -165,18 +165,19 @@ def parse_stdlib(html: str) -> Node:
 
 
 # One pass of a compiled pattern over the page: comments, declarations, processing
-# instructions, tags (attribute values may hold '>' inside quotes), text, and a stray
-# '<' that starts no tag.
+# instructions, tags (attribute values may hold '>' inside quotes), text, and a '<' that
+# starts no tag or one that the page does not finish.
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)
       |<![^>]*>?
       |<\?[^>]*>?
-      |<(/?)([a-zA-Z][^\t\n\f\r />]*)((?:[^>"']|"[^"]*"|'[^']*')*)>
+      |<(/?)([a-zA-Z][^\t\n\f\r />]*)((?:[^>=]|=\s*+(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*|(?=>)))*+)>
       |[^<]+
       |<""",
     re.S | re.X,
 )
 _ATTR = re.compile(r"""([^\s"'>/=][^\s"'>/=]*)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+_TAG_START = re.compile(r"</?[a-zA-Z]")
 _RAW_TEXT = ("script", "style")
 
 
@@ -199,6 +200,8 @@ def parse(html: str) -> Node:
     while pos < end:
         m = _TOKEN.match(html, pos)
         tok = m.group(0)
+        if tok == "<" and _TAG_START.match(html, pos):
+            break  # the page ends inside this tag, which gives neither an element nor text
         pos = m.end()
         name = m.group(2)
         if name is None:

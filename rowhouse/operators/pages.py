@@ -189,7 +189,6 @@ def detail_page_values(
 def _index_parser(layout: PageLayout):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            pdf = pdf[pdf["html"].notna()]
             cards = [index_page_values(h, u, layout) for h, u in zip(pdf["html"], pdf["url"])]
             yield pd.DataFrame(
                 {
@@ -209,7 +208,6 @@ def _detail_parser(attribute_labels: dict, metadata_labels: dict, layout: PageLa
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            pdf = pdf[pdf["html"].notna()]
             vals = [detail_page_values(h, attribute_labels, metadata_labels, layout) for h in pdf["html"]]
             out = pd.DataFrame(
                 {
@@ -235,8 +233,8 @@ def page_kind(url: Column) -> Column:
 
 
 def ok_pages(pages: DataFrame) -> DataFrame:
-    """Fetches that returned a page (status 200), with their kind."""
-    return pages.where(F.col("http_status") == 200).select(
+    """Fetches that returned a page (status 200 and a body), with their kind."""
+    return pages.where((F.col("http_status") == 200) & F.col("html").isNotNull()).select(
         "page_id", "run_id", "url", "fetched_at", "html", page_kind(F.col("url")).alias("kind")
     )
 
@@ -247,7 +245,7 @@ def scan_pages(pages: DataFrame) -> DataFrame:
     Ties on fetched_at go to the greatest page_id. The few superseded fetches are found
     without their bodies and then taken out by page_id.
     """
-    ok = ok_pages(pages).where(F.col("html").isNotNull())
+    ok = ok_pages(pages)
     fetches = ok.select("run_id", "url", "page_id", "fetched_at")
     repeated = (
         fetches.groupBy("run_id", "url")
@@ -444,12 +442,13 @@ def join_card_detail(deduped: DataFrame, details: DataFrame, with_fetch_time: bo
 def unmatched_cards(deduped: DataFrame, pages: DataFrame) -> DataFrame:
     """Deduplicated cards without a fetched detail page, with the reason.
 
-    'error_status' means that the URL was requested and never answered with status 200.
+    'error_status' means that the URL was requested and never answered with a page.
     """
     url = canonical_url(F.col("url")).alias("canonical_url")
     details = ok_pages(pages).where(F.col("kind") == "detail")
     missing = deduped.join(details.select("run_id", url).distinct(), ["run_id", "canonical_url"], "left_anti")
-    seen = pages.groupBy("run_id", url).agg((F.count_if(F.col("http_status") == 200) == 0).alias("_failed"))
+    answered = (F.col("http_status") == 200) & F.col("html").isNotNull()
+    seen = pages.groupBy("run_id", url).agg((F.count_if(answered) == 0).alias("_failed"))
     return missing.join(seen, ["run_id", "canonical_url"], "left").select(
         "run_id",
         "canonical_url",

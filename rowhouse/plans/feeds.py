@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 from rowhouse.operators import cleaning, model
 from rowhouse.schema import RAW_FIELDS, STORE_COLUMNS
-from rowhouse.session import job_dir, lasting_dir
+from rowhouse.session import job_dir
 from rowhouse.sinks.files import append_documents, write_csv_feed, write_json_feed, write_table
 from rowhouse.sinks.publish import publish_tables
 from rowhouse.sources.feeds import parse_feed_files, read_feed, read_json_feed
@@ -56,7 +56,7 @@ def export_feeds(spark: SparkSession, data_dir: str, target: str | None = None)
     """Replace the CSV and JSON feeds in the folder ``target`` with the store's raw fields; report the records
     each feed holds afterwards."""
     docs = listing_docs(spark, data_dir).select(*RAW_FIELDS)
-    root = target or lasting_dir(spark, "feeds", data_dir)
+    root = target or job_dir(spark, "feeds")
     write_csv_feed(docs, f"{root}/csv")
     write_json_feed(docs, f"{root}/json")
     csv_rows = read_feed(spark, f"{root}/csv").select(F.lit("csv").alias("feed"))
@@ -88,14 +88,14 @@ def publish_relational_tables(spark: SparkSession, data_dir: str, target: str |
     """Replace the property, location and listing tables in the folder ``target``; report each
     outcome."""
     clean = _staged_clean(spark, data_dir, job_dir(spark, "clean"))
-    return _publish(spark, clean, target or lasting_dir(spark, "tables", data_dir))
+    return _publish(spark, clean, target or job_dir(spark, "tables"))
 
 
 def publish_recovered_listings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Clean the store with decimal prices and areas, trimmed legal status and undamaged texts,
     replace the three relational tables in the folder ``target`` from these rows and return them."""
     clean = _staged_clean(spark, data_dir, job_dir(spark, "clean"), cleaning.RECOVERING)
-    report = _publish(spark, clean, target or lasting_dir(spark, "recovered-tables", data_dir))
+    report = _publish(spark, clean, target or job_dir(spark, "recovered-tables"))
     failed = report.where("NOT ok").collect()
     if failed:
         raise RuntimeError(f"tables not published: {failed}")
@@ -122,7 +122,7 @@ def _publish(spark: SparkSession, clean: DataFrame, root: str) -> DataFrame:
 
 def wide_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The denormalised table: replaces ``table_test`` in the folder ``target`` and is read back."""
-    root = target or lasting_dir(spark, "tables", data_dir)
+    root = target or job_dir(spark, "tables")
     clean = cleaning.clean_listings(listing_docs(spark, data_dir))
     write_table(model.wide_table(clean), f"{root}/table_test")
     return spark.read.parquet(f"{root}/table_test")

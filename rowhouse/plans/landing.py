@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from rowhouse.operators import cleaning
 from rowhouse.schema import RAW_FIELDS
-from rowhouse.session import job_dir, lasting_dir
+from rowhouse.session import job_dir
 from rowhouse.sources import landing
 from rowhouse.sources.tables import crawl_runs, landing_records, listing_docs, stream_glob, table_path
 from rowhouse.streaming import counts, ingest
@@ -39,8 +39,9 @@ def _landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> ingest.IngestPaths:
     """Drain what is new in the landing stream into the store kept under ``target``; returns the
-    pipeline's folders. A later call resumes from the checkpoint."""
-    paths = ingest.IngestPaths.under(target or lasting_dir(spark, "ingest", data_dir))
+    pipeline's folders. A later call with the same ``target`` resumes from the checkpoint; without
+    one, everything is ingested into a new folder."""
+    paths = ingest.IngestPaths.under(target or job_dir(spark, "ingest"))
     query = ingest.start_ingest(_landing_stream(spark, data_dir), paths)
     query.awaitTermination()
     return paths

@@ -8,7 +8,7 @@ and a failed merge leaves the current version intact.
 from pyspark.sql import DataFrame, SparkSession
 
 from rowhouse.operators import cleaning, model, snapshot
-from rowhouse.session import job_dir, lasting_dir, list_folder
+from rowhouse.session import job_dir, list_folder
 from rowhouse.sinks.files import write_table
 from rowhouse.sources.tables import listing_docs
 
@@ -66,9 +66,9 @@ def merge_location_dimension(table: VersionedTable, clean_batch: DataFrame) -> D
 
 
 def latest_listing_snapshot(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Merge the store into the snapshot kept at ``target`` and return the cleaned snapshot:
-    one row per listing code. Merging the same records again changes nothing."""
-    table = VersionedTable(spark, target or lasting_dir(spark, "snapshot", data_dir))
+    """Merge the store into the snapshot kept at ``target`` (default: a new, empty one) and return
+    the cleaned snapshot: one row per listing code. Merging the same records again changes nothing."""
+    table = VersionedTable(spark, target or job_dir(spark, "snapshot"))
     return snapshot.clean_snapshot(merge_snapshot(table, listing_docs(spark, data_dir)))
 
 

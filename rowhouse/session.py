@@ -7,7 +7,6 @@ folder under the system temp directory, because on a cluster a machine-local fol
 would not be visible to the other executors.
 """
 
-import hashlib
 import tempfile
 import uuid
 
@@ -41,15 +40,6 @@ def job_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/rowhouse/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def lasting_dir(spark: SparkSession, name: str, data_dir: str) -> str:
-    """The folder inside the shared folder where the job ``name`` keeps its results for ``data_dir``.
-
-    It is the same on every call, so a job replaces, merges into or resumes what it wrote before.
-    """
-    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/rowhouse/{name}/{source}"
-
-
 def list_folder(spark: SparkSession, path: str) -> list[str] | None:
     """Names in a folder of any Hadoop file system, or None if it doesn't exist."""
     try:

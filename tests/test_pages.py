@@ -6,8 +6,11 @@ import datetime
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from rowhouse.operators import pages as P
 from rowhouse.operators.html_tree import parse
+from rowhouse.plans import crawl
 
 SITE = "https://nhaban.example"
 
@@ -195,3 +198,22 @@ def test_tokenizers_agree_on_stored_pages(sample):
     assert pages
     for (html,) in pages:
         assert _shape(parse(html)) == _shape(parse_stdlib(html))
+
+
+def test_unfinished_tag_gives_no_text():
+    for rest in ("<span cla", "</di", '<a title="x>y</a></div>', "<b"):
+        price = list(parse(f'<div class="price">{rest}').iter())[-1]
+        assert price.tag == "div" and price.children == []
+    link = list(parse('<a href=x"y>1 < 2</a><i a= "b>c" d>e</i>').iter())[1:]
+    assert [(n.tag, n.attrs.get("a"), n.first_text()) for n in link] == [("a", None, "1 < 2"), ("i", "b>c", "e")]
+
+
+def test_pages_without_a_body_were_not_fetched(spark, archive):
+    bodiless = archive.withColumn("html", F.lit(None).cast("string")).withColumn("http_status", F.lit(200))
+    assert P.detail_fields(P.parsed_detail_pages(bodiless)).collect() == []
+    assert P.parsed_index_pages(bodiless).collect() == []
+
+
+def test_every_card_is_matched_or_not(spark, odd_dir):
+    links = crawl.dedupe_links(spark, odd_dir).count()
+    assert links == crawl.join_card_detail(spark, odd_dir).count() + crawl.unmatched_cards(spark, odd_dir).count()

@@ -30,6 +30,21 @@ def test_ingest_resumes_without_repeating_lines(spark, small_dir, tmp_path):
     assert sizes[0] == sizes[1] > 0
 
 
+def test_results_follow_a_replaced_table(spark, small_dir, tmp_path):
+    """Without a target, a second call reads the table as it is now."""
+    for name, job, few in (
+        ("landing_records", landing.stream_ingest_listings, "line_no <= 3"),
+        ("listing_docs", snapshot.latest_listing_snapshot, "hash(listing_code) % 2 = 0"),
+    ):
+        rows = spark.read.parquet(f"{small_dir}/{name}.parquet")
+        path = f"{tmp_path}/{name}.parquet"
+        sizes = []
+        for part in (rows, rows.filter(few)):
+            part.write.mode("overwrite").parquet(path)
+            sizes.append(job(spark, str(tmp_path)).count())
+        assert sizes[0] > sizes[1] > 0
+
+
 def test_recovering_reading(spark):
     values = dict.fromkeys(RAW_FIELDS) | {
         "title": "hẻm 12/3 é ☀", "price_text": "2,5 tỷ", "area_text": "52,5 m²", "legal_text": "Sổ đỏ / Sổ hồng",
