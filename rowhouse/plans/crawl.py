@@ -83,10 +83,16 @@ def extract_description(spark: SparkSession, data_dir: str) -> DataFrame:
     return _details(spark, data_dir).select("run_id", "url", "description")
 
 
+def rebuilt_records(pages: DataFrame, with_fetch_time: bool = False) -> DataFrame:
+    """Raw listing records from fetched pages: every card with its detail page."""
+    cards = P.card_fields(P.card_rows(P.parsed_index_pages(pages)))
+    details = P.detail_fields(P.parsed_detail_pages(pages))
+    return P.join_card_detail(P.dedupe_links(P.kept_cards(cards), carry=CARD_FIELDS), details, with_fetch_time)
+
+
 def join_card_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw listing records rebuilt from the page archive."""
-    deduped = P.dedupe_links(P.kept_cards(_cards(spark, data_dir)), carry=CARD_FIELDS)
-    return P.join_card_detail(deduped, _details(spark, data_dir))
+    return rebuilt_records(_pages(spark, data_dir))
 
 
 def unmatched_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,8 +131,7 @@ def store_ids(records: DataFrame) -> DataFrame:
 def store_crawled_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the raw records of the archived crawl runs from their pages and append them
     to a document store (no key, as the crawler stores them); returns what the store holds."""
-    deduped = P.dedupe_links(P.kept_cards(_cards(spark, data_dir)), carry=CARD_FIELDS)
-    records = P.join_card_detail(deduped, _details(spark, data_dir), with_fetch_time=True)
+    records = rebuilt_records(_pages(spark, data_dir), with_fetch_time=True)
     store = f"{job_dir(spark, 'crawled-records')}/store"
     append_documents(store_ids(records), store)
     return spark.read.parquet(store).select(*STORE_COLUMNS)

@@ -10,7 +10,7 @@ would not be visible to the other executors.
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -40,6 +40,14 @@ def job_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/rowhouse/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df``, written once to a new folder and read back: later steps start from the files, so a
+    lost executor costs a re-read and no re-run."""
+    path = f"{job_dir(df.sparkSession, name)}/table.parquet"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def list_folder(spark: SparkSession, path: str) -> list[str] | None:
     """Names in a folder of any Hadoop file system, or None if it doesn't exist."""
     try:

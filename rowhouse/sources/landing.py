@@ -72,3 +72,18 @@ def string_code(payload: Column) -> Column:
     is_string = F.expr(f"schema_of_variant(try_variant_get(try_parse_json(payload), '$[\"{CODE_KEY}\"]', 'variant'))") == "STRING"
     text = F.from_json(payload, PAYLOAD_SCHEMA)[CODE_KEY]
     return F.when(is_string & value.isNotNull() & (text != ""), text)
+
+
+def distinct_lines(lines: DataFrame) -> DataFrame:
+    """Landing lines that are JSON objects, once each, as raw records.
+
+    ``file_name``, ``line_no``, ``run_id`` (null if the name has none), ``first_arrived_at`` and the
+    13 raw fields: the same rows as the streaming ingest stores, read in one go.
+    """
+    objects = lines.where(is_json_object(F.col("payload")))
+    once = objects.groupBy("file_name", "line_no").agg(
+        F.min_by("payload", F.struct("arrived_at")).alias("payload"), F.min("arrived_at").alias("first_arrived_at")
+    )
+    return once.select(
+        "file_name", "line_no", run_id_of(F.col("file_name")).alias("run_id"), "first_arrived_at", *raw_fields(F.col("payload"))
+    )
