@@ -21,6 +21,8 @@ from rowhouse.session import staged
 HELD_OUT = 5
 #: Columns of the model.
 WIDTH = 1 << 12
+#: Areas outside this range of square metres are taken as misread; most homes are near the middle one.
+AREAS = (15, 70, 1000)
 TEXTS = ["street", "district", "city", "legal", "bedrooms", "bathrooms"]
 #: Estimates stay in this range of đồng.
 LEAST, MOST = 1e6, 1e15
@@ -37,11 +39,11 @@ def features(listings: DataFrame) -> DataFrame:
         return F.coalesce(value.cast("string"), F.lit("missing")).alias(name)
 
     area = values.area_decimal(F.col("area_text"))
-    area = F.when(area > 0, area)
+    area = F.when(area.between(AREAS[0], AREAS[2]), area)
     return listings.select(
         "listing_code",
         values.parse_price_decimal(F.col("price_text")).alias("price"),
-        F.coalesce(F.ln(area), F.lit(0.0)).alias("log_area"),
+        F.coalesce(F.ln(area / AREAS[1]), F.lit(0.0)).alias("log_area"),
         F.when(area.isNull(), 1.0).otherwise(0.0).alias("no_area"),
         known("street", F.col("street")),
         known("district", F.col("district")),
@@ -52,25 +54,28 @@ def features(listings: DataFrame) -> DataFrame:
     )
 
 
-def estimate_prices(listings: DataFrame, ridge: float = 0.02) -> DataFrame:
+def estimate_prices(listings: DataFrame, prior: int = 30) -> DataFrame:
     """Estimates for the unpriced and the held-out ones among ``listings`` (one raw record per code).
 
     ``Property_ID``, ``role`` ('unpriced' or 'held_out'), ``price`` (null if unpriced) and
-    ``estimated_price``. Without a priced listing to learn from, there are no rows.
+    ``estimated_price``. A value counts as if ``prior`` average listings had it, too. Without a
+    priced listing to learn from, there are no rows.
     """
     rows = staged(features(listings), "price-features")
     priced = F.coalesce(F.col("price") > 0, F.lit(False))
     known = rows.where(priced & ~held_out(F.col("listing_code")))
     asked = rows.where(~priced | held_out(F.col("listing_code")))
     result = ["listing_code", "price", "prediction"]
-    if known.isEmpty():
+    n_known = known.count()
+    if not n_known:
         estimated = asked.limit(0).withColumn("prediction", F.lit(0.0)).select(result)
     else:
         hasher = FeatureHasher(
             inputCols=["log_area", "no_area", *TEXTS], categoricalCols=TEXTS, outputCol="features", numFeatures=WIDTH
         )
         labelled = hasher.transform(known).select("features", F.ln("price").alias("label"))
-        fitted = LinearRegression(regParam=ridge, solver="l-bfgs", maxIter=50).fit(labelled)
+        regression = LinearRegression(regParam=prior / n_known, standardization=False, solver="l-bfgs", maxIter=50)
+        fitted = regression.fit(labelled)
         estimated = fitted.transform(hasher.transform(asked)).select(result)
     price = F.least(F.greatest(F.exp("prediction"), F.lit(LEAST)), F.lit(MOST))
     return estimated.select(

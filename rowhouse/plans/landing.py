@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowhouse.operators import cleaning
+from rowhouse.plans.snapshot import VersionedTable
 from rowhouse.schema import RAW_FIELDS
 from rowhouse.session import job_dir
 from rowhouse.sources import landing
 from rowhouse.sources.tables import crawl_runs, landing_records, listing_docs, stream_glob, table_path
-from rowhouse.streaming import counts, ingest
+from rowhouse.streaming import corrections, counts, ingest
 
 
 def route_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +69,15 @@ def stream_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.run_counts(spark, root)
 
 
+def stream_late_corrections(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Current listings after late landing files were merged into the store's state, as a stream
+    that a later call with the same ``target`` resumes."""
+    root = target or job_dir(spark, "late-corrections")
+    late = ingest.landing_stream(spark, stream_glob(table_path(data_dir, "late_records")))
+    corrections.start_corrections(late, listing_docs(spark, data_dir), root).awaitTermination()
+    return corrections.clean_state(VersionedTable(spark, f"{root}/state").current())
+
+
 def landing_late_files(spark: SparkSession, data_dir: str, hours: int = 24) -> DataFrame:
     """Landing files whose first arrival is more than ``hours`` after their run ended."""
     files = landing_records(spark, data_dir).groupBy("file_name").agg(
