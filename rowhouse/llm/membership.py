@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 BITS = 1 << 23
 
 
-def possible_members(rows: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
-    """``rows`` without most of those whose ``id_col`` is not in the one column of ``ids``.
+def with_flag(rows: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
+    """``rows`` with ``__possible``: whether ``id_col`` may be in the one column of ``ids``.
 
-    Hashed ids set bits in a table of 1 MB, which is broadcast whatever the number of ids. All
-    rows with an id of the set pass; some others do, too, so an ordinary join must follow.
+    Hashed ids set bits in a table of 1 MB, which is broadcast whatever the number of ids. The flag
+    is true for every id of the set and for some others, so an ordinary join must follow.
     """
 
     def position(name: str):
@@ -24,5 +24,17 @@ def possible_members(rows: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
     at = F.bitmap_bit_position(position(id_col))
     byte = F.conv(F.hex(F.substring("__bits", (at / 8).cast("int") + 1, 1)), 16, 10).cast("int")
     set_ = F.getbit(byte.cast("long"), (at % 8).cast("int")) == 1
-    found = rows.withColumn("__part", F.bitmap_bucket_number(position(id_col))).join(F.broadcast(bits), "__part")
-    return found.filter(set_).select(*rows.columns)
+    found = rows.withColumn("__part", F.bitmap_bucket_number(position(id_col))).join(F.broadcast(bits), "__part", "left")
+    return found.select(*rows.columns, F.coalesce(set_, F.lit(False)).alias("__possible"))
+
+
+def possible_members(rows: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
+    """``rows`` without most of those whose ``id_col`` is not in the one column of ``ids``."""
+    return with_flag(rows, ids, id_col).filter("__possible").drop("__possible")
+
+
+def without_members(rows: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
+    """``rows`` without those whose ``id_col`` is in the one column of ``ids``; few others are shuffled."""
+    flagged = with_flag(rows, ids, id_col)
+    left = flagged.filter("__possible").join(ids.toDF("__member"), F.col(id_col) == F.col("__member"), "left_anti")
+    return flagged.filter("NOT __possible").unionByName(left).drop("__possible")

@@ -7,7 +7,8 @@ A passage is a repeat in either of two ways:
 
 The first occurrence (by id, then position) stays, and what any later one covers is removed.
 
-Runs of sentences are all hashed. Of spans there is one for every word, so they are narrowed down
+Of identical texts with ``span`` words or more, only the first is hashed: every word of the others
+is a repeat. Of all other texts, runs of sentences are all hashed. Of spans there is one for every word, so they are narrowed down
 first: each span chooses one of its short word sequences by hash (its anchor), and equal spans
 choose equal anchors. Only spans whose anchor occurs more than once are hashed and compared, so
 no repeated span is missed.
@@ -30,14 +31,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowhouse.llm.membership import possible_members
+from rowhouse.llm.membership import possible_members, without_members
 from rowhouse.llm.ngram_join import WordHashes
 from rowhouse.llm.staging import staged
 from rowhouse.workers import ship_by_value
 
+WORD = r"[^ \t-\r]+"
 SENTENCE = r"[^.!?\n]*[.!?\n]+[ \t\r\n]*|[^.!?\n]+"
-#: Most words of an anchor.
-ANCHOR = 20
+#: Most words of an anchor. Shorter ones are shared by more spans, so there are fewer.
+ANCHOR = 10
+#: Stands for all sentences of a text in place of a run's number.
+WHOLE = -1
 #: Odd, so that it has an inverse modulo 2^64.
 BASE = 0x9E3779B97F4A7C15
 
@@ -151,16 +155,30 @@ def later_places(places: DataFrame, apart: int = 0) -> DataFrame:
     return places.join(repeated, "hash").filter((place != F.col("first")) & ~near)
 
 
+def later_copies(docs: DataFrame, span: int, id_col: str, text_col: str) -> DataFrame:
+    """``id`` and ``text_hash`` of documents that repeat a whole earlier text of at least ``span`` words."""
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
+    ids = F.struct("id")
+    firsts = texts.groupBy("text_hash").agg(F.min(ids).alias("first"), F.max(ids).alias("last"))
+    firsts = staged(firsts.filter("first < last").select("text_hash", "first"), "repeated-texts")
+    long = F.regexp_count("text", F.lit(WORD)) >= span
+    repeated = possible_members(texts, firsts.select("text_hash"), "text_hash").filter(long)
+    later = repeated.select("id", "text_hash").join(firsts, "text_hash").filter(ids > F.col("first"))
+    return staged(later.select("id", "text_hash"), "later-copies")
+
+
 def without(text: str, runs: np.ndarray, run: int, spans: np.ndarray, span: int) -> tuple[str, int]:
     """The text without the given runs of sentences and spans of words, and how many sentences lost text."""
     data = text.encode("utf-8", "surrogatepass")
     ends = np.array([0, *(m.end() for m in re.finditer(SENTENCE.encode(), data))])
+    if WHOLE in runs:
+        return "", len(ends) - 1
     gone = np.zeros(len(data), dtype=bool)
     for at in runs:
         gone[ends[at] : ends[at + run]] = True
     if len(spans):
         # a word goes with the white space after it
-        starts = [m.start() for m in re.finditer(rb"[^ \t-\r]+", data)]
+        starts = [m.start() for m in re.finditer(WORD.encode(), data)]
         starts = np.array([0, *starts[1:], len(data)])
         for at in spans:
             gone[starts[at] : starts[at + span]] = True
@@ -180,8 +198,15 @@ def drop_repeated_spans(
 
     Sentences that lost only a part of their words count as removed.
     """
-    runs = later_places(staged(sentence_runs(docs, run, min_words, id_col, text_col), "sentence-runs"))
-    spans = later_places(staged(repeated_spans(docs, span, id_col, text_col), "word-spans"), apart=span)
+    copies = later_copies(docs, span, id_col, text_col)
+    document = F.xxhash64(F.col(id_col), F.xxhash64(text_col))
+    fresh = without_members(
+        docs.select(id_col, text_col, document.alias("__document")),
+        copies.select(F.xxhash64("id", "text_hash")),
+        "__document",
+    )
+    runs = later_places(staged(sentence_runs(fresh, run, min_words, id_col, text_col), "sentence-runs"))
+    spans = later_places(staged(repeated_spans(fresh, span, id_col, text_col), "word-spans"), apart=span)
     none = F.lit(None).cast("int")
     key = [F.col("id").alias("__id"), F.col("text_hash").alias("__hash")]
     later = (
@@ -189,6 +214,7 @@ def drop_repeated_spans(
         .unionAll(spans.select(*key, none.alias("run"), F.col("at").alias("span")))
         .groupBy("__id", "__hash")
         .agg(F.collect_set("run").alias("__runs"), F.collect_set("span").alias("__spans"))
+        .unionAll(copies.distinct().select(*key, F.array(F.lit(WHOLE)), F.array().cast("array<int>")))
     )
 
     def cut(texts: pd.Series, runs: pd.Series, spans: pd.Series) -> pd.DataFrame:
