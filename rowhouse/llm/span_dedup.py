@@ -8,10 +8,13 @@ A passage is a repeat in either of two ways:
 The first occurrence (by id, then position) stays, and what any later one covers is removed.
 
 Of identical texts with ``span`` words or more, only the first is hashed: every word of the others
-is a repeat. Of all other texts, runs of sentences are all hashed. Of spans there is one for every word, so they are narrowed down
-first: each span chooses one of its short word sequences by hash (its anchor), and equal spans
-choose equal anchors. Only spans whose anchor occurs more than once are hashed and compared, so
-no repeated span is missed.
+is a repeat. Of all other texts, runs of sentences are all hashed.
+
+Of spans there is one for every word, so they are compared in groups. Each span chooses one of its
+short word sequences by hash (its anchor), and equal spans choose equal anchors. Neighbours with
+the same anchor form a group, and a group with the same words as an earlier one repeats it span by
+span. Only where an anchor occurs among different words, as at the ends of a passage, are the
+spans of the first group of each kind compared one by one, so no repeated span is missed.
 
 A hash that occurs in a large part of the corpus is counted before the shuffle, and the join
 that finds its later occurrences is an ordinary equi-join that adaptive execution can split.
@@ -28,6 +31,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,124 +44,173 @@ WORD = r"[^ \t-\r]+"
 SENTENCE = r"[^.!?\n]*[.!?\n]+[ \t\r\n]*|[^.!?\n]+"
 #: Most words of an anchor. Shorter ones are shared by more spans, so there are fewer.
 ANCHOR = 10
+#: What orders the places of a passage.
+PLACE = ("id", "text_hash", "at")
+#: Bits for the number of spans in a group.
+GROUP_BITS = 20
 #: Stands for all sentences of a text in place of a run's number.
 WHOLE = -1
 #: Odd, so that it has an inverse modulo 2^64.
 BASE = 0x9E3779B97F4A7C15
 
 
-def sentences(text: Column) -> Column:
-    """The text cut into sentences with all they end in; joined, they give the text back."""
-    return F.regexp_extract_all(text, F.lit(SENTENCE), F.lit(0))
-
-
 def sentence_runs(docs: DataFrame, run: int, min_words: int, id_col: str, text_col: str) -> DataFrame:
     """``id``, ``text_hash``, ``at`` and ``hash`` of every run of sentences."""
-    cut = docs.select(
-        F.col(id_col).alias("id"),
-        F.xxhash64(text_col).alias("text_hash"),
-        F.transform(sentences(F.col(text_col)), F.trim).alias("sentences"),
-    ).filter(F.size("sentences") >= run)
-    starts = F.sequence(F.lit(1), F.size("sentences") - (run - 1))
-    joined = F.transform(starts, lambda i: F.array_join(F.slice("sentences", i, run), " "))
-    words = F.length("run") - F.length(F.translate("run", " ", "")) + 1
-    return (
-        cut.select("id", "text_hash", F.posexplode(joined).alias("at", "run"))
-        .filter(words >= min_words)
-        .select("id", "text_hash", "at", F.xxhash64("run").alias("hash"))
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, places, found = [], [], []
+            for i, text in enumerate(batch.column("text")):
+                cut = [s.strip(b" ") for s in re.findall(SENTENCE.encode(), text.as_buffer().to_pybytes() if text.is_valid else b"")]
+                for at in range(len(cut) - run + 1):
+                    joined = b" ".join(cut[at : at + run])
+                    if joined.count(b" ") + 1 >= min_words:
+                        rows.append(i)
+                        places.append(at)
+                        found.append(xxhash.xxh3_64_intdigest(joined))
+            yield place_rows(batch, np.array(rows, np.int64), np.array(places), np.array(found, np.uint64))
+
+    texts = hashed_texts(docs, id_col, text_col)
+    return texts.mapInArrow(hashed, f"id {texts.schema['id'].dataType.simpleString()}, text_hash long, at int, hash long")
+
+
+def hashed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(
+        F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text")
     )
 
 
-def sequence_hashes(words: np.ndarray, n: int) -> np.ndarray:
-    """Hash of every ``n`` consecutive words, from the words' hashes."""
+def place_rows(batch: pa.RecordBatch, rows: np.ndarray, at: np.ndarray, found: np.ndarray, **more) -> pa.RecordBatch:
+    """Places ``at`` in the texts ``rows`` of the batch, with their hashes."""
+    columns = {
+        "id": batch.column("id").take(pa.array(rows, pa.int64())),
+        "text_hash": batch.column("text_hash").take(pa.array(rows, pa.int64())),
+        "at": pa.array(at.astype(np.int32)),
+        "hash": pa.array(found.astype(np.uint64).view(np.int64)),
+    }
+    columns |= {name: pa.array(values) for name, values in more.items()}
+    return pa.RecordBatch.from_pydict(columns)
+
+
+def range_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the word sequences between ``starts`` and ``ends``, from the words' hashes."""
     power = np.cumprod(np.full(len(words), BASE, dtype=np.uint64))
     back = np.cumprod(np.full(len(words), pow(BASE, -1, 1 << 64), dtype=np.uint64))
     sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(words * power)])
-    found = (sums[n:] - sums[:-n]) * back[: len(words) - n + 1]
+    found = (sums[ends] - sums[starts]) * back[starts]
     found = (found ^ (found >> np.uint64(32))) * np.uint64(BASE)
     return found ^ (found >> np.uint64(29))
 
 
-def anchors_of(words: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all possible anchors, and the place of the one that each span chooses."""
+def groups_of(words: np.ndarray, span: int) -> tuple[np.ndarray, ...]:
+    """Groups of neighbouring spans with the same anchor: first span, number of spans, and the
+    hashes of the anchor and of all words that the group covers."""
     size = min(ANCHOR, span)
-    hashes = sequence_hashes(words, size)
-    chosen = np.lib.stride_tricks.sliding_window_view(hashes, span - size + 1).argmin(axis=1)
-    return hashes, chosen + np.arange(len(chosen))
+    starts = np.arange(len(words) - size + 1)
+    hashes = range_hashes(words, starts, starts + size)
+    chosen = np.lib.stride_tricks.sliding_window_view(hashes, span - size + 1).argmin(axis=1) + np.arange(len(words) - span + 1)
+    at = np.flatnonzero(np.concatenate([[True], chosen[1:] != chosen[:-1]]))
+    n = np.diff(np.append(at, len(chosen)))
+    return at, n, hashes[chosen[at]], range_hashes(words, at, at + n - 1 + span)
 
 
-def hashed_places(texts: DataFrame, span: int) -> DataFrame:
-    """``id``, ``text_hash``, ``at`` and ``hash`` of the anchors in ``texts`` (id, text_hash, text).
+def word_hashes(text: pa.Scalar, known: WordHashes) -> np.ndarray:
+    words = text.as_buffer().to_pybytes().split() if text.is_valid else []
+    return np.fromiter(map(known.__getitem__, words), dtype=np.uint64, count=len(words))
 
-    If ``texts`` also has ``anchors``, places of anchors, then of the spans that chose these.
-    """
-    compare = "anchors" in texts.columns
+
+def span_groups(texts: DataFrame, span: int) -> DataFrame:
+    """All groups of spans in ``texts``: ``id``, ``text_hash``, ``at``, ``n``, ``anchor``, and ``hash`` of the words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = WordHashes()
+        for batch in batches:
+            found, rows = [], []
+            for i, text in enumerate(batch.column("text")):
+                words = word_hashes(text, known)
+                if len(words) >= span:
+                    found.append(groups_of(words, span))
+                    rows.append(np.full(len(found[-1][0]), i))
+            if rows:
+                at, n, anchor, words = map(np.concatenate, zip(*found))
+                yield place_rows(batch, np.concatenate(rows), at, words, n=n.astype(np.int32), anchor=anchor.view(np.int64))
+
+    id_type = texts.schema["id"].dataType.simpleString()
+    return texts.mapInArrow(run, f"id {id_type}, text_hash long, at int, hash long, n int, anchor long")
+
+
+def single_spans(texts: DataFrame, span: int) -> DataFrame:
+    """``id``, ``text_hash``, ``at`` and ``hash`` of the spans in the ``groups`` of ``texts``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
         for batch in batches:
             rows, places, found = [], [], []
             for i, text in enumerate(batch.column("text")):
-                words = text.as_buffer().to_pybytes().split() if text.is_valid else []
-                if len(words) < span:
-                    continue
-                words = np.fromiter(map(known.__getitem__, words), dtype=np.uint64, count=len(words))
-                hashes, chosen = anchors_of(words, span)
-                at = np.unique(chosen)
-                if compare:
-                    at = np.flatnonzero(np.isin(chosen, batch.column("anchors")[i].values.to_numpy()))
-                    hashes = sequence_hashes(words, span)
+                groups = batch.column("groups")[i].values.to_numpy()
+                starts, sizes = groups >> GROUP_BITS, groups & ((1 << GROUP_BITS) - 1)
+                at = np.concatenate([np.arange(start, start + n) for start, n in zip(starts, sizes)])
                 rows.append(np.full(len(at), i))
                 places.append(at)
-                found.append(hashes[at])
+                found.append(range_hashes(word_hashes(text, known), at, at + span))
             if rows:
-                rows = pa.array(np.concatenate(rows))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column("id").take(rows),
-                        batch.column("text_hash").take(rows),
-                        pa.array(np.concatenate(places).astype(np.int32)),
-                        pa.array(np.concatenate(found).view(np.int64)),
-                    ],
-                    ["id", "text_hash", "at", "hash"],
-                )
+                yield place_rows(batch, *map(np.concatenate, (rows, places, found)))
 
     id_type = texts.schema["id"].dataType.simpleString()
     return texts.mapInArrow(run, f"id {id_type}, text_hash long, at int, hash long")
 
 
+def group_code(n) -> Column:
+    """First span and number of spans of a group as one number."""
+    return F.shiftleft(F.col("at").cast("long"), GROUP_BITS).bitwiseOR(n)
+
+
 def repeated_spans(docs: DataFrame, span: int, id_col: str, text_col: str) -> DataFrame:
-    """``id``, ``text_hash``, ``at`` and ``hash`` of all spans that can occur more than once."""
-    texts = docs.select(
-        F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text")
+    """``id``, ``text_hash`` and ``group`` of all spans that repeat an earlier one."""
+    texts = hashed_texts(docs, id_col, text_col)
+    groups = staged(span_groups(texts, span), "span-groups")
+    shared = (
+        groups.groupBy("anchor")
+        .agg(F.min("hash").alias("least"), F.max("hash").alias("most"), F.count("*").alias("times"))
+        .filter("times > 1")
+        .select("anchor", (F.col("least") < F.col("most")).alias("mixed"))
     )
-    anchors = staged(hashed_places(texts, span), "anchors")
-    common = anchors.groupBy("hash").count().filter("count > 1").select("hash")
-    shared = anchors.join(common, "hash").groupBy("id", "text_hash").agg(F.collect_set("at").alias("anchors"))
-    shared = staged(shared.withColumnsRenamed({"id": "__id", "text_hash": "__hash"}), "shared-anchors")
-    found = possible_members(texts, shared.select("__hash"), "text_hash").join(
-        shared, F.col("id").eqNullSafe(F.col("__id")) & (F.col("text_hash") == F.col("__hash"))
+    groups = staged(groups.join(shared, "anchor").drop("anchor"), "shared-groups")
+    firsts = first_places(groups)
+    later = F.coalesce(is_later(apart=span), F.lit(False)).alias("later")
+    groups = groups.join(firsts, "hash", "left").select("id", "text_hash", group_code(F.col("n")).alias("group"), "mixed", later)
+    groups = staged(groups.filter("later OR mixed"), "compared-groups")
+
+    open_ = groups.filter("NOT later").groupBy("id", "text_hash").agg(F.collect_set("group").alias("groups"))
+    open_ = staged(open_.withColumnsRenamed({"id": "__id", "text_hash": "__hash"}), "open-groups")
+    found = possible_members(texts, open_.select("__hash"), "text_hash").join(
+        open_, F.col("id").eqNullSafe(F.col("__id")) & (F.col("text_hash") == F.col("__hash"))
     )
-    return hashed_places(found.select("id", "text_hash", "text", "anchors"), span)
+    spans = staged(single_spans(found.select("id", "text_hash", "text", "groups"), span), "word-spans")
+    single = later_places(spans, apart=span).select("id", "text_hash", group_code(F.lit(1).cast("long")).alias("group"))
+    return groups.filter("later").select("id", "text_hash", "group").unionByName(single)
+
+
+def first_places(places: DataFrame) -> DataFrame:
+    """The ``first`` place of every hash that occurs more than once."""
+    counted = places.groupBy("hash").agg(F.min(F.struct(*PLACE)).alias("first"), F.count("*").alias("times"))
+    return counted.filter("times > 1").select("hash", "first")
+
+
+def is_later(apart: int) -> Column:
+    """Whether a place is after the ``first`` one, at least ``apart`` if in the same document."""
+    same = F.struct("id", "text_hash") == F.struct("first.id", "first.text_hash")
+    return (F.struct(*PLACE) != F.col("first")) & ~(same & (F.col("at") < F.col("first.at") + apart))
 
 
 def later_places(places: DataFrame, apart: int = 0) -> DataFrame:
     """The ``places`` whose hash has an earlier one, at least ``apart`` before if in the same document."""
-    place = F.struct("id", "text_hash", "at")
-    repeated = (
-        places.groupBy("hash")
-        .agg(F.min(place).alias("first"), F.count("*").alias("n"))
-        .filter("n > 1")
-        .select("hash", "first")
-    )
-    same = F.struct("id", "text_hash") == F.struct("first.id", "first.text_hash")
-    near = same & (F.col("at") < F.col("first.at") + apart)
-    return places.join(repeated, "hash").filter((place != F.col("first")) & ~near)
+    return places.join(first_places(places), "hash").filter(is_later(apart))
 
 
 def later_copies(docs: DataFrame, span: int, id_col: str, text_col: str) -> DataFrame:
     """``id`` and ``text_hash`` of documents that repeat a whole earlier text of at least ``span`` words."""
-    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
+    texts = hashed_texts(docs, id_col, text_col)
     ids = F.struct("id")
     firsts = texts.groupBy("text_hash").agg(F.min(ids).alias("first"), F.max(ids).alias("last"))
     firsts = staged(firsts.filter("first < last").select("text_hash", "first"), "repeated-texts")
@@ -168,7 +221,7 @@ def later_copies(docs: DataFrame, span: int, id_col: str, text_col: str) -> Data
 
 
 def without(text: str, runs: np.ndarray, run: int, spans: np.ndarray, span: int) -> tuple[str, int]:
-    """The text without the given runs of sentences and spans of words, and how many sentences lost text."""
+    """The text without the given runs of sentences and groups of spans, and how many sentences lost text."""
     data = text.encode("utf-8", "surrogatepass")
     ends = np.array([0, *(m.end() for m in re.finditer(SENTENCE.encode(), data))])
     if WHOLE in runs:
@@ -180,8 +233,9 @@ def without(text: str, runs: np.ndarray, run: int, spans: np.ndarray, span: int)
         # a word goes with the white space after it
         starts = [m.start() for m in re.finditer(WORD.encode(), data)]
         starts = np.array([0, *starts[1:], len(data)])
-        for at in spans:
-            gone[starts[at] : starts[at + span]] = True
+        for group in spans:
+            at, n = group >> GROUP_BITS, group & ((1 << GROUP_BITS) - 1)
+            gone[starts[at] : starts[at + n - 1 + span]] = True
     left = np.frombuffer(data, dtype=np.uint8)[~gone].tobytes().decode("utf-8", "surrogatepass")
     return left, int(np.logical_or.reduceat(gone, ends[:-1]).sum())
 
@@ -189,7 +243,7 @@ def without(text: str, runs: np.ndarray, run: int, spans: np.ndarray, span: int)
 def drop_repeated_spans(
     docs: DataFrame,
     run: int = 3,
-    min_words: int = 10,
+    min_words: int = 8,
     span: int = 50,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -206,15 +260,14 @@ def drop_repeated_spans(
         "__document",
     )
     runs = later_places(staged(sentence_runs(fresh, run, min_words, id_col, text_col), "sentence-runs"))
-    spans = later_places(staged(repeated_spans(fresh, span, id_col, text_col), "word-spans"), apart=span)
-    none = F.lit(None).cast("int")
+    spans = repeated_spans(fresh, span, id_col, text_col)
     key = [F.col("id").alias("__id"), F.col("text_hash").alias("__hash")]
     later = (
-        runs.select(*key, F.col("at").alias("run"), none.alias("span"))
-        .unionAll(spans.select(*key, none.alias("run"), F.col("at").alias("span")))
+        runs.select(*key, F.col("at").alias("run"), F.lit(None).cast("long").alias("span"))
+        .unionAll(spans.select(*key, F.lit(None).cast("int").alias("run"), F.col("group").alias("span")))
         .groupBy("__id", "__hash")
         .agg(F.collect_set("run").alias("__runs"), F.collect_set("span").alias("__spans"))
-        .unionAll(copies.distinct().select(*key, F.array(F.lit(WHOLE)), F.array().cast("array<int>")))
+        .unionAll(copies.distinct().select(*key, F.array(F.lit(WHOLE)), F.array().cast("array<long>")))
     )
 
     def cut(texts: pd.Series, runs: pd.Series, spans: pd.Series) -> pd.DataFrame:
