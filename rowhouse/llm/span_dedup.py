@@ -74,10 +74,13 @@ def sentence_runs(docs: DataFrame, run: int, min_words: int, id_col: str, text_c
     return texts.mapInArrow(hashed, f"id {texts.schema['id'].dataType.simpleString()}, text_hash long, at int, hash long")
 
 
+def text_mark(text_col: str) -> Column:
+    """32 bits that tell texts with the same id apart; every shuffled place carries them."""
+    return F.xxhash64(text_col).bitwiseAND(0xFFFFFFFF)
+
+
 def hashed_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    return docs.select(
-        F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text")
-    )
+    return docs.select(F.col(id_col).alias("id"), text_mark(text_col).alias("text_hash"), F.col(text_col).alias("text"))
 
 
 def place_rows(batch: pa.RecordBatch, rows: np.ndarray, at: np.ndarray, found: np.ndarray, **more) -> pa.RecordBatch:
@@ -210,13 +213,13 @@ def later_places(places: DataFrame, apart: int = 0) -> DataFrame:
 
 def later_copies(docs: DataFrame, span: int, id_col: str, text_col: str) -> DataFrame:
     """``id`` and ``text_hash`` of documents that repeat a whole earlier text of at least ``span`` words."""
-    texts = hashed_texts(docs, id_col, text_col)
+    texts = hashed_texts(docs, id_col, text_col).withColumn("whole", F.xxhash64("text"))
     ids = F.struct("id")
-    firsts = texts.groupBy("text_hash").agg(F.min(ids).alias("first"), F.max(ids).alias("last"))
-    firsts = staged(firsts.filter("first < last").select("text_hash", "first"), "repeated-texts")
+    firsts = texts.groupBy("whole").agg(F.min(ids).alias("first"), F.max(ids).alias("last"))
+    firsts = staged(firsts.filter("first < last").select("whole", "first"), "repeated-texts")
     long = F.regexp_count("text", F.lit(WORD)) >= span
-    repeated = possible_members(texts, firsts.select("text_hash"), "text_hash").filter(long)
-    later = repeated.select("id", "text_hash").join(firsts, "text_hash").filter(ids > F.col("first"))
+    repeated = possible_members(texts, firsts.select("whole"), "whole").filter(long)
+    later = repeated.select("id", "text_hash", "whole").join(firsts, "whole").filter(ids > F.col("first"))
     return staged(later.select("id", "text_hash"), "later-copies")
 
 
@@ -253,7 +256,7 @@ def drop_repeated_spans(
     Sentences that lost only a part of their words count as removed.
     """
     copies = later_copies(docs, span, id_col, text_col)
-    document = F.xxhash64(F.col(id_col), F.xxhash64(text_col))
+    document = F.xxhash64(F.col(id_col), text_mark(text_col))
     fresh = without_members(
         docs.select(id_col, text_col, document.alias("__document")),
         copies.select(F.xxhash64("id", "text_hash")),
@@ -279,7 +282,7 @@ def drop_repeated_spans(
     found = F.col("__runs").isNotNull()
     left = F.pandas_udf(cut, "text string, removed int")(F.when(found, F.col(text_col)), "__runs", "__spans")
     return (
-        docs.withColumn("__text_hash", F.xxhash64(text_col))
+        docs.withColumn("__text_hash", text_mark(text_col))
         .join(later, F.col(id_col).eqNullSafe(F.col("__id")) & (F.col("__text_hash") == F.col("__hash")), "left")
         .withColumn("__left", left)
         .withColumn(text_col, F.when(found, F.col("__left.text")).otherwise(F.col(text_col)))
