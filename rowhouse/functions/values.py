@@ -87,13 +87,13 @@ def area_from_digits(c: Column) -> Column:
     return digits_only(c).try_cast("float")
 
 
-def area_decimal(c: Column) -> Column:
-    """First number of the text with an optional decimal comma, as float.
+def area_decimal(c: Column, number_type: str = "float") -> Column:
+    """First number of the text with an optional decimal comma, as ``number_type``.
 
     '52,5 m²' is 52.5 and '50 m2' is 50; text without a digit gives null.
     """
     number = F.regexp_extract(c, r"[0-9]+(?:,[0-9]+)?", 0)
-    return F.nullif(F.replace(number, F.lit(","), F.lit(".")), F.lit("")).try_cast("float")
+    return F.nullif(F.replace(number, F.lit(","), F.lit(".")), F.lit("")).try_cast(number_type)
 
 
 def rooms_from_digits(c: Column) -> Column:

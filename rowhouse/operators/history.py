@@ -8,6 +8,8 @@ that holds most rows, is reduced before any shuffle; windows only ever see one r
 per (listing, run) or per run.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -169,19 +171,19 @@ def crawl_run_yield(runs: DataFrame, docs: DataFrame, pages: DataFrame) -> DataF
     )
 
 
-def latest_records(docs: DataFrame) -> DataFrame:
-    """Per listing code, the stored record with the greatest (inserted_at, doc_id).
+def latest_records(docs: DataFrame, keys: Sequence[str] = ("listing_code",)) -> DataFrame:
+    """Per listing code, or other ``keys``, the stored record with the greatest (inserted_at, doc_id).
 
-    The latest record is found on these three columns alone, so texts of superseded records
-    are never aggregated. Of repeated records one stays.
+    The latest record is found on these columns alone, so texts of superseded records
+    are never aggregated. Records with a null key are left out; of repeated records one stays.
     """
-    coded = docs.where(F.col("listing_code").isNotNull())
+    keyed = docs.dropna(subset=list(keys))
     place = F.struct("inserted_at", "doc_id")
-    latest = coded.groupBy(F.col("listing_code").alias("_code")).agg(F.max(place).alias("_latest"))
+    latest = keyed.groupBy(*[F.col(k).alias(f"_latest_{k}") for k in keys]).agg(F.max(place).alias("_latest"))
     # Nothing comes after the latest, so >= means equal. As no join key, it leaves the rows
-    # dealt by code, and taking one of repeated records needs no further shuffle.
-    kept = coded.join(latest, (F.col("listing_code") == F.col("_code")) & (place >= F.col("_latest")), "left_semi")
-    return kept.dropDuplicates(["listing_code"])
+    # dealt by key, and taking one of repeated records needs no further shuffle.
+    same = [F.col(k) == F.col(f"_latest_{k}") for k in keys]
+    return keyed.join(latest, [*same, place >= F.col("_latest")], "left_semi").dropDuplicates(list(keys))
 
 
 def listing_lifetime(docs: DataFrame) -> DataFrame:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from rowhouse.operators import cleaning
 from rowhouse.plans.snapshot import VersionedTable
 from rowhouse.schema import RAW_FIELDS
-from rowhouse.session import job_dir
-from rowhouse.sources import landing
-from rowhouse.sources.tables import crawl_runs, landing_records, listing_docs, stream_glob, table_path
+from rowhouse.session import job_dir, staged
+from rowhouse.sinks.files import write_table
+from rowhouse.sources import inference, landing
+from rowhouse.sources.tables import crawl_runs, landing_records, listing_docs, read_table, stream_glob, table_path
 from rowhouse.streaming import corrections, counts, ingest
 
 
@@ -120,3 +121,17 @@ def store_landing_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
         "run_id",
         *[F.col(c).cast("bigint").alias(c) for c in ["n_store", "n_landing", "n_both", "n_store_only", "n_landing_only"]],
     )
+
+
+def infer_collection_schema(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Every field of the landed documents with its types, learned from all of them.
+
+    The documents are then loaded with that schema and stored as the table ``documents`` in the folder
+    ``target`` (default: a new one).
+    """
+    lines = landing_records(spark, data_dir).unionByName(read_table(spark, data_dir, "late_records"))
+    documents = lines.select("file_name", "line_no", "payload").distinct()
+    found = staged(inference.infer_fields(documents), "collection-fields")
+    schema = inference.collection_schema(found.collect())  # one row for each field
+    write_table(inference.load_documents(documents, schema), f"{target or job_dir(spark, 'collection')}/documents")
+    return found.drop("places")
