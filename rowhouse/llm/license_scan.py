@@ -1,14 +1,15 @@
 """Find license notices in texts with an exact set-similarity join.
 
-Each line of a text is a block of words. A block matches a notice if it contains at least
+Each line of a text is a block of words, if it has at most ``ROOM`` times as many as the notice. A block matches a notice if it contains at least
 ``threshold`` of the notice's distinct words, among them those that tell it from similar notices.
 Words are numbered from rare to frequent over the
 whole corpus; a match must then contain one of a notice's few rarest words (prefix), enough
 notice words at all (length), and enough of them after the first common one (position). What
 passes is compared exactly, so no match is missed.
 
-A notice wrapped over any number of lines is found around its rarest words: there, as many
-consecutive words as the notice has must contain enough of it, whatever line they are in.
+In longer lines, and where a notice is wrapped over several lines, it is found around its rarest
+words: there, as many consecutive words as the notice has must contain enough of it, whatever line
+they are in. Words scattered over a long line are therefore no notice.
 
 Beside that, fixed phrases are found wherever their words stand consecutively.
 
@@ -48,6 +49,9 @@ TELLING = {
     "mit": "mit",
 }
 
+#: Words of a line that may hold a notice anywhere, as a multiple of the notice's own.
+ROOM = 2
+
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]"
 GAP = r"[^0-9A-Za-z\x{80}-\x{10FFFF}]"
 
@@ -95,10 +99,7 @@ def phrase_places(docs: DataFrame, phrases: dict[str, str]) -> DataFrame:
 
 
 def words_around(docs: DataFrame, rare: list[str], reach: int) -> DataFrame:
-    """``row``, ``word`` and the words ``around`` it, fewer than ``reach`` on each side, for all ``rare`` words.
-
-    Texts of a single line are left out.
-    """
+    """``row``, ``word`` and the words ``around`` it, fewer than ``reach`` on each side, for all ``rare`` words."""
     places = F.array_compact(F.transform("words", lambda w, i: F.when(w.isin(rare), i + 1)))
 
     def around(i: Column) -> Column:
@@ -106,8 +107,7 @@ def words_around(docs: DataFrame, rare: list[str], reach: int) -> DataFrame:
         return F.struct(F.get("words", i - 1).alias("word"), F.slice("words", first, i + reach - first).alias("around"))
 
     return (
-        docs.filter(F.contains("text", F.lit("\n")))
-        .select("row", F.split(F.lower("text"), f"{GAP}+").alias("words"))
+        docs.select("row", F.split(F.lower("text"), f"{GAP}+").alias("words"))
         .select("row", F.explode(F.transform(places, around)).alias("found"))
         .select("row", "found.*")
     )
@@ -122,7 +122,9 @@ def matching_notices(
     need = {label: math.ceil(threshold * len(found) - 1e-9) for label, found in words.items()}
     line_words = F.split(F.lower("line"), f"{GAP}+")
     lines = docs.select("row", F.explode(F.split("text", "\n")).alias("line")).select(
-        "row", F.array_intersect(line_words, F.lit(vocabulary)).alias("words")
+        "row",
+        F.array_intersect(line_words, F.lit(vocabulary)).alias("words"),
+        F.size(F.array_remove(line_words, "")).alias("n_words"),
     )
     lines = staged(lines.filter(F.size("words") > 0), "notice-words")
     counts = lines.select(F.explode("words").alias("word")).groupBy("word").count().collect()
@@ -148,10 +150,10 @@ def matching_notices(
     shared = F.size(F.array_intersect("notice", "line"))
     in_lines = (
         lines.filter(F.size("words") >= min(need.values()))
-        .select("row", ranked.alias("line"))
-        .select("row", "line", F.posexplode("line").alias("line_at", "rank"))
+        .select("row", "n_words", ranked.alias("line"))
+        .select("row", "n_words", "line", F.posexplode("line").alias("line_at", "rank"))
         .join(F.broadcast(prefix), "rank")
-        .filter(F.size("line") >= F.col("need"))
+        .filter((F.size("line") >= F.col("need")) & (F.col("n_words") <= ROOM * F.col("length")))
         .filter(
             F.least("line_at", "notice_at")
             + F.least(F.size("line") - F.col("line_at"), F.size("notice") - F.col("notice_at"))
@@ -169,6 +171,7 @@ def matching_notices(
     across_lines = (
         places.join(F.broadcast(prefix), "word")
         .withColumn("ranks", F.transform("around", lambda w: ranks_of[w]))
+        .filter(F.size(F.array_intersect("notice", "ranks")) >= F.col("need"))
         .select("row", "label", (F.array_max(F.transform(enough, F.size)) / F.size("notice")).alias("score"))
         .filter("score IS NOT NULL")
     )

@@ -4,15 +4,16 @@ Fast Hadamard pseudo-rotations (three rounds of random signs and a Walsh-Hadamar
 turn each vector; its bucket in a table is the signed axis it then points to most. A query
 looks into the buckets of its ``probes`` nearest axes in every table. Queries and candidates
 of a bucket meet in blocks of bounded size, and candidates are ranked by the inner product of
-the original vectors in double precision.
+the original vectors in double precision. A query whose buckets hold fewer than ``k`` others is
+compared with all candidates, in the same blocks.
 
 Equal vectors are hashed and compared once: only their ``k + 1`` smallest ids can appear in a
 result, so a vector repeated any number of times costs no more than that. Buckets are chosen by
 direction, as is right for vectors of about equal length.
 
 Defined results: vectors that are null, zero, of an unusual length, or hold null or non-finite
-components take no part; ties go to the smaller id; fewer candidates than ``k`` are all given
-if found; ids must be unique and rows with a null id take no part.
+components take no part; ties go to the smaller id; fewer candidates than ``k`` are all
+given; ids must be unique and rows with a null id take no part.
 """
 
 import math
@@ -29,6 +30,9 @@ from rowhouse.workers import ship_by_value
 #: Vectors of one side that meet in one block.
 BLOCK = 4096
 
+#: Buckets of a table lie this far from those of the next.
+TABLE = 1_000_000
+
 
 def rotate(vectors: np.ndarray, signs: np.ndarray) -> np.ndarray:
     """Pseudo-rotation of row vectors, padded with zeros to a power of two."""
@@ -69,7 +73,7 @@ def hashed(vectors: DataFrame, tables: int, probes: int, seed: int) -> DataFrame
         for batch in batches:
             if len(batch):
                 axes = nearest_axes(np.stack(batch["vector"]).astype(float), tables, probes, seed)
-                batch["buckets"] = (axes + np.arange(tables)[:, None] * 1_000_000).reshape(len(batch), -1).tolist()
+                batch["buckets"] = (axes + np.arange(tables)[:, None] * TABLE).reshape(len(batch), -1).tolist()
                 yield batch
 
     rows = vectors.mapInPandas(run, "ids array<long>, vector array<double>, buckets array<int>")
@@ -109,12 +113,6 @@ def nearest(
     asked = rows.filter("is_query").select(F.array("id").alias("ids"), "vector")
     queries = staged(hashed(asked, tables, probes, seed), "query-buckets")
 
-    def parts(side: DataFrame, name: str) -> DataFrame:
-        return side.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(f"{name}_parts"))
-
-    # one row for each axis and table
-    sizes = parts(candidates, "candidate").join(parts(queries, "query"), "bucket")
-
     def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if not len(left) or not len(right):
             return pd.DataFrame({"query_id": [], "ids": [], "score": []})
@@ -133,25 +131,41 @@ def nearest(
             }
         )
 
+    def parts(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(f"{name}_parts"))
+
     key = ["bucket", "candidate_part", "query_part"]
-    found = (
-        dealt(queries, sizes, "query", "candidate")
-        .groupBy(*key)
-        .cogroup(dealt(candidates, sizes, "candidate", "query").groupBy(*key))
-        .applyInPandas(compare, "query_id long, ids array<long>, score double")
-    )
-    # a pair can meet in several tables; its score is the same in each
-    pairs = found.groupBy("query_id", F.col("ids")[0].alias("first_id")).agg(
-        F.first("ids").alias("ids"), F.first("score").alias("score")
-    )
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return (
-        pairs.select("query_id", F.explode("ids").alias("vec_id"), "score")
-        .filter("query_id <> vec_id")
-        .withColumn("rank", place)
-        .filter(F.col("rank") <= k)
-        .select("query_id", "rank", "vec_id", "score")
-    )
+
+    def best(queries: DataFrame, candidates: DataFrame) -> DataFrame:
+        """The ``k`` nearest of the candidates that share a bucket with each query."""
+        # one row for each axis and table
+        sizes = parts(candidates, "candidate").join(parts(queries, "query"), "bucket")
+        found = (
+            dealt(queries, sizes, "query", "candidate")
+            .groupBy(*key)
+            .cogroup(dealt(candidates, sizes, "candidate", "query").groupBy(*key))
+            .applyInPandas(compare, "query_id long, ids array<long>, score double")
+        )
+        # a pair can meet in several tables; its score is the same in each
+        pairs = found.groupBy("query_id", F.col("ids")[0].alias("first_id")).agg(
+            F.first("ids").alias("ids"), F.first("score").alias("score")
+        )
+        return (
+            pairs.select("query_id", F.explode("ids").alias("vec_id"), "score")
+            .filter("query_id <> vec_id")
+            .withColumn("rank", place)
+            .filter(F.col("rank") <= k)
+            .select("query_id", "rank", "vec_id", "score")
+        )
+
+    near = staged(best(queries, candidates), "near-vectors")
+    complete = near.filter(F.col("rank") == k).select("query_id")
+    anywhere = F.lit(-1).alias("bucket")
+    short = asked.join(complete, F.col("ids")[0] == F.col("query_id"), "left_anti").select("ids", "vector", anywhere)
+    # each vector lies in one bucket of the first table
+    everything = candidates.filter(F.col("bucket") < TABLE).select("ids", "vector", anywhere)
+    return near.join(complete, "query_id", "left_semi").unionByName(best(staged(short, "short-queries"), everything))
 
 
 ship_by_value(__name__)

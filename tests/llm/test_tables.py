@@ -67,6 +67,18 @@ def test_nearest_vectors(spark):
     assert np.mean([len({*found[q]} & {*best[q]}) / 10 for q in best]) >= 0.9
 
 
+@pytest.mark.parametrize("n", [1, 8, 30])
+def test_few_vectors_are_all_compared(spark, n):
+    vectors = np.random.default_rng(n).normal(size=(n, 16))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in neighbours.nearest(table, F.col("vec_id") % 10 == 0, k=20).orderBy("query_id", "rank").collect():
+        found.setdefault(r["query_id"], []).append(r["vec_id"])
+    assert all(len(ids) == min(20, n - 1) for ids in found.values()) and len(found) == (n > 1) * -(-n // 10)
+    if n <= 21:
+        assert all(ids == sorted(set(range(n)) - {q}, key=lambda i: -(vectors[i] @ vectors[q])) for q, ids in found.items())
+
+
 def test_targets_share_and_stop():
     assert source_mixing.targets({"a": 100, "b": 100, None: 100}, 300, (5, 2, 1), 3) == {"a": 187.5, "b": 75.0, None: 37.5}
     capped = source_mixing.targets({"a": 10, "b": 100, "c": 90}, 200, (5, 2, 1), 3)

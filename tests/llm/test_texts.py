@@ -168,6 +168,14 @@ def test_notices_wrapped_over_lines(spark):
     assert all(r["labels"] == r["doc_id"] for r in license_scan.scan_licenses(docs).collect())
 
 
+def test_notices_in_long_lines(spark):
+    around = "The quiet river walks past the old stone bridge and on to the sea"
+    scattered = "He was released from prison under a new law. The driver had no license. Years later he studied at MIT."
+    texts = {"": scattered, "mit": f"{around}. Released under the MIT License. {around}.", "apache": f"{around}. {license_scan.NOTICES['apache']}, {around}."}  # made up
+    docs = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
+    assert all(r["labels"] == r["doc_id"] for r in license_scan.scan_licenses(docs).collect())
+
+
 def test_quality_model_on_held_out_texts(spark):
     random = np.random.default_rng(3)
     words = {0: ["###", "zz$$", "buy!!"], 1: ["river", "stone", "quiet", "walks"]}
