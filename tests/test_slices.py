@@ -20,3 +20,10 @@ def test_slices_hold_all_rows_in_order():
     batches = [pa.RecordBatch.from_pydict({"n": list(range(k))}) for k in (0, 1, 7)]
     parts = [part.column("n").to_pylist() for part in in_slices(iter(batches), 3)]
     assert parts == [[0], [0, 1, 2], [3, 4, 5], [6]]
+
+
+def test_detail_pages_are_parsed_in_slices():
+    parse = pages._detail_parser(pages.ATTRIBUTE_LABELS, pages.METADATA_LABELS, pages.SITE_LAYOUT)
+    parts = list(parse(iter([page_batch('<p id="more1">bán nhà</p>', SLICE_ROWS + 1)])))
+    assert [part.num_rows for part in parts] == [SLICE_ROWS, 1]
+    assert {row["description"] for part in parts for row in part.to_pylist()} == {"bán nhà"}
