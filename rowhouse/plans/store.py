@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rowhouse.functions import text, values
 from rowhouse.operators import cleaning, history, medians, model, quality, stats
 from rowhouse.schema import CLEAN_COLUMNS
+from rowhouse.session import staged
 from rowhouse.sources.documents import read_stored_names
 from rowhouse.sources.tables import crawl_pages, crawl_runs, listing_docs
 
@@ -27,8 +28,10 @@ def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_collection(spark: SparkSession, path: str) -> DataFrame:
-    """The clean listing table of a JSON-lines collection under the crawler's own field names."""
-    return cleaning.clean_listings(read_stored_names(spark, path))
+    """The clean listing table of a JSON-lines collection under the crawler's own field names.
+
+    Cleaning reads its input more than once, so the documents are parsed into a table first."""
+    return cleaning.clean_listings(staged(read_stored_names(spark, path), "collection"))
 
 
 def property_table(spark: SparkSession, data_dir: str) -> DataFrame:

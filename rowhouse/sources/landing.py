@@ -32,7 +32,8 @@ def is_json_object(payload: Column) -> Column:
     as_value = F.json_object_keys(F.concat(F.lit('{"p":'), payload, F.lit("}"))).isNotNull()
     # Spark also reads single quotes as string delimiters; JSON has none outside strings.
     outside = F.regexp_replace(payload, r'"[^"\\]*+(?:\\.[^"\\]*+)*+"', "")
-    return F.json_object_keys(payload).isNotNull() & single & as_value & ~outside.contains("'")
+    no_quotes = ~payload.contains("'") | ~outside.contains("'")
+    return F.json_object_keys(payload).isNotNull() & single & as_value & no_quotes
 
 
 def quoted_numbers(payload: Column) -> Column:
@@ -66,6 +67,13 @@ def raw_fields(payload: Column) -> list[Column]:
     return [parsed[k].alias(raw) for k, raw in zip(FEED_KEYS, RAW_FIELDS)]
 
 
+def with_raw_fields(rows: DataFrame, payload: Column, *keep: str | Column) -> DataFrame:
+    """The columns ``keep`` and the 13 raw columns of each payload, which is parsed once for all of them."""
+    parsed = rows.select(*keep, F.from_json(quoted_numbers(payload), PAYLOAD_SCHEMA).alias("_parsed"))
+    fields = [F.col("_parsed")[k].alias(raw) for k, raw in zip(FEED_KEYS, RAW_FIELDS)]
+    return parsed.select(*parsed.columns[:-1], *fields)
+
+
 def string_code(payload: Column) -> Column:
     """Mã_tin when it is a non-empty JSON string (numbers and other types give null)."""
     value = F.expr(f"try_variant_get(try_parse_json(payload), '$[\"{CODE_KEY}\"]', 'variant')")
@@ -84,6 +92,5 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     once = objects.groupBy("file_name", "line_no").agg(
         F.min_by("payload", F.struct("arrived_at")).alias("payload"), F.min("arrived_at").alias("first_arrived_at")
     )
-    return once.select(
-        "file_name", "line_no", run_id_of(F.col("file_name")).alias("run_id"), "first_arrived_at", *raw_fields(F.col("payload"))
-    )
+    run_id = run_id_of(F.col("file_name")).alias("run_id")
+    return with_raw_fields(once, F.col("payload"), "file_name", "line_no", run_id, "first_arrived_at")

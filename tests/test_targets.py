@@ -63,3 +63,9 @@ def test_collection_under_stored_names(spark, tmp_path):
     spark.createDataFrame([('{"Mã_tin":',)], "value string").write.text(f"{tmp_path}/bad")
     with pytest.raises(Exception, match="not one JSON object"):
         read_stored_names(spark, f"{tmp_path}/bad").agg(F.count("listing_code")).collect()
+
+
+def test_stored_documents_are_parsed_once_for_all_fields(spark, tmp_path):
+    spark.createDataFrame([('{"Mã_tin": "1"}',)], "value string").write.text(f"{tmp_path}/docs")
+    plan = read_stored_names(spark, f"{tmp_path}/docs")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
