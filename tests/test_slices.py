@@ -22,6 +22,16 @@ def test_slices_hold_all_rows_in_order():
     assert parts == [[0], [0, 1, 2], [3, 4, 5], [6]]
 
 
+def test_index_pages_are_parsed_in_slices():
+    n = 2 * SLICE_ROWS + 1
+    html = '<a class="card-cm" href="/x"><div class="price">3 tỷ</div></a>'
+    parts = list(pages._index_parser(pages.SITE_LAYOUT)(iter([page_batch(html, n)])))
+    assert [part.num_rows for part in parts] == [SLICE_ROWS, SLICE_ROWS, 1]
+    rows = [row for part in parts for row in part.to_pylist()]
+    assert [row["page_id"] for row in rows] == list(range(n))
+    assert {(c["detail_url"], c["price"]) for row in rows for c in row["cards"]} == {("https://nhaban.example/x", "3 tỷ")}
+
+
 def test_detail_pages_are_parsed_in_slices():
     parse = pages._detail_parser(pages.ATTRIBUTE_LABELS, pages.METADATA_LABELS, pages.SITE_LAYOUT)
     parts = list(parse(iter([page_batch('<p id="more1">bán nhà</p>', SLICE_ROWS + 1)])))
