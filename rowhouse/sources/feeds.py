@@ -2,7 +2,7 @@
 
 ``parse_feed_files`` reads feed files stored as rows (file_name, body): each body is one
 CSV file with a header of the feed keys, CRLF records and RFC 4180 quoting. Files are
-parsed in parallel, one file per Python call, with the standard ``csv`` module (an
+parsed in parallel, record by record, with the standard ``csv`` module (an
 unquoted empty field reads as null, a quoted one as ''). ``read_feed`` reads a feed
 folder written by ``rowhouse.sinks.files.write_csv_feed``.
 """
@@ -10,9 +10,10 @@ folder written by ``rowhouse.sinks.files.write_csv_feed``.
 import csv
 import io
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import batched, islice
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from rowhouse.schema import FEED_KEYS, RAW_FIELDS, RAW_SCHEMA
@@ -24,41 +25,47 @@ ship_by_value(__name__)
 # are null.
 NULL_SENTINEL = "\u0000null\u0000"
 
+#: Records that a task returns at once.
+FEED_SLICE = 1000
+
 FEED_ROWS_SCHEMA = "file_name string, record_no int, " + ", ".join(f"{c} string" for c in RAW_FIELDS)
 
 
-def parse_csv_body(body: str) -> list[list[str | None]]:
-    """Data records of one CSV file; unquoted empty fields are None.
+def csv_records(lines: Iterable[str]) -> Iterator[list[str | None]]:
+    """Data records of one CSV file, one after the other; unquoted empty fields are None.
 
     The header and blank lines are skipped. Fields may have any length.
     """
     csv.field_size_limit(sys.maxsize)
-    reader = csv.reader(io.StringIO(body, newline=""), quoting=csv.QUOTE_NOTNULL, strict=False)
-    rows = [row for row in reader if row]
-    return rows[1:] if rows else []
+    reader = csv.reader(lines, quoting=csv.QUOTE_NOTNULL, strict=False)
+    return islice(filter(None, reader), 1, None)
+
+
+def parse_csv_body(body: str) -> list[list[str | None]]:
+    """All data records of one CSV file (see ``csv_records``)."""
+    return list(csv_records(io.StringIO(body, newline="")))
 
 
-def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     width = len(RAW_FIELDS)
-    for pdf in batches:
-        out: dict[str, list] = {"file_name": [], "record_no": []}
-        for c in RAW_FIELDS:
-            out[c] = []
-        for name, body in zip(pdf["file_name"], pdf["body"]):
-            for i, rec in enumerate(parse_csv_body(body or ""), start=1):
-                if len(rec) != width:
-                    raise ValueError(f"{name}: record {i} has {len(rec)} fields instead of {width}")
-                out["file_name"].append(name)
-                out["record_no"].append(i)
-                for c, v in zip(RAW_FIELDS, rec):
-                    out[c].append(v)
-        yield pd.DataFrame(out)
+    for batch in batches:
+        for name, body in zip(batch.column("file_name").to_pylist(), batch.column("body")):
+            # Decoded line by line: a whole file takes several times its size as Python text.
+            lines = io.TextIOWrapper(pa.BufferReader(body.as_buffer() or b""), "utf-8", newline="")
+            for records in batched(enumerate(csv_records(lines), start=1), FEED_SLICE):
+                for i, rec in records:
+                    if len(rec) != width:
+                        raise ValueError(f"{name}: record {i} has {len(rec)} fields instead of {width}")
+                numbers, rows = zip(*records)
+                columns = [pa.array([name] * len(rows), pa.string()), pa.array(numbers, pa.int32())]
+                columns += [pa.array(values, pa.string()) for values in zip(*rows)]
+                yield pa.RecordBatch.from_arrays(columns, names=["file_name", "record_no", *RAW_FIELDS])
 
 
 def parse_feed_files(files: DataFrame) -> DataFrame:
     """One row per CSV record: file_name, record_no (1-based) and the 13 raw fields,
     mapped by header position."""
-    return files.select("file_name", "body").mapInPandas(_parse_batches, FEED_ROWS_SCHEMA)
+    return files.select("file_name", "body").mapInArrow(_parse_batches, FEED_ROWS_SCHEMA)
 
 
 def csv_read_options() -> dict[str, str]:

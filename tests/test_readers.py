@@ -2,12 +2,14 @@
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from rowhouse.operators.html_tree import parse
 from rowhouse.plans import landing as landing_jobs
 from rowhouse.schema import FEED_KEYS
+from rowhouse.sources import feeds
 from rowhouse.sources.feeds import parse_csv_body, parse_feed_files
 from rowhouse.sources.landing import quoted_numbers, raw_fields, reject_reason
 from rowhouse.streaming import ingest
@@ -79,3 +81,15 @@ def test_comments_and_slashes_in_markup():
     assert first("<div/>text</div>").first_text() == "text"
     link = first("<a href=/x/>text</a>")
     assert (link.attrs["href"], link.first_text()) == ("/x/", "text")
+
+
+def test_feed_records_come_in_slices():
+    """A made-up feed of one large file and one without text."""
+    record = '"a\r\nb","",' + "," * 10
+    body = "\r\n".join([",".join(FEED_KEYS), *[record] * (feeds.FEED_SLICE + 5)])
+    files = pa.RecordBatch.from_pydict({"file_name": ["f.csv", "none.csv"], "body": [body, None]})
+    parts = list(feeds._parse_batches(iter([files])))
+    assert [part.num_rows for part in parts] == [feeds.FEED_SLICE, 5]
+    rows = [row for part in parts for row in part.to_pylist()]
+    assert [row["record_no"] for row in rows] == list(range(1, feeds.FEED_SLICE + 6))
+    assert {(row["listing_code"], row["title"], row["street"]) for row in rows} == {("a\r\nb", "", None)}
