@@ -84,7 +84,7 @@ def relisted(records: DataFrame) -> DataFrame:
     words = word_set(F.col("description"))
     place = fingerprint(*[F.col(c) for c in PLACE])
     found = records.dropna(subset=needed).select("listing_code", "run_id", place.alias("place"), words.alias("words"))
-    node = F.when(F.size("words") > 0, F.sha2(F.concat_ws(",", "place", F.col("words").cast("array<string>")), 256))
+    node = F.when(F.size("words") > 0, F.unhex(F.sha2(F.concat_ws(",", "place", F.col("words").cast("array<string>")), 256)))
     coded = found.groupBy("listing_code", node.alias("node")).agg(
         F.min("run_id").alias("first"),
         F.max("run_id").alias("last"),

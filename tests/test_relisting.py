@@ -81,3 +81,12 @@ def test_late_records_count(spark, tmp_path, small_dir):
     spark.createDataFrame(lines, late.schema).write.parquet(f"{tmp_path}/late_records.parquet")
     rows = sorted(map(tuple, listings.relisted_properties(spark, str(tmp_path)).collect()))
     assert rows == [("77", "77", 2, 3, 3), ("78", "77", 2, 5, 5)]
+
+
+def test_texts_are_known_by_short_ids(spark, monkeypatch):
+    """Ids go through every shuffle, so they are 32 bytes and not their hex digits."""
+    seen = []
+    links = relisting.text_links
+    monkeypatch.setattr(relisting, "text_links", lambda texts, known: seen.append(texts) or links(texts, known))
+    relisting.relisted(spark.createDataFrame(made_rows(0), SCHEMA))
+    assert {len(row.node) for row in seen[0].collect()} == {32}
