@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowhouse.workers import ship_by_value
+from rowhouse.workers import in_slices, ship_by_value
 
 SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -29,9 +29,12 @@ SPLIT_PATTERN = (
 
 #: Longer pieces are merged with a heap: the recursion takes one step for each merge.
 RECURSION_BYTES = 48
-#: Pieces and ids handled by one query, and encoded pieces remembered by one task.
-PIECES_PER_QUERY = 60_000
-IDS_PER_QUERY = 250_000
+#: Rows, and bytes of text or of ids, that a task works on at once; a longer row stands alone.
+ROWS_AT_ONCE = 10_000
+TEXT_BYTES = 1_000_000
+IDS_BYTES = 400_000
+#: Pieces handled by one query, and encoded pieces remembered by one task.
+PIECES_PER_QUERY = 20_000
 REMEMBERED_PIECES = 250_000
 
 #: Stands after the last token of a piece and merges with nothing.
@@ -165,17 +168,6 @@ class PieceIds(dict):
             start = end
 
 
-def slices(batch: pa.RecordBatch, column: str, limit: int) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch with about ``limit`` bytes in ``column``; a longer row stands alone."""
-    sizes = np.array([len(x) if x else 0 for x in batch.column(column).to_pylist()])
-    part = np.cumsum(sizes) // limit
-    start = 0
-    for end in [*(np.flatnonzero(np.diff(part)) + 1).tolist(), len(sizes)]:
-        if end > start:
-            yield batch.slice(start, end - start)
-        start = end
-
-
 def encode(
     docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -184,14 +176,13 @@ def encode(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, find = PieceIds(ranks), regex.compile(SPLIT_PATTERN).findall
-        for batch in batches:
-            for part in slices(batch, "text", 4_000_000):
-                pieces = [find(text or "") for text in part.column("text").to_pylist()]
-                known.learn(set().union(*pieces))
-                ids = [b"".join(map(known.__getitem__, found)) for found in pieces]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array(ids, pa.binary())], names=[id_col, "ids"]
-                )
+        for part in in_slices(batches, ROWS_AT_ONCE, TEXT_BYTES):
+            pieces = [find(text or "") for text in part.column("text").to_pylist()]
+            known.learn(set().union(*pieces))
+            ids = [b"".join(map(known.__getitem__, found)) for found in pieces]
+            yield pa.RecordBatch.from_arrays(
+                [part.column("id"), pa.array(ids, pa.binary())], names=[id_col, "ids"]
+            )
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     return rows.mapInArrow(run, f"`{id_col}` {kind}, ids binary")
@@ -216,17 +207,16 @@ def decode(
         tokens = np.array(list(ranks.values()), dtype=np.int32)
         db.register("token_rows", pa.table({"token": tokens, "bytes": list(ranks)}))
         db.execute("CREATE TABLE vocabulary AS SELECT * FROM token_rows")
-        for batch in batches:
-            for part in slices(batch, "ids", 4 * IDS_PER_QUERY):
-                ids = [x or b"" for x in part.column("ids").to_pylist()]
-                doc, pos = positions(np.array([len(x) // 4 for x in ids]))
-                token = np.frombuffer(b"".join(ids), dtype="<u4").astype(np.int32)
-                db.register("ids", pa.table({"doc": doc, "pos": pos, "token": token}))
-                found = db.sql(DECODE_SQL).to_arrow_table()
-                texts = dict(zip(found["doc"].to_pylist(), joined(found["pieces"])))
-                data = pa.array([texts.get(k, b"") for k in range(len(ids))], pa.binary())
-                columns = [part.column("id"), data, *[part.column("ids")] * keep_ids]
-                yield pa.RecordBatch.from_arrays(columns, names=names)
+        for part in in_slices(batches, ROWS_AT_ONCE, IDS_BYTES):
+            ids = [x or b"" for x in part.column("ids").to_pylist()]
+            doc, pos = positions(np.array([len(x) // 4 for x in ids]))
+            token = np.frombuffer(b"".join(ids), dtype="<u4").astype(np.int32)
+            db.register("ids", pa.table({"doc": doc, "pos": pos, "token": token}))
+            found = db.sql(DECODE_SQL).to_arrow_table()
+            texts = dict(zip(found["doc"].to_pylist(), joined(found["pieces"])))
+            data = pa.array([texts.get(k, b"") for k in range(len(ids))], pa.binary())
+            columns = [part.column("id"), data, *[part.column("ids")] * keep_ids]
+            yield pa.RecordBatch.from_arrays(columns, names=names)
 
     rows = encoded.select(F.col(id_col).alias("id"), F.col(ids_col).alias("ids"))
     return rows.mapInArrow(run, f"`{id_col}` {kind}, bytes binary" + ", ids binary" * keep_ids)

@@ -187,3 +187,14 @@ def test_quality_model_on_held_out_texts(spark):
     assert all(0 <= r["quality_score"] <= 1 for r in scored)
     untrained = quality_classifier.fit_quality_model(docs, docs.limit(0), bits=10)
     assert quality_classifier.score_quality(docs, untrained).first()["quality_score"] == 0.5
+
+
+def test_tokens_are_the_same_in_small_slices(docs, ranks, monkeypatch):
+    """A task encodes and decodes a few texts at a time, wherever their batch is cut."""
+    whole = byte_bpe.encode(docs, ranks).collect()
+    monkeypatch.setattr(byte_bpe, "TEXT_BYTES", 40)
+    monkeypatch.setattr(byte_bpe, "IDS_BYTES", 40)
+    encoded = byte_bpe.encode(docs, ranks)
+    assert encoded.collect() == whole
+    texts = [bytes(row["bytes"]).decode() for row in byte_bpe.decode(encoded, ranks).collect()]
+    assert texts == [text or "" for text in [*TEXTS, TEXTS[4]]]
